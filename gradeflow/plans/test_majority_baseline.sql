@@ -1,0 +1,5 @@
+-- The most frequent usable test grade (ties to the smaller) and its share.
+WITH g AS (SELECT quality, count(*) AS n FROM wine_samples WHERE fold = 'test' AND quality IS NOT NULL AND quality BETWEEN 0 AND 99 AND fixed_acidity IS NOT NULL AND NOT isnan(fixed_acidity) AND volatile_acidity IS NOT NULL AND NOT isnan(volatile_acidity) AND citric_acid IS NOT NULL AND NOT isnan(citric_acid) AND residual_sugar IS NOT NULL AND NOT isnan(residual_sugar) AND chlorides IS NOT NULL AND NOT isnan(chlorides) AND free_sulfur_dioxide IS NOT NULL AND NOT isnan(free_sulfur_dioxide) AND total_sulfur_dioxide IS NOT NULL AND NOT isnan(total_sulfur_dioxide) AND density IS NOT NULL AND NOT isnan(density) AND ph IS NOT NULL AND NOT isnan(ph) AND sulphates IS NOT NULL AND NOT isnan(sulphates) AND alcohol IS NOT NULL AND NOT isnan(alcohol) GROUP BY quality)
+SELECT CAST((SELECT sum(n) FROM g) AS BIGINT) AS rows,
+       (SELECT quality FROM g ORDER BY n DESC, quality ASC LIMIT 1) AS majority_grade,
+       (SELECT max(n) FROM g) * 1.0 / (SELECT sum(n) FROM g) AS share
