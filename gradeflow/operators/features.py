@@ -54,14 +54,14 @@ def vector_assembler(
 def assemble_features(
     df: DataFrame,
     features: Sequence[str] = MEASUREMENTS,
-    keep: Sequence[str] = ("sample_id", "fold", LABEL),
+    ids: Sequence[str] = ("sample_id", "fold"),
+    label: str = LABEL,
     output_col: str = FEATURES_COL,
 ) -> DataFrame:
-    """One feature array per row that can form one; rows with a null or NaN
-    feature are left out, because a model would fail on them."""
-    kept = [c for c in keep if c != LABEL]
-    out = df.filter(all_present(features)).select(*kept, feature_array(features).alias(output_col), *[c for c in keep if c == LABEL])
-    return out
+    """One feature array per row that can form one: ids, the array, then the
+    label as given. Rows with a null or NaN feature are left out, because a
+    model would fail on them."""
+    return df.filter(all_present(features)).select(*ids, feature_array(features).alias(output_col), label)
 
 
 @dataclass(frozen=True)

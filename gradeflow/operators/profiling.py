@@ -129,17 +129,22 @@ def approx_quantiles(
     return wide.select(F.inline(rows))
 
 
-def approx_distinct_counts(df: DataFrame, features: Sequence[str] = MEASUREMENTS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per feature (HyperLogLog++).
+def approx_distinct_counts(df: DataFrame, features: Sequence[str] = MEASUREMENTS, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per feature, from mergeable HLL
+    sketches (one per task, merged after the shuffle).
 
-    NaN counts as one value and -0.0 as 0.0. With ``rsd`` 0.01 the estimate
-    is within a few percent with overwhelming probability.
+    Values are keyed by their exact text form, so NaN counts as one value and
+    -0.0 as 0.0. With ``lg_config_k`` 14 the sketch is exact while it holds
+    few values and within about 1% (one standard error) beyond that.
     """
+
     def canonical(f: str) -> Column:
         c = F.col(f).cast("double")
-        return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+        return F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
 
-    wide = df.agg(*[F.approx_count_distinct(canonical(f), rsd).alias(f"d{i}") for i, f in enumerate(features)])
+    wide = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(canonical(f), lg_config_k)).alias(f"d{i}") for i, f in enumerate(features)]
+    )
     rows = F.array(
         *[
             F.struct(F.lit(f).alias("feature"), F.col(f"d{i}").cast("long").alias("distinct_values"))

@@ -31,9 +31,17 @@ from pyspark.sql.window import Window
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS
 
-_BY_VALUE = Window.partitionBy("ordinal").orderBy("value")
-_PREFIX = _BY_VALUE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_WHOLE = Window.partitionBy("ordinal")
+
+def _by_value():
+    return Window.partitionBy("ordinal").orderBy("value")
+
+
+def _prefix():
+    return _by_value().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole():
+    return Window.partitionBy("ordinal")
 
 
 def melt_features(df: DataFrame, features: Sequence[str] = MEASUREMENTS, keep: Sequence[str] = (LABEL,)) -> DataFrame:
@@ -62,10 +70,10 @@ def _with_thresholds(per_value: DataFrame, sums: Sequence[str]) -> DataFrame:
     cols: list[Column] = [
         F.col("ordinal"),
         F.col("feature"),
-        ((F.col("value") + F.lead("value").over(_BY_VALUE)) / 2).alias("threshold"),
+        ((F.col("value") + F.lead("value").over(_by_value())) / 2).alias("threshold"),
     ]
     for s in sums:
-        cols += [F.sum(s).over(_PREFIX).alias(f"left_{s}"), F.sum(s).over(_WHOLE).alias(f"all_{s}")]
+        cols += [F.sum(s).over(_prefix()).alias(f"left_{s}"), F.sum(s).over(_whole()).alias(f"all_{s}")]
     return per_value.select(*cols).filter(F.col("threshold").isNotNull())
 
 
@@ -143,7 +151,7 @@ def candidate_thresholds(
     many = [r["ordinal"] for r in counts if r["d"] > splits]
     midpoints = (
         distinct_values.filter(F.col("ordinal").isin(few))
-        .select("ordinal", "feature", ((F.col("value") + F.lead("value").over(_BY_VALUE)) / 2).alias("threshold"))
+        .select("ordinal", "feature", ((F.col("value") + F.lead("value").over(_by_value())) / 2).alias("threshold"))
         .filter(F.col("threshold").isNotNull())
     )
     probs = F.array(*[F.lit(k / max_bins) for k in range(1, max_bins)])

@@ -43,7 +43,7 @@ def inferred_training_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_out_rows_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Validation and test lines typed with the training schema by position."""
-    return D.read_lines_by_position(lines(spark, folder), training_schema(spark, folder))
+    return D.read_lines_by_position(lines(spark, folder), training_schema(spark, folder)).drop("role")
 
 
 def renamed_training_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,12 +95,17 @@ def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:
     all_lines = lines(spark, folder)
     schema = training_schema(spark, folder)
     features = [n for n, _ in schema if n != LABEL]
-    typed = lambda roles: D.read_lines_by_position(all_lines, schema, roles=roles).select(
-        "file_name", "line_no", *[F.col(f).cast("double").alias(f) for f in features], LABEL
-    )
-    train = usable_rows(typed(("train",)), features, LABEL)
-    test = usable_rows(typed(("test",)), features, LABEL)
     out = run_dir(spark, "train-and-test-files")
+    # Parse once: the typed rows are written to the shared folder, so the
+    # forest's passes over its input read Parquet instead of re-parsing text,
+    # and a lost executor recomputes from that table, not from the raw lines.
+    typed = D.read_lines_by_position(all_lines, schema, roles=("train", "test")).select(
+        "role", "file_name", "line_no", *[F.col(f).cast("double").alias(f) for f in features], LABEL
+    )
+    write_table(usable_rows(typed, features, LABEL), f"{out}/rows", partition_by=("role",))
+    rows = read_written(spark, f"{out}/rows")
+    train = rows.filter(F.col("role") == "train")
+    test = rows.filter(F.col("role") == "test")
     forest = RF.fit_forest_classifier(train, features, key=("file_name", "line_no"))
     linear = fit_linear(train, features)
     save_model(forest, f"{out}/forest_classifier")

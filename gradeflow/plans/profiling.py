@@ -54,7 +54,7 @@ def sample_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def assembled_samples(spark: SparkSession, folder: str) -> DataFrame:
     """One feature array per row that has all eleven measurements."""
-    return assemble_features(samples(spark, folder), keep=("sample_id", "fold", LABEL))
+    return assemble_features(samples(spark, folder))
 
 
 def train_scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,7 +206,7 @@ def read_lines_by_position(
     """
     rows = data_lines(lines, roles)
     cols = [C.parse_as(C.cell_at(F.col("cells"), i + 1), t).alias(n) for i, (n, t) in enumerate(schema)]
-    return rows.select("file_name", "line_no", *cols)
+    return rows.select("role", "file_name", "line_no", *cols)
 
 
 def header_report(lines: DataFrame) -> DataFrame:
