@@ -115,9 +115,12 @@ def training_header(lines: DataFrame) -> list[str]:
     return list(found[0]["names"])
 
 
-def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every line after the header with its file's header attached and flags
-    for blank lines, repeated headers and data lines.
+def classified_lines(
+    lines: DataFrame, headers: DataFrame | None = None, include_header: bool = False
+) -> DataFrame:
+    """Lines with their file's header attached and flags for blank lines,
+    repeated headers and data lines; line 1 is left out unless
+    ``include_header`` (then every flag is false for it).
 
     ``headers`` (as ``file_headers`` returns them) defaults to the headers
     among ``lines``; a stream passes the headers of all files seen so far.
@@ -125,15 +128,18 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
     if headers is None:
         headers = file_headers(lines)
     headers = headers.select("file_name", "header_text", "names")
-    body = prepared_lines(lines).filter(F.col("line_no") > 1)
+    body = prepared_lines(lines)
+    if not include_header:
+        body = body.filter(F.col("line_no") > 1)
     joined = body.join(headers, "file_name", "left")
-    blank = F.trim(F.col("text")) == ""
-    repeat = F.col("text") == F.col("header_text")
+    after_header = F.col("line_no") > 1
+    blank = after_header & (F.trim(F.col("text")) == "")
+    repeat = after_header & ~blank & F.coalesce(F.col("text") == F.col("header_text"), F.lit(False))
     return joined.select(
         "*",
         blank.alias("is_blank"),
-        (~blank & F.coalesce(repeat, F.lit(False))).alias("is_repeated_header"),
-        (~blank & ~F.coalesce(repeat, F.lit(False))).alias("is_data"),
+        repeat.alias("is_repeated_header"),
+        (after_header & ~blank & ~repeat).alias("is_data"),
     )
 
 
@@ -246,7 +252,7 @@ def parse_report(lines: DataFrame) -> DataFrame:
     """
     schema = inferred_schema(lines)
     width = len(schema)
-    classified = classified_lines(lines)
+    classified = classified_lines(lines, include_header=True)
     # The line before is found by an equi-join on (file_name, line_no), which
     # spreads evenly across tasks however large one file is.
     previous = prepared_lines(lines).select(
@@ -269,7 +275,7 @@ def parse_report(lines: DataFrame) -> DataFrame:
             out = out + p
         return out
 
-    per_file = rows.groupBy("file_name").agg(
+    return rows.groupBy("file_name").agg(
         F.count_if(data).alias("data_lines"),
         F.count_if(F.col("is_blank")).alias("blank_lines"),
         F.count_if(F.col("is_repeated_header")).alias("repeated_headers"),
@@ -279,24 +285,6 @@ def parse_report(lines: DataFrame) -> DataFrame:
         F.sum(F.when(data, total(bads)).otherwise(0)).cast("long").alias("bad_cells"),
         F.count_if(data & (F.col("text") == F.col("previous_text"))).alias("repeated_lines"),
     )
-    # Files whose only line is the header still get a row of zeros.
-    files = lines.select("file_name").distinct()
-    return files.join(per_file, "file_name", "left").select(
-        "file_name",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in (
-                "data_lines",
-                "blank_lines",
-                "repeated_headers",
-                "short_lines",
-                "long_lines",
-                "empty_cells",
-                "bad_cells",
-                "repeated_lines",
-            )
-        ],
-    )
 
 
 def ingest_by_header(
