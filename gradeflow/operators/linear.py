@@ -82,13 +82,14 @@ class LinearWeights:
             raise ValueError(f"model has {len(coef)} weights but {len(features)} feature names were given")
         return cls(tuple(features), coef, float(reg.intercept))
 
-    def prediction(self) -> Column:
-        """intercept + sum of weight * feature, null when any feature is null
-        or NaN."""
+    def prediction(self, guard: bool = True) -> Column:
+        """intercept + sum of weight * feature. With ``guard`` the result is
+        null when any feature is null or NaN; rows already filtered to usable
+        ones can skip that check."""
         total = F.lit(self.intercept)
         for f, w in zip(self.features, self.coefficients):
             total = total + F.lit(w) * F.col(f).cast("double")
-        return F.when(all_present(self.features), total)
+        return F.when(all_present(self.features), total) if guard else total
 
     def terms(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
         """One row per term: the intercept (ordinal 0), then each feature."""

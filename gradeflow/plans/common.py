@@ -55,7 +55,7 @@ def linear_predictions(
     """Usable rows of a fold with the unrounded linear prediction."""
     w = weights or fitted_linear(spark, folder)
     rows = usable_fold(spark, folder, fold)
-    return rows.select(*keep, w.prediction().alias("prediction"))
+    return rows.select(*keep, w.prediction(guard=False).alias("prediction"))
 
 
 def rounded_linear_predictions(
