@@ -6,13 +6,20 @@ partial aggregation inside each task, and only the chosen splits return to
 the driver. The fitted pipeline (assembler plus forest) is the saved unit,
 so a reloaded model binds features by name.
 
+Copies. Identical training rows (a resent record, a repeated line) are
+collapsed into one row whose weight is the number of copies, with partial
+aggregation inside each task. Every copy still counts in the split
+statistics, and a group of copies, however large, is one row: it can never
+make one partition hold a large share of the training set. (Bootstrap draws
+then weight a group as a whole rather than copy by copy.)
+
 Repeatability. A forest draws its bootstrap samples per partition, in row
 order, so the same seed on a differently partitioned input grows different
 trees. ``canonical_layout`` removes that dependence: it hash-partitions the
-training rows by a key into a fixed number of partitions and sorts each
-partition by that key. Rows with equal keys must be identical copies (or the
-key must be every column), so the layout is a function of the rows alone.
-It costs one shuffle of the training columns.
+weighted rows by a key into a fixed number of partitions and sorts each
+partition by the key and the values, so the layout is a function of the rows
+alone. Together with the collapse this costs one shuffle of the training
+columns.
 """
 
 from __future__ import annotations
@@ -31,6 +38,7 @@ from gradeflow.functions.columns import LABEL, MEASUREMENTS
 from gradeflow.operators.features import FEATURES_COL, vector_assembler
 
 TRAINING_LABEL = "label"
+WEIGHT = "copies"
 DEFAULT_SEED = 42
 
 # The project's forest settings: a 10-tree classifier at MLlib's defaults
@@ -69,19 +77,42 @@ TREE_SHAPE_SCHEMA = StructType(
 )
 
 
-def canonical_layout(df: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
+def _shuffle_partitions(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
+def canonical_layout(
+    df: DataFrame, key: Sequence[str], partitions: int | None = None, order: Sequence[str] | None = None
+) -> DataFrame:
     """Rows hash-partitioned by ``key`` into a fixed number of partitions and
-    sorted by ``key`` inside each, independent of how they arrived."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *key).sortWithinPartitions(*key)
+    sorted by ``order`` (default ``key``) inside each, independent of how
+    they arrived."""
+    n = partitions or _shuffle_partitions(df.sparkSession)
+    return df.repartition(n, *key).sortWithinPartitions(*(order or key))
+
+
+def weighted_training_rows(
+    df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per distinct (key, features, label) with the number of copies
+    as its weight; the label is cast to double."""
+    cols = [*(key or ()), *features, F.col(label).cast("double").alias(TRAINING_LABEL)]
+    return df.select(*cols).groupBy(*(key or ()), *features, TRAINING_LABEL).agg(
+        F.count(F.lit(1)).cast("double").alias(WEIGHT)
+    )
 
 
 def _training_frame(
     df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] | None, partitions: int | None
 ) -> DataFrame:
-    frame = df.select(*(key or ()), *features, F.col(label).cast("double").alias(TRAINING_LABEL))
-    order = list(key) if key else [*features, TRAINING_LABEL]
-    return canonical_layout(frame, order, partitions)
+    rows = weighted_training_rows(df, features, label, key)
+    values = [*features, TRAINING_LABEL]
+    partition_key = list(key) if key else values
+    return canonical_layout(rows, partition_key, partitions, order=[*(key or ()), *values])
 
 
 def fit_forest_classifier(
@@ -96,7 +127,9 @@ def fit_forest_classifier(
     """Fit the 10-tree classifier; the grade is the class index, so classes
     run from 0 to the largest training grade."""
     params = {**CLASSIFIER_PARAMS, **overrides}
-    forest = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params)
+    forest = RandomForestClassifier(
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, weightCol=WEIGHT, seed=seed, **params
+    )
     pipeline = Pipeline(stages=[vector_assembler(features), forest])
     return pipeline.fit(_training_frame(df, features, label, key, partitions))
 
@@ -112,7 +145,9 @@ def fit_forest_regressor(
 ) -> PipelineModel:
     """Fit the 5-tree regression forest on the grade as a number."""
     params = {**REGRESSOR_PARAMS, **overrides}
-    forest = RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params)
+    forest = RandomForestRegressor(
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, weightCol=WEIGHT, seed=seed, **params
+    )
     pipeline = Pipeline(stages=[vector_assembler(features), forest])
     return pipeline.fit(_training_frame(df, features, label, key, partitions))
 

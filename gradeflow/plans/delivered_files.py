@@ -84,8 +84,7 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "ingest")
     tagged = D.ingest_by_header(lines(spark, folder), MEASUREMENTS, LABEL)
     write_table(tagged, out, partition_by=("status",))
-    clean = read_written(spark, f"{out}/status=clean")
-    return clean.select("file_name", "line_no", *MEASUREMENTS, LABEL)
+    return D.clean_rows(read_written(spark, out), MEASUREMENTS, LABEL)
 
 
 def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:

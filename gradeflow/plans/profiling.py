@@ -96,7 +96,8 @@ def quarantine_samples(spark: SparkSession, folder: str) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     )
     write_table(tagged, out, partition_by=("status",))
-    return read_written(spark, f"{out}/status=quarantined").select("sample_id", "fold", "reason")
+    written = read_written(spark, out)
+    return written.filter(F.col("status") == "quarantined").select("sample_id", "fold", "reason")
 
 
 def deduplicated_samples(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,17 @@ def test_wide_embeddings_forest_obeys_probability_laws(spark, small):
     probs = np.stack(scored["probability"].to_numpy())
     assert np.allclose(probs.sum(axis=1), 1.0)
     assert (probs.argmax(axis=1) == scored["prediction"].to_numpy()).all()
+
+
+def test_a_huge_group_of_copies_becomes_one_weighted_row(spark):
+    # Made-up rows: one sample resent 500 times next to 1,000 single samples.
+    rows = [(1, 1.0, 2.0, 5)] * 500 + [(i, float(i % 7), float(i % 3), 3 + i % 4) for i in range(2, 1002)]
+    df = spark.createDataFrame(rows, "sample_id long, a double, b double, quality int")
+    weighted = RF.weighted_training_rows(df, ["a", "b"], "quality", ("sample_id",))
+    assert weighted.count() == 1001
+    hot = weighted.filter("sample_id = 1").first()
+    assert (hot[RF.WEIGHT], hot["label"]) == (500.0, 5.0)
+    assert weighted.agg(F.sum(RF.WEIGHT)).first()[0] == len(rows)
+    model = RF.fit_forest_classifier(df, ["a", "b"])
+    probs = np.stack(RF.classify(model, df.limit(50)).toPandas()["probability"].to_numpy())
+    assert np.allclose(probs.sum(axis=1), 1.0)
