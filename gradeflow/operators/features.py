@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    DoubleType,
     IntegerType,
     StringType,
     StructField,
@@ -181,9 +180,3 @@ def rename_last_column(columns: Sequence[str], name: str = LABEL) -> list[str]:
 def rename_label(df: DataFrame, name: str = LABEL) -> DataFrame:
     """The DataFrame with its last column renamed to the label name."""
     return df.toDF(*rename_last_column(df.columns, name))
-
-
-def as_double_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Widen feature columns to double so a schema inferred as integer does
-    not turn held-out decimals into nulls."""
-    return df.select(*[F.col(c).cast(DoubleType()).alias(c) if c in features else F.col(c) for c in df.columns])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from gradeflow.functions.columns import LABEL, MEASUREMENTS, all_present, round_half_away
+from gradeflow.functions.columns import LABEL, MEASUREMENTS, all_present
 from gradeflow.operators.features import FEATURES_COL, vector_assembler
 
 TRAINING_LABEL = "label"
@@ -107,14 +107,6 @@ def score_linear(
     return df.select(*keep, weights.prediction().alias(output_col))
 
 
-def score_and_round(
-    df: DataFrame, weights: LinearWeights, keep: Sequence[str] = ("sample_id",), output_col: str = "prediction"
-) -> DataFrame:
-    """Append the prediction rounded to a whole grade, halves away from zero,
-    never clamped to the label range."""
-    return df.select(*keep, round_half_away(weights.prediction()).alias(output_col))
-
-
 def regression_errors(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Held-out error of unrounded predictions in one pass: rows, RMSE, MAE
     and R squared (against the mean label of the same rows)."""

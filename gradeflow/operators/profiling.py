@@ -14,6 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.window import Window
 
 from gradeflow.functions.columns import LABEL, LABEL_MAX, LABEL_MIN, MEASUREMENTS, present
 
@@ -34,10 +35,12 @@ def nan_and_null_counts(df: DataFrame) -> DataFrame:
         nan = F.count_if(F.isnan(F.col(c))) if _is_floating(df, c) else F.lit(0).cast("long")
         aggs += [nan.alias(f"n{i}"), F.count_if(F.col(c).isNull()).alias(f"z{i}")]
     wide = df.agg(*aggs)
-    return _counts_to_rows(wide, df.columns)
+    return counts_to_rows(wide, df.columns)
 
 
-def _counts_to_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+def counts_to_rows(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column from a one-row aggregate holding ``n<i>`` (NaN
+    count) and ``z<i>`` (null count) for the column at position ``i``."""
     rows = F.array(
         *[
             F.struct(
@@ -94,16 +97,10 @@ def label_distribution(df: DataFrame, label: str = LABEL, by: str = "fold") -> D
     grade), never over raw rows.
     """
     counts = df.groupBy(by, label).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(_window_by(by))
+    total = F.sum("rows").over(Window.partitionBy(by))
     return counts.select(by, label, "rows", (F.col("rows") / total).alias("share"))
 
 
-def _window_by(column: str):
-    from pyspark.sql.window import Window
-
-    return Window.partitionBy(column)
-
-
 def approx_quantiles(
     df: DataFrame,
     features: Sequence[str] = MEASUREMENTS,

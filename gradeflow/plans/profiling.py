@@ -14,9 +14,10 @@ from gradeflow.functions.columns import LABEL, MEASUREMENTS, in_fold
 from gradeflow.operators import profiling as P
 from gradeflow.operators.features import (
     assemble_features,
-    feature_array,
     feature_columns_report,
     fit_scaler,
+    project_vectors,
+    scale_features,
     scaler_statistics,
 )
 from gradeflow.plans.common import samples, usable_fold, usable_samples
@@ -66,15 +67,13 @@ def train_scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def scaled_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Usable rows of every fold scaled by train-fold deviations."""
     scaler = fit_scaler(usable_fold(spark, folder, "train"))
-    return usable_samples(spark, folder).select("sample_id", "fold", scaler.scaled_array().alias("scaled"))
+    return scale_features(usable_samples(spark, folder), scaler)
 
 
 def sample_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and scaled feature arrays of every usable row, for inspection."""
     scaler = fit_scaler(usable_fold(spark, folder, "train"))
-    return usable_samples(spark, folder).select(
-        "sample_id", feature_array(MEASUREMENTS).alias("features"), scaler.scaled_array().alias("scaled")
-    )
+    return project_vectors(usable_samples(spark, folder), scaler)
 
 
 def sample_feature_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ key with identical values and is graded once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradeflow.functions.columns import round_half_away
 from gradeflow.operators.linear import LinearWeights

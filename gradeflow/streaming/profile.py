@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType
 
-from gradeflow.operators.profiling import _counts_to_rows
+from gradeflow.operators.profiling import counts_to_rows
 from gradeflow.plans.common import SAMPLES
 from gradeflow.session import run_dir
 from gradeflow.sources.tables import stream_table
@@ -36,7 +36,7 @@ def start_nan_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQ
 
 def read_nan_counts(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The counts as one row per column, as the batch profile gives them."""
-    return _counts_to_rows(spark.read.parquet(out), columns)
+    return counts_to_rows(spark.read.parquet(out), columns)
 
 
 def stream_nan_counts(spark: SparkSession, folder: str) -> DataFrame:

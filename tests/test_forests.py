@@ -12,7 +12,7 @@ from gradeflow.plans import forests as jobs
 from gradeflow.plans import workflows
 from gradeflow.plans.common import usable_fold
 from gradeflow.session import run_dir
-from gradeflow.sources.models import ModelKindError, load_forest_classifier, save_model
+from gradeflow.sources.models import ModelKindError, load_forest_classifier, load_forest_regressor, save_model
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +85,7 @@ def test_loading_a_regressor_as_a_classifier_fails_clearly(spark, folds):
     path = save_model(model, f"{run_dir(spark, 'test-regressor')}/model")
     with pytest.raises(ModelKindError, match="RandomForestRegressionModel"):
         load_forest_classifier(spark, path)
+    assert len(load_forest_regressor(spark, path).stages[-1].trees) == 5
     with pytest.raises(ModelKindError):
         load_forest_classifier(spark, f"{run_dir(spark, 'test-missing')}/nothing")
 
