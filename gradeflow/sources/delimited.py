@@ -197,6 +197,8 @@ def inferred_schema(lines: DataFrame) -> list[tuple[str, str]]:
 
 
 def as_struct(schema: Sequence[tuple[str, str]]) -> StructType:
+    """(name, type) pairs as a Spark schema, e.g. to read delivered files on
+    storage with ``read_delimited`` using a schema inferred from lines."""
     return StructType([StructField(n, _TYPES[t], True) for n, t in schema])
 
 

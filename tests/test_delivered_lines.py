@@ -49,6 +49,10 @@ def test_training_header_and_types(lines):
     assert D.training_header(lines) == ["a", "b", "n", "q"]
     types = {r["column_name"]: r["inferred_type"] for r in D.infer_column_types(lines).collect()}
     assert types == {"a": "double", "b": "double", "n": "int", "q": "int"}
+    struct = D.as_struct(D.inferred_schema(lines))
+    assert [(f.name, f.dataType.simpleString()) for f in struct.fields] == [
+        ("a", "double"), ("b", "double"), ("n", "int"), ("q", "int")
+    ]
 
 
 def test_held_out_rows_bind_by_position(lines):
