@@ -49,6 +49,27 @@ def class_counts(
     )
 
 
+def class_counts_by_model(
+    scored: DataFrame, predictions: dict[str, str], label: str = LABEL, model_col: str = "model"
+) -> DataFrame:
+    """Per-class counts of several models' predictions on the same rows, in
+    one pass: ``predictions`` maps a model name to its prediction column."""
+    lab = F.col(label).cast("double")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = []
+    for name, column in predictions.items():
+        pred = F.col(column).cast("double")
+        sides += [
+            F.struct(F.lit(name).alias(model_col), lab.alias("class"), one.alias("s"), zero.alias("p"), (lab == pred).cast("long").alias("tp")),
+            F.struct(F.lit(name).alias(model_col), pred.alias("class"), zero.alias("s"), one.alias("p"), zero.alias("tp")),
+        ]
+    return (
+        scored.select(F.inline(F.array(*sides)))
+        .groupBy(model_col, "class")
+        .agg(F.sum("s").alias("support"), F.sum("p").alias("predicted"), F.sum("tp").alias("correct"))
+    )
+
+
 def metrics_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """rows, accuracy and weighted F1 per group from per-class counts.
 

@@ -14,21 +14,30 @@ from pyspark.sql.window import Window
 from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away
 from gradeflow.operators import forests as RF
 from gradeflow.operators.linear import LinearWeights, fit_linear
-from gradeflow.operators.metrics import classification_metrics
+from gradeflow.operators.metrics import class_counts_by_model, classification_metrics, metrics_from_counts
 from gradeflow.plans.common import usable_fold
 from gradeflow.session import run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
 
 
-def _metrics_row(model_name: str, scored: DataFrame) -> DataFrame:
-    m = classification_metrics(scored)
-    return m.select(F.lit(model_name).alias("model"), "rows", "accuracy", "weighted_f1")
-
-
 def _rounded(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", round_half_away(F.col("prediction")))
 
 
+def _with_prediction(model, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with one more model's prediction as column ``name``, keeping
+    only the original columns, so several pipelines can be chained over one
+    scan of the rows."""
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+
+
+def _report(scored: DataFrame, predictions: dict[str, str]) -> DataFrame:
+    """rows, accuracy and weighted F1 per model from one pass over rows that
+    carry every model's rounded prediction."""
+    counts = class_counts_by_model(scored, predictions)
+    return metrics_from_counts(counts, by=("model",))
+
+
 def fit_and_save_models(spark: SparkSession, folder: str, out: str):
     """Fit the forest classifier and the linear model on usable train rows
     and save both under ``out``; returns (forest, linear, paths)."""
@@ -41,13 +50,16 @@ def fit_and_save_models(spark: SparkSession, folder: str, out: str):
 
 def train_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save both models, then report each one's rounded accuracy,
-    weighted F1 and error on the validation fold."""
+    weighted F1 and error on the validation fold, read once for both."""
     forest, linear, _ = fit_and_save_models(spark, folder, run_dir(spark, "train-and-validate"))
-    validation = usable_fold(spark, folder, "validation")
+    validation = usable_fold(spark, folder, "validation").select(*MEASUREMENTS, LABEL)
     weights = LinearWeights.of(linear, MEASUREMENTS)
-    forest_scored = _rounded(RF.classify(forest, validation, keep=(LABEL,)))
-    linear_scored = _rounded(validation.select(LABEL, weights.prediction().alias("prediction")))
-    rows = _metrics_row("forest_classifier", forest_scored).unionByName(_metrics_row("linear", linear_scored))
+    scored = _with_prediction(forest, validation, "forest_classifier").select(
+        LABEL,
+        round_half_away(F.col("forest_classifier")).alias("forest_classifier"),
+        round_half_away(weights.prediction(guard=False)).alias("linear"),
+    )
+    rows = _report(scored, {"forest_classifier": "forest_classifier", "linear": "linear"})
     return rows.withColumn("test_error", F.lit(1.0) - F.col("accuracy"))
 
 
@@ -79,17 +91,21 @@ def grade_with_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """All three models on the same test rows, ranked by weighted F1."""
+    """All three models on the same test rows, read once, ranked by weighted
+    F1."""
     train = usable_fold(spark, folder, "train")
-    test = usable_fold(spark, folder, "test")
+    test = usable_fold(spark, folder, "test").select(*MEASUREMENTS, LABEL)
     classifier = RF.fit_forest_classifier(train)
     regressor = RF.fit_forest_regressor(train)
     weights = LinearWeights.of(fit_linear(train), MEASUREMENTS)
-    rows = (
-        _metrics_row("forest_classifier", _rounded(RF.classify(classifier, test, keep=(LABEL,))))
-        .unionByName(_metrics_row("forest_regressor", _rounded(RF.regress(regressor, test, keep=(LABEL,)))))
-        .unionByName(_metrics_row("linear", _rounded(test.select(LABEL, weights.prediction().alias("prediction")))))
+    chained = _with_prediction(regressor, _with_prediction(classifier, test, "forest_classifier"), "forest_regressor")
+    names = ("forest_classifier", "forest_regressor")
+    scored = chained.select(
+        LABEL,
+        *[round_half_away(F.col(n)).alias(n) for n in names],
+        round_half_away(weights.prediction(guard=False)).alias("linear"),
     )
+    rows = _report(scored, {"forest_classifier": "forest_classifier", "forest_regressor": "forest_regressor", "linear": "linear"})
     # Three rows: a global window is the plain way to rank them.
     rank = F.rank().over(Window.orderBy(F.col("weighted_f1").desc()))
     return rows.withColumn("rank", rank.cast("int"))
