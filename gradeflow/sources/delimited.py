@@ -122,12 +122,13 @@ def classified_lines(
     repeated headers and data lines; line 1 is left out unless
     ``include_header`` (then every flag is false for it).
 
-    ``headers`` (as ``file_headers`` returns them) defaults to the headers
-    among ``lines``; a stream passes the headers of all files seen so far.
+    ``headers`` (as ``file_headers`` returns them, possibly with more per-file
+    columns, which are carried along) defaults to the headers among
+    ``lines``; a stream passes the headers of all files seen so far.
     """
     if headers is None:
         headers = file_headers(lines)
-    headers = headers.select("file_name", "header_text", "names")
+    headers = headers.select(*[c for c in headers.columns if c != "role"])
     body = prepared_lines(lines)
     if not include_header:
         body = body.filter(F.col("line_no") > 1)
@@ -308,18 +309,14 @@ def ingest_by_header(
     targets = list(measurements) + [label]
     if headers is None:
         headers = file_headers(lines)
-    positions = headers.select(
-        "file_name",
-        F.array(*[F.array_position(F.col("names"), t).cast("int") for t in targets]).alias("positions"),
-        (F.size("names") == len(targets)).alias("right_width"),
-    )
-    positions = positions.select(
-        "file_name",
-        "positions",
-        (F.col("right_width") & F.forall("positions", lambda p: p > 0)).alias("header_ok"),
+    # Where each expected name sits in the file's header, computed once per
+    # file and carried through the one join of lines with their header.
+    positions = F.array(*[F.array_position(F.col("names"), t).cast("int") for t in targets])
+    headers = headers.withColumn("positions", positions).withColumn(
+        "header_ok", (F.size("names") == len(targets)) & F.forall("positions", lambda p: p > 0)
     )
-    body = classified_lines(lines, headers).filter("is_data").select("file_name", "line_no", "line", "text")
-    rows = body.join(positions, "file_name", "left").withColumn("cells", C.split_cells("text"))
+    body = classified_lines(lines, headers).filter("is_data")
+    rows = body.select("file_name", "line_no", "line", "positions", "header_ok", C.split_cells("text").alias("cells"))
 
     def cell(k: int) -> Column:
         return F.when(F.col("header_ok"), C.cell_at(F.col("cells"), F.col("positions")[k]))
