@@ -41,9 +41,10 @@ def ingest_batch(out: str) -> Callable[[DataFrame, int], None]:
     return run
 
 
-def start_line_ingest(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_line_ingest(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Parse lines as they arrive into ``out``; ``every`` as in ``drain``."""
     writer = stream.writeStream.foreachBatch(ingest_batch(out))
-    return drain(with_checkpoint(writer, checkpoint))
+    return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def ingested_clean_rows(spark: SparkSession, out: str) -> DataFrame:

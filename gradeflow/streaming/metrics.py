@@ -17,7 +17,12 @@ from gradeflow.streaming.runner import drain, overwrite_each_batch, with_checkpo
 
 
 def start_running_class_counts(
-    stream: DataFrame, weights: LinearWeights, out: str, checkpoint: str, fold: str = "test"
+    stream: DataFrame,
+    weights: LinearWeights,
+    out: str,
+    checkpoint: str,
+    fold: str = "test",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Score usable rows of ``fold`` as they arrive and keep per-class
     support, predicted and correct counts in a table at ``out``. The state
@@ -26,7 +31,7 @@ def start_running_class_counts(
         LABEL, round_half_away(weights.prediction()).alias("prediction")
     )
     writer = class_counts(scored).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out))
-    return drain(with_checkpoint(writer, checkpoint))
+    return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def read_running_metrics(spark: SparkSession, out: str) -> DataFrame:

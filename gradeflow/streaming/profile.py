@@ -28,10 +28,11 @@ def nan_count_aggregate(stream: DataFrame) -> DataFrame:
     return stream.agg(*aggs)
 
 
-def start_nan_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep the running counts in a Parquet table at ``out``."""
+def start_nan_counts(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the running counts in a Parquet table at ``out``; ``every`` as in
+    ``drain``."""
     writer = nan_count_aggregate(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out))
-    return drain(with_checkpoint(writer, checkpoint))
+    return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def read_nan_counts(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:

@@ -21,9 +21,16 @@ def with_checkpoint(writer: DataStreamWriter, checkpoint: str, name: str | None
     return writer.queryName(name) if name else writer
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, in as many micro-batches as the
-    source allows, then stop. A later call picks up new input only."""
+def drain(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+    """Start the stream.
+
+    Without ``every``: process everything available now, in as many
+    micro-batches as the source allows, then stop and return; a later call
+    picks up new input only. With ``every`` (say ``"1 minute"``): keep
+    running, one micro-batch per interval, and return the running query.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

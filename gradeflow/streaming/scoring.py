@@ -21,11 +21,14 @@ from gradeflow.sources.tables import stream_table
 from gradeflow.streaming.runner import drain, with_checkpoint
 
 
-def start_request_grading(stream: DataFrame, weights: LinearWeights, out: str, checkpoint: str) -> StreamingQuery:
-    """Grade each request once, as it arrives, into the table at ``out``."""
+def start_request_grading(
+    stream: DataFrame, weights: LinearWeights, out: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Grade each request once, as it arrives, into the table at ``out``;
+    ``every`` as in ``drain``."""
     graded = grade_requests(stream.dropDuplicates(["request_id"]), weights)
     writer = graded.writeStream.outputMode("append").format("parquet").option("path", out)
-    return drain(with_checkpoint(writer, checkpoint))
+    return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

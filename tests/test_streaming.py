@@ -103,3 +103,20 @@ def test_line_ingest_stream_equals_batch_ingest(spark, small, scratch):
     assert _canonical(streamed.collect()) == _canonical(batch.collect())
     tagged = D.ingest_by_header(lines, MEASUREMENTS, "quality")
     assert ingested_quarantine(spark, out).count() == D.quarantined_lines(tagged).count()
+
+
+def test_a_running_stream_picks_up_new_files(spark, small, scratch):
+    table = read_table(spark, small, "wine_samples")
+    source = str(scratch / "source")
+    _split_into_files(table, source, 2, "sample_id")
+    out, ck = str(scratch / "counts"), str(scratch / "ck")
+    late = spark.createDataFrame(table.orderBy("sample_id").limit(10).collect(), table.schema)
+    query = start_nan_counts(stream_files(spark, source, table.schema), out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+        late.coalesce(1).write.mode("append").parquet(source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(read_nan_counts(spark, out, table.columns).collect())
+    assert got == sorted(nan_and_null_counts(table.unionByName(late)).collect())
