@@ -7,8 +7,8 @@ value, with partial aggregation inside each task, so a heavy value or grade
 never crowds one reducer. Prefix sums over the sorted distinct values of each
 feature then give the left side of every candidate threshold (the midpoint
 between neighbouring distinct values; a row goes left when value <= t). The
-prefix window holds one feature's distinct values, which measurement
-resolution bounds, not the row count.
+prefix sums run over ordered value ranges, so no window ever holds all of a
+feature's values.
 
 With counts per side, both impurity gains reduce to one shape:
 
@@ -64,20 +64,64 @@ def _ranked(candidates: DataFrame) -> DataFrame:
     return candidates.orderBy(F.col("gain").desc(), F.col("ordinal").asc(), F.col("threshold").asc()).limit(1)
 
 
-def _with_thresholds(per_value: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Prefix sums of ``sums`` and totals per feature, at each candidate
-    threshold (the last distinct value of a feature has none)."""
-    cols: list[Column] = [
-        F.col("ordinal"),
-        F.col("feature"),
-        ((F.col("value") + F.lead("value").over(_by_value())) / 2).alias("threshold"),
-    ]
-    for s in sums:
-        cols += [F.sum(s).over(_prefix()).alias(f"left_{s}"), F.sum(s).over(_whole()).alias(f"all_{s}")]
-    return per_value.select(*cols).filter(F.col("threshold").isNotNull())
+def _with_thresholds(per_value: DataFrame, sums: Sequence[str], buckets: int = 1024) -> DataFrame:
+    """Prefix sums of ``sums`` and totals per feature at every candidate
+    threshold, from one row per distinct (feature, value).
 
-
-def best_gini_split(df: DataFrame, grades: Sequence[int], features: Sequence[str] = MEASUREMENTS, label: str = LABEL) -> DataFrame:
+    An exact prefix sum needs the values in order. Rather than put all of a
+    feature's values into one window, the values are cut into ``buckets``
+    ordered ranges at approximate quantiles of the distinct values; each
+    window then holds one range, and each range adds the total of the ranges
+    before it. Both the cut points and the per-range totals are bounded by
+    features x buckets rows, so they are broadcast. The result is exact; only
+    the balance of the ranges is approximate.
+    """
+    probs = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
+    cuts = per_value.groupBy("ordinal").agg(F.percentile_approx("value", probs, 10 * buckets).alias("cuts"))
+    ranged = per_value.join(F.broadcast(cuts), "ordinal").withColumn(
+        "bucket", F.size(F.filter("cuts", lambda c: c < F.col("value")))
+    ).drop("cuts")
+    inside = Window.partitionBy("ordinal", "bucket").orderBy("value")
+    within = ranged.select(
+        "ordinal",
+        "feature",
+        "bucket",
+        "value",
+        F.lead("value").over(inside).alias("next_in_bucket"),
+        *[F.sum(c).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"in_{c}") for c in sums],
+    )
+    per_bucket = ranged.groupBy("ordinal", "bucket").agg(
+        F.min("value").alias("first_value"), *[F.sum(c).alias(f"b_{c}") for c in sums]
+    )
+    order = Window.partitionBy("ordinal").orderBy("bucket")
+    offsets = per_bucket.select(
+        "ordinal",
+        "bucket",
+        F.lead("first_value").over(order).alias("next_bucket_value"),
+        *[
+            F.coalesce(F.sum(f"b_{c}").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"before_{c}")
+            for c in sums
+        ],
+        *[F.sum(f"b_{c}").over(Window.partitionBy("ordinal")).alias(f"all_{c}") for c in sums],
+    )
+    joined = within.join(F.broadcast(offsets), ["ordinal", "bucket"])
+    next_value = F.coalesce(F.col("next_in_bucket"), F.col("next_bucket_value"))
+    return joined.select(
+        "ordinal",
+        "feature",
+        ((F.col("value") + next_value) / 2).alias("threshold"),
+        *[(F.col(f"before_{c}") + F.col(f"in_{c}")).alias(f"left_{c}") for c in sums],
+        *[F.col(f"all_{c}") for c in sums],
+    ).filter(F.col("threshold").isNotNull())
+
+
+def best_gini_split(
+    df: DataFrame,
+    grades: Sequence[int],
+    features: Sequence[str] = MEASUREMENTS,
+    label: str = LABEL,
+    buckets: int = 1024,
+) -> DataFrame:
     """The split with the largest Gini gain for classifying ``label``.
 
     ``grades`` lists the label values present (a handful; class indices are
@@ -87,7 +131,7 @@ def best_gini_split(df: DataFrame, grades: Sequence[int], features: Sequence[str
     counts = [F.count_if(F.col(label) == F.lit(g)).alias(f"c{i}") for i, g in enumerate(grades)]
     per_value = melted.groupBy("ordinal", "feature", "value").agg(F.count(F.lit(1)).alias("n"), *counts)
     names = ["n"] + [f"c{i}" for i in range(len(grades))]
-    t = _with_thresholds(per_value, names)
+    t = _with_thresholds(per_value, names, buckets)
     n, nl = F.col("all_n"), F.col("left_n")
     nr = n - nl
 
@@ -101,14 +145,16 @@ def best_gini_split(df: DataFrame, grades: Sequence[int], features: Sequence[str
     return _ranked(candidates).select("feature", "threshold", "left_rows", "right_rows", "gain")
 
 
-def best_variance_split(df: DataFrame, features: Sequence[str] = MEASUREMENTS, label: str = LABEL) -> DataFrame:
+def best_variance_split(
+    df: DataFrame, features: Sequence[str] = MEASUREMENTS, label: str = LABEL, buckets: int = 1024
+) -> DataFrame:
     """The split with the largest variance reduction for predicting
     ``label`` as a number. One row: feature, threshold, left_rows,
     right_rows, left_mean, right_mean, gain."""
     melted = melt_features(df, features, (label,))
     y = F.col(label).cast("double")
     per_value = melted.groupBy("ordinal", "feature", "value").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"))
-    t = _with_thresholds(per_value, ["n", "sy"])
+    t = _with_thresholds(per_value, ["n", "sy"], buckets)
     n, nl = F.col("all_n"), F.col("left_n")
     nr = n - nl
     sl = F.col("left_sy")

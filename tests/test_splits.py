@@ -45,19 +45,21 @@ def table(spark):
     return pdf, spark.createDataFrame(pdf)
 
 
-def test_gini_split_matches_brute_force(table):
+@pytest.mark.parametrize("buckets", [1024, 3])
+def test_gini_split_matches_brute_force(table, buckets):
     pdf, df = table
     _, f, t, left, gain = _brute(pdf, ["a", "b", "c"], "gini")
-    row = best_gini_split(df, sorted(pdf["quality"].unique().tolist()), ["a", "b", "c"]).first()
+    row = best_gini_split(df, sorted(pdf["quality"].unique().tolist()), ["a", "b", "c"], buckets=buckets).first()
     assert (row["feature"], row["threshold"], row["left_rows"]) == (f, t, left)
     assert row["right_rows"] == len(pdf) - left
     assert row["gain"] == pytest.approx(gain, abs=1e-12)
 
 
-def test_variance_split_matches_brute_force(table):
+@pytest.mark.parametrize("buckets", [1024, 3])
+def test_variance_split_matches_brute_force(table, buckets):
     pdf, df = table
     _, f, t, left, gain = _brute(pdf, ["a", "b", "c"], "variance")
-    row = best_variance_split(df, ["a", "b", "c"]).first()
+    row = best_variance_split(df, ["a", "b", "c"], buckets=buckets).first()
     assert (row["feature"], row["threshold"], row["left_rows"]) == (f, t, left)
     assert row["gain"] == pytest.approx(gain, abs=1e-12)
     y = pdf["quality"].to_numpy()
@@ -71,3 +73,18 @@ def test_candidate_thresholds_midpoints_for_few_values(table):
     values = np.unique(pdf["a"])
     assert a == pytest.approx(((values[:-1] + values[1:]) / 2).tolist())
     assert not [r for r in rows if r["feature"] == "c"]
+
+
+def test_every_candidate_threshold_matches_a_direct_count(table):
+    from pyspark.sql import functions as F
+
+    from gradeflow.operators.splits import _with_thresholds, melt_features
+
+    pdf, df = table
+    per_value = melt_features(df, ["b"], ("quality",)).groupBy("ordinal", "feature", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    got = sorted((r["threshold"], r["left_n"], r["all_n"]) for r in _with_thresholds(per_value, ["n"], 4).collect())
+    values = np.unique(pdf["b"])
+    want = sorted(((a + b) / 2, int((pdf["b"] <= a).sum()), len(pdf)) for a, b in zip(values[:-1], values[1:]))
+    assert got == want
