@@ -7,6 +7,8 @@ same rows grows the same trees whatever the input's order or file layout.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,17 +99,17 @@ def repeatable_forest_predictions(spark: SparkSession, folder: str) -> DataFrame
 
 def embeddings_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the 10-tree classifier on 64-wide embeddings and score the same
-    rows: shape and probability laws hold even where accuracy is at chance."""
-    from pyspark.ml.classification import RandomForestClassifier
+    rows: shape and probability laws hold even where accuracy is at chance.
 
+    Embedding keys are unique, so rows go straight into the repeatable
+    layout without collapsing copies.
+    """
     rows = embedding_rows(spark, folder).filter((F.col("label") >= 0) & (F.col("label") <= 99))
     rows = RF.canonical_layout(rows, ["vec_id"])
     forest = RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol="label", seed=RF.DEFAULT_SEED, **RF.CLASSIFIER_PARAMS
     ).fit(rows)
     scored = forest.transform(rows)
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select(
         "vec_id",
         F.col("prediction").cast("double").alias("prediction"),

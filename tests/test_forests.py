@@ -128,3 +128,11 @@ def test_a_huge_group_of_copies_becomes_one_weighted_row(spark):
     model = RF.fit_forest_classifier(df, ["a", "b"])
     probs = np.stack(RF.classify(model, df.limit(50)).toPandas()["probability"].to_numpy())
     assert np.allclose(probs.sum(axis=1), 1.0)
+
+
+def test_forest_confusion_matrix_counts_every_test_row(spark, small):
+    from gradeflow.plans.quality_checks import forest_confusion_matrix
+
+    rows = forest_confusion_matrix(spark, small).collect()
+    assert sum(r["rows"] for r in rows) == usable_fold(spark, small, "test").count()
+    assert all(float(r["prediction"]).is_integer() for r in rows)
