@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.functions.columns import LABEL
+from gradeflow.functions.columns import LABEL, round_half_away
 from gradeflow.operators import forests as RF
 from gradeflow.operators.metrics import confusion_matrix
-from gradeflow.plans.common import samples, usable_fold
+from gradeflow.plans.common import linear_predictions, samples, usable_fold
 
 # Values beyond these are lab errors rather than wine: pH is reported as -1
 # when not measured, density as 0 on a failed reading, and total sulfur
@@ -72,3 +72,28 @@ def forest_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
     scored = RF.classify(model, usable_fold(spark, folder, "test"), keep=(LABEL,))
     return confusion_matrix(scored)
+
+
+def grade_drift(scored: DataFrame, by: tuple[str, ...] = ("winery_id", "month")) -> DataFrame:
+    """Per group: rows, mean grade, mean unrounded prediction, mean residual
+    and the share of rounded predictions that hit the grade. One aggregate
+    with partial sums inside each task, so a producer sending a large share
+    of all samples costs one row per task and month."""
+    y = F.col(LABEL).cast("double")
+    p = F.col("prediction")
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(y).alias("mean_grade"),
+        F.avg(p).alias("mean_prediction"),
+        F.avg(p - y).alias("mean_residual"),
+        F.avg((round_half_away(p) == y).cast("double")).alias("accuracy"),
+    )
+
+
+def winery_grade_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per winery and month of measurement, how the linear model's grades on
+    the usable test fold compare with the lab's: producers whose wines the
+    model keeps over- or under-grading stand out."""
+    scored = linear_predictions(spark, folder, keep=("winery_id", "measured_at", LABEL))
+    month = F.date_trunc("month", F.col("measured_at")).cast("date").alias("month")
+    return grade_drift(scored.select("winery_id", month, LABEL, "prediction"))

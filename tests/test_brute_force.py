@@ -183,3 +183,17 @@ def test_held_out_parse_by_position(spark, medium):
 
     for k in want:
         assert all(same(a, b) for a, b in zip(got[k], want[k])), k
+
+
+def test_winery_grade_drift(spark, medium, expected):
+    from gradeflow.plans.quality_checks import winery_grade_drift
+
+    t = expected["test"].copy()
+    t["month"] = t["measured_at"].dt.to_period("M").dt.start_time.dt.date
+    got = {(r["winery_id"], r["month"]): r for r in winery_grade_drift(spark, medium).collect()}
+    assert len(got) == t.groupby(["winery_id", "month"]).ngroups
+    for (w, m), part in t.groupby(["winery_id", "month"]):
+        r = got[(w, m)]
+        assert r["rows"] == len(part)
+        assert r["mean_prediction"] == pytest.approx(float(part.raw.mean()), abs=1e-9)
+        assert r["accuracy"] == pytest.approx(float((part.pred == part.quality).mean()), abs=1e-12)
