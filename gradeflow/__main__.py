@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     t = sub.add_parser("train-and-test", help="fit and save both models, report the linear model on a test file")
     t.add_argument("train")
     t.add_argument("test")
-    t.add_argument("model_dir")
+    t.add_argument("model_dir", help="a new folder for the two saved models")
     s = sub.add_parser("score-saved-model", help="score a labelled file with the saved forest classifier")
     s.add_argument("model_dir")
     s.add_argument("test")

@@ -48,7 +48,7 @@ def _prepared(df: DataFrame, features: list[str]) -> DataFrame:
 
 def train_and_test_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
     """Fit the forest classifier and the linear model on the training file,
-    save both under ``model_dir`` (replacing earlier models), and report the
+    save both under ``model_dir`` (which must not exist yet), and report the
     rounded linear model's rows, accuracy and weighted F1 on the test file."""
     training = read_training_file(spark, train_path)
     features = select_feature_names(training.columns)

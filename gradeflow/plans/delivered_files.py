@@ -107,8 +107,8 @@ def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:
     test = rows.filter(F.col("role") == "test")
     forest = RF.fit_forest_classifier(train, features, key=("file_name", "line_no"))
     linear = fit_linear(train, features)
-    save_model(forest, f"{out}/forest_classifier")
-    save_model(linear, f"{out}/linear")
+    save_model(forest, f"{out}/forest_classifier", replace=True)
+    save_model(linear, f"{out}/linear", replace=True)
     weights = LinearWeights.of(linear, features)
     scored = test.select(LABEL, round_half_away(weights.prediction()).alias("prediction"))
     return classification_metrics(scored)

@@ -18,6 +18,7 @@ from gradeflow.operators.features import FEATURES_COL
 from gradeflow.plans.common import embedding_rows, usable_fold
 from gradeflow.session import run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
+from gradeflow.sources.sinks import read_written, write_table
 from gradeflow.sources.tables import read_table
 
 
@@ -54,7 +55,7 @@ def saved_forest_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted classifier, read it back, and put both models'
     predictions side by side for every usable test row."""
     model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
-    path = save_model(model, f"{run_dir(spark, 'forest-model')}/model")
+    path = save_model(model, f"{run_dir(spark, 'forest-model')}/model", replace=True)
     reloaded = load_forest_classifier(spark, path)
     return _predict_with_both(model, reloaded, usable_fold(spark, folder, "test"), ("prediction_before", "prediction_after"))
 
@@ -63,7 +64,7 @@ def train_and_save_forest(spark: SparkSession, folder: str) -> str:
     """Fit the classifier on usable train rows and save it; returns the
     model directory."""
     model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
-    return save_model(model, f"{run_dir(spark, 'forest-model')}/model")
+    return save_model(model, f"{run_dir(spark, 'forest-model')}/model", replace=True)
 
 
 def score_with_saved_forest(spark: SparkSession, model_dir: str, rows: DataFrame) -> DataFrame:
@@ -124,6 +125,5 @@ def request_grade_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "scoring_requests")
     complete = requests.dropDuplicates(["request_id"]).filter(all_present(MEASUREMENTS))
     scored = RF.classify(model, complete, keep=("request_id",)).select("request_id", "prediction", "probability")
-    out = f"{run_dir(spark, 'request-probabilities')}/graded"
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = write_table(scored, f"{run_dir(spark, 'request-probabilities')}/graded")
+    return read_written(spark, out)

@@ -36,7 +36,7 @@ def saved_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the linear model, save it (replacing any model at the path), and
     report the weights read back from the saved directory."""
     train = usable_fold(spark, folder, "train")
-    path = save_model(fit_linear(train), f"{run_dir(spark, 'linear-model')}/model")
+    path = save_model(fit_linear(train), f"{run_dir(spark, 'linear-model')}/model", replace=True)
     return LinearWeights.of(load_linear(spark, path), MEASUREMENTS).terms(spark)
 
 

@@ -113,4 +113,4 @@ def export_training_delimited(spark: SparkSession, folder: str) -> DataFrame:
     read them back with an explicit schema."""
     out = run_dir(spark, "training-export")
     train = in_fold(usable_samples(spark, folder), "train").select(*MEASUREMENTS, LABEL)
-    return export_delimited(spark, train, out)
+    return export_delimited(spark, train, out, replace=True)

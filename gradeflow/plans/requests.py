@@ -43,5 +43,5 @@ def bulk_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     weights = fitted_linear(spark, folder)
     requests = read_table(spark, folder, REQUESTS).dropDuplicates(["request_id"])
     out = f"{run_dir(spark, 'graded-requests')}/graded"
-    write_table(grade_requests(requests, weights), out)
+    write_table(grade_requests(requests, weights), out, replace=True)
     return read_written(spark, out).select(*GRADED_COLUMNS)

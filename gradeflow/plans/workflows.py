@@ -40,11 +40,15 @@ def _report(scored: DataFrame, predictions: dict[str, str]) -> DataFrame:
 
 def fit_and_save_models(spark: SparkSession, folder: str, out: str):
     """Fit the forest classifier and the linear model on usable train rows
-    and save both under ``out``; returns (forest, linear, paths)."""
+    and save both under ``out``, a folder this run created (models there are
+    replaced); returns (forest, linear, paths)."""
     train = usable_fold(spark, folder, "train")
     forest = RF.fit_forest_classifier(train)
     linear = fit_linear(train)
-    paths = {"forest_classifier": save_model(forest, f"{out}/forest_classifier"), "linear": save_model(linear, f"{out}/linear")}
+    paths = {
+        "forest_classifier": save_model(forest, f"{out}/forest_classifier", replace=True),
+        "linear": save_model(linear, f"{out}/linear", replace=True),
+    }
     return forest, linear, paths
 
 
@@ -85,7 +89,7 @@ def grade_with_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the regression forest, round its test predictions to
     grades, and report accuracy and weighted F1."""
     model = RF.fit_forest_regressor(usable_fold(spark, folder, "train"))
-    save_model(model, f"{run_dir(spark, 'forest-regressor')}/model")
+    save_model(model, f"{run_dir(spark, 'forest-regressor')}/model", replace=True)
     scored = _rounded(RF.regress(model, usable_fold(spark, folder, "test"), keep=(LABEL,)))
     return classification_metrics(scored)
 

@@ -63,14 +63,16 @@ def read_delimited(
     return reader.csv(path)
 
 
-def export_delimited(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as ';' files with a header, replacing earlier output, and
-    return the files read back with ``df``'s own schema.
+def export_delimited(spark: SparkSession, df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``df`` as ';' files with a header (``replace`` replaces earlier
+    output at ``path``; otherwise an existing path is an error) and return
+    the files read back with ``df``'s own schema.
 
     Doubles are written in their shortest round-trip form, so every value
     reads back exactly.
     """
-    df.write.mode("overwrite").option("header", True).option("sep", C.SEPARATOR).csv(path)
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).option("header", True).option("sep", C.SEPARATOR).csv(path)
     return read_delimited(spark, path, schema=df.schema)
 
 

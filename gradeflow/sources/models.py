@@ -1,8 +1,9 @@
 """Saving and loading fitted models.
 
 A saved model is a ``PipelineModel`` directory: the assembler that binds
-feature columns by name, then the fitted model. Saving replaces whatever model
-the directory held. Loading checks the kind of model, so scoring with a
+feature columns by name, then the fitted model. Saving refuses an existing
+directory unless asked to replace it; jobs replace only folders they created
+themselves. Loading checks the kind of model, so scoring with a
 regression forest where a classifier is expected fails at load time with a
 clear message instead of producing wrong grades.
 """
@@ -21,9 +22,13 @@ class ModelKindError(ValueError):
     """A model directory holds another kind of model than the one asked for."""
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Write the model to ``path``, replacing any model already there."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> str:
+    """Write the model to ``path``. With ``replace`` a model already there is
+    replaced; without it an existing path is an error."""
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
     return path
 
 

@@ -13,7 +13,7 @@ from gradeflow.operators.metrics import class_counts, metrics_from_counts
 from gradeflow.plans.common import SAMPLES, fitted_linear
 from gradeflow.session import run_dir
 from gradeflow.sources.tables import stream_table
-from gradeflow.streaming.runner import drain, overwrite_each_batch, with_checkpoint
+from gradeflow.streaming.runner import drain, latest_result, with_checkpoint, write_each_batch
 
 
 def start_running_class_counts(
@@ -30,13 +30,13 @@ def start_running_class_counts(
     scored = in_fold(usable_rows(stream), fold).select(
         LABEL, round_half_away(weights.prediction()).alias("prediction")
     )
-    writer = class_counts(scored).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out))
+    writer = class_counts(scored).writeStream.outputMode("complete").foreachBatch(write_each_batch(out))
     return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def read_running_metrics(spark: SparkSession, out: str) -> DataFrame:
     """rows, accuracy and weighted F1 from the running class counts."""
-    return metrics_from_counts(spark.read.parquet(out))
+    return metrics_from_counts(latest_result(spark, out))
 
 
 def stream_running_metrics(spark: SparkSession, folder: str) -> DataFrame:

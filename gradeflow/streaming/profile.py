@@ -11,7 +11,7 @@ from gradeflow.operators.profiling import counts_to_rows
 from gradeflow.plans.common import SAMPLES
 from gradeflow.session import run_dir
 from gradeflow.sources.tables import stream_table
-from gradeflow.streaming.runner import drain, overwrite_each_batch, with_checkpoint
+from gradeflow.streaming.runner import drain, latest_result, with_checkpoint, write_each_batch
 
 
 def nan_count_aggregate(stream: DataFrame) -> DataFrame:
@@ -31,13 +31,13 @@ def nan_count_aggregate(stream: DataFrame) -> DataFrame:
 def start_nan_counts(stream: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the running counts in a Parquet table at ``out``; ``every`` as in
     ``drain``."""
-    writer = nan_count_aggregate(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out))
+    writer = nan_count_aggregate(stream).writeStream.outputMode("complete").foreachBatch(write_each_batch(out))
     return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def read_nan_counts(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The counts as one row per column, as the batch profile gives them."""
-    return counts_to_rows(spark.read.parquet(out), columns)
+    return counts_to_rows(latest_result(spark, out), columns)
 
 
 def stream_nan_counts(spark: SparkSession, folder: str) -> DataFrame:

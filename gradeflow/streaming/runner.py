@@ -4,15 +4,16 @@ Every stream keeps its progress in a checkpoint folder under the session's
 shared folder, so a stopped or crashed job resumes where it left off: files
 already read are not read again, and aggregation state is restored. Sinks
 are either Spark's file sink (exactly once through its commit log) or
-``foreachBatch`` writes keyed by batch id, which a replayed batch overwrites
-instead of duplicating.
+``foreachBatch`` writes into a folder per batch id, which only a replay of
+that same batch writes again, so nothing is duplicated or lost.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -36,12 +37,19 @@ def drain(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     return query
 
 
-def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
+def write_each_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for complete-mode aggregates: every batch
-    holds the whole current result, so overwriting keeps the sink equal to
-    the state, and a replayed batch writes the same thing again."""
+    holds the whole current result and goes to ``path/batch_id=<id>``; a
+    replayed batch rewrites its own folder with the same rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
+
+
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by ``write_each_batch``."""
+    batches = spark.read.parquet(path)
+    newest = batches.agg(F.max("batch_id").alias("batch_id"))
+    return batches.join(F.broadcast(newest), "batch_id").drop("batch_id")

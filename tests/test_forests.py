@@ -73,7 +73,9 @@ def test_same_rows_in_another_layout_grow_the_same_forest(folds, classifier):
 def test_save_and_load_keep_every_prediction(spark, folds, classifier):
     test = folds[1]
     path = save_model(classifier, f"{run_dir(spark, 'test-forest')}/model")
-    save_model(classifier, path)  # replacing an existing model works
+    save_model(classifier, path, replace=True)
+    with pytest.raises(Exception):
+        save_model(classifier, path)
     loaded = load_forest_classifier(spark, path)
     a = RF.classify(classifier, test).select("sample_id", "prediction").orderBy("sample_id", "prediction").collect()
     b = RF.classify(loaded, test).select("sample_id", "prediction").orderBy("sample_id", "prediction").collect()
