@@ -76,7 +76,7 @@ def test_cell_parsing(spark, cell, as_int, as_double):
 
 
 def test_header_names_lose_quotes_and_spaces(spark):
-    # A header with the stray quoting of the lab's training exports.
+    # Made up for this test: a header quoted the way the training exports are.
     header = '"""""a b"""";""""c"""";  """"y"""""  '
     df = spark.createDataFrame([(header,)], "h string")
     assert df.select(C.header_names("h")).first()[0] == ["a b", "c", "y"]

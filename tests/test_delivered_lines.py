@@ -130,6 +130,7 @@ def test_files_on_storage_read_with_inferred_and_imposed_schema(spark, scratch):
     assert got[4] == (1.0, 2, 3)
     assert got[5] == (None, 2, 5)
     assert math.isnan(got[6][0])
+    # Made up for this test: a training file with the exports' stray quoting.
     train = scratch / "train.csv"
     train.write_text('"""""a b"""";""""c"""";""""y"""""\n1.5;2;5\n')
     inferred = D.read_delimited(spark, str(train))

@@ -15,6 +15,9 @@ from gradeflow.operators.features import (
 )
 
 
+# The rows in these tests are made up for them.
+
+
 def test_scaling_divides_by_sample_deviation_and_zeroes_constants(spark):
     df = spark.createDataFrame([(1.0, 7.0), (2.0, 7.0), (3.0, 7.0)], "a double, b double")
     scaler = fit_scaler(df, ["a", "b"])

@@ -47,6 +47,7 @@ def test_constant_shift_of_the_label_moves_only_the_intercept(spark, small):
 
 
 def test_duplicated_and_constant_features_still_fit(spark):
+    # Made-up rows: a feature, its exact copy and a constant.
     rows = [(float(i), float(i), 1.0, 2.0 * i + 1.0) for i in range(20)]
     df = spark.createDataFrame(rows, "a double, a2 double, k double, quality double")
     w = LinearWeights.of(fit_linear(df, ["a", "a2", "k"]), ["a", "a2", "k"])

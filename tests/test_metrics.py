@@ -11,7 +11,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from gradeflow.operators import metrics as M
 from gradeflow.operators.linear import regression_errors
 
-# Class 7 is never predicted and class 9 is never true.
+# Made-up grades and predictions: class 7 is never predicted and class 9 is
+# never true.
 PAIRS = [(5.0, 5.0), (5.0, 5.0), (5.0, 6.0), (6.0, 6.0), (6.0, 5.0), (7.0, 6.0), (7.0, 9.0), (4.0, 4.0)]
 
 
