@@ -1,4 +1,4 @@
 -- One feature array per row with all eleven measurements present.
 SELECT sample_id, fold, [CAST(fixed_acidity AS DOUBLE), CAST(volatile_acidity AS DOUBLE), CAST(citric_acid AS DOUBLE), CAST(residual_sugar AS DOUBLE), CAST(chlorides AS DOUBLE), CAST(free_sulfur_dioxide AS DOUBLE), CAST(total_sulfur_dioxide AS DOUBLE), CAST(density AS DOUBLE), CAST(ph AS DOUBLE), CAST(sulphates AS DOUBLE), CAST(alcohol AS DOUBLE)] AS features, quality
 FROM wine_samples
-WHERE fixed_acidity IS NOT NULL AND NOT isnan(fixed_acidity) AND volatile_acidity IS NOT NULL AND NOT isnan(volatile_acidity) AND citric_acid IS NOT NULL AND NOT isnan(citric_acid) AND residual_sugar IS NOT NULL AND NOT isnan(residual_sugar) AND chlorides IS NOT NULL AND NOT isnan(chlorides) AND free_sulfur_dioxide IS NOT NULL AND NOT isnan(free_sulfur_dioxide) AND total_sulfur_dioxide IS NOT NULL AND NOT isnan(total_sulfur_dioxide) AND density IS NOT NULL AND NOT isnan(density) AND ph IS NOT NULL AND NOT isnan(ph) AND sulphates IS NOT NULL AND NOT isnan(sulphates) AND alcohol IS NOT NULL AND NOT isnan(alcohol)
+WHERE fixed_acidity IS NOT NULL AND NOT isnan(CAST(CAST(fixed_acidity AS VARCHAR) AS DOUBLE)) AND volatile_acidity IS NOT NULL AND NOT isnan(CAST(CAST(volatile_acidity AS VARCHAR) AS DOUBLE)) AND citric_acid IS NOT NULL AND NOT isnan(CAST(CAST(citric_acid AS VARCHAR) AS DOUBLE)) AND residual_sugar IS NOT NULL AND NOT isnan(CAST(CAST(residual_sugar AS VARCHAR) AS DOUBLE)) AND chlorides IS NOT NULL AND NOT isnan(CAST(CAST(chlorides AS VARCHAR) AS DOUBLE)) AND free_sulfur_dioxide IS NOT NULL AND NOT isnan(CAST(CAST(free_sulfur_dioxide AS VARCHAR) AS DOUBLE)) AND total_sulfur_dioxide IS NOT NULL AND NOT isnan(CAST(CAST(total_sulfur_dioxide AS VARCHAR) AS DOUBLE)) AND density IS NOT NULL AND NOT isnan(CAST(CAST(density AS VARCHAR) AS DOUBLE)) AND ph IS NOT NULL AND NOT isnan(CAST(CAST(ph AS VARCHAR) AS DOUBLE)) AND sulphates IS NOT NULL AND NOT isnan(CAST(CAST(sulphates AS VARCHAR) AS DOUBLE)) AND alcohol IS NOT NULL AND NOT isnan(CAST(CAST(alcohol AS VARCHAR) AS DOUBLE))
