@@ -13,14 +13,9 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
-from gradeflow.functions.columns import LABEL, LABEL_MAX, LABEL_MIN, MEASUREMENTS, present
-
-
-def _is_floating(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
+from gradeflow.functions.columns import LABEL, LABEL_MAX, LABEL_MIN, MEASUREMENTS, is_floating, present
 
 
 def nan_and_null_counts(df: DataFrame) -> DataFrame:
@@ -32,7 +27,7 @@ def nan_and_null_counts(df: DataFrame) -> DataFrame:
     """
     aggs: list[Column] = []
     for i, c in enumerate(df.columns):
-        nan = F.count_if(F.isnan(F.col(c))) if _is_floating(df, c) else F.lit(0).cast("long")
+        nan = F.count_if(F.isnan(F.col(c))) if is_floating(df, c) else F.lit(0).cast("long")
         aggs += [nan.alias(f"n{i}"), F.count_if(F.col(c).isNull()).alias(f"z{i}")]
     wide = df.agg(*aggs)
     return counts_to_rows(wide, df.columns)
