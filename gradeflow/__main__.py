@@ -18,6 +18,7 @@ from gradeflow.plans.delimited_workflows import score_saved_forest_delimited, tr
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show its one-row report."""
     parser = argparse.ArgumentParser(prog="gradeflow", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
     t = sub.add_parser("train-and-test", help="fit and save both models, report the linear model on a test file")

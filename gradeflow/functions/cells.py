@@ -20,6 +20,7 @@ SEPARATOR = ";"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -50,14 +51,17 @@ def cell_at(cells: Column, position: int | Column) -> Column:
 
 
 def is_whole(cell: Column) -> Column:
+    """True for a whole number such as '12' or '-3'."""
     return cell.rlike(WHOLE_NUMBER)
 
 
 def is_decimal(cell: Column) -> Column:
+    """True for a number written with '.' decimals, exponent allowed."""
     return cell.rlike(DECIMAL_NUMBER)
 
 
 def is_number_or_nan(cell: Column) -> Column:
+    """True for a decimal number or the text 'NaN'."""
     return is_decimal(cell) | (cell == F.lit(NAN_TEXT))
 
 

@@ -84,10 +84,12 @@ def round_half_away(column: str | Column) -> Column:
 
 
 def is_floating(df: DataFrame, column: str) -> bool:
+    """True when the column holds float or double values, the types with NaN."""
     return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
 
 
 def is_numeric(df: DataFrame, column: str) -> bool:
+    """True when the column holds a number type, the only kind a feature vector takes."""
     return isinstance(df.schema[column].dataType, NumericType)
 
 

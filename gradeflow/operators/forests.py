@@ -153,6 +153,7 @@ def fit_forest_regressor(
 
 
 def forest_of(model: PipelineModel | RandomForestClassificationModel | RandomForestRegressionModel):
+    """The forest stage of a fitted pipeline (or the forest itself)."""
     return model.stages[-1] if isinstance(model, PipelineModel) else model
 
 

@@ -24,14 +24,17 @@ LINES = "csv_lines"
 
 
 def samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The measurement table of a data folder."""
     return read_table(spark, folder, SAMPLES)
 
 
 def usable_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rows of every fold, copies included."""
     return usable_rows(samples(spark, folder))
 
 
 def usable_fold(spark: SparkSession, folder: str, fold: str) -> DataFrame:
+    """Usable rows of one fold (train, validation or test), copies included."""
     return in_fold(usable_samples(spark, folder), fold)
 
 

@@ -26,6 +26,7 @@ from gradeflow.sources.tables import read_table
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of delivered file lines of a data folder."""
     return read_table(spark, folder, LINES)
 
 

@@ -61,12 +61,15 @@ def load_model(spark: SparkSession, path: str, kind: type) -> PipelineModel:
 
 
 def load_forest_classifier(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved forest classifier pipeline; another kind raises ``ModelKindError``."""
     return load_model(spark, path, RandomForestClassificationModel)
 
 
 def load_forest_regressor(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved regression forest pipeline; another kind raises ``ModelKindError``."""
     return load_model(spark, path, RandomForestRegressionModel)
 
 
 def load_linear(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved least-squares pipeline; another kind raises ``ModelKindError``."""
     return load_model(spark, path, LinearRegressionModel)

@@ -48,11 +48,13 @@ def start_line_ingest(stream: DataFrame, out: str, checkpoint: str, every: str |
 
 
 def ingested_clean_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The typed rows the line stream has written so far."""
     rows = spark.read.parquet(f"{out}/rows")
     return D.clean_rows(rows.filter(F.col("status") == "clean"), MEASUREMENTS, LABEL)
 
 
 def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined lines the line stream has written so far, with reasons."""
     rows = spark.read.parquet(f"{out}/rows")
     return D.quarantined_lines(rows.filter(F.col("status") == "quarantined"))
 

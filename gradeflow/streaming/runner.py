@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def with_checkpoint(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> DataStreamWriter:
+    """Keep the stream's progress at ``checkpoint`` and name it ``name``."""
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.queryName(name) if name else writer
 
