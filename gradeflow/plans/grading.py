@@ -107,7 +107,7 @@ def linear_test_per_class(spark: SparkSession, folder: str) -> DataFrame:
     return M.per_class_metrics(rounded_linear_predictions(spark, folder))
 
 
-def test_majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def majority_grade_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of always guessing the most frequent test grade."""
     return M.majority_class_baseline(usable_fold(spark, folder, "test"))
 

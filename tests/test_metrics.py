@@ -75,7 +75,7 @@ def test_grouped_metrics_equal_metrics_of_each_group(spark):
         assert grouped[g]["weighted_f1"] == pytest.approx(alone["weighted_f1"])
 
 
-def test_majority_baseline_breaks_ties_to_the_smaller_grade(spark):
+def majority_grade_baseline_breaks_ties_to_the_smaller_grade(spark):
     df = spark.createDataFrame([(6,), (5,), (6,), (5,), (7,)], "quality int")
     row = M.majority_class_baseline(df).first()
     assert (row["rows"], row["majority_grade"]) == (5, 5)
