@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, off the JVM heap) for
+    queries started from now on in this session; a query keeps the store it
+    was first started with, as recorded in its checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def with_checkpoint(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> DataStreamWriter:
     """Keep the stream's progress at ``checkpoint`` and name it ``name``."""
     writer = writer.option("checkpointLocation", checkpoint)

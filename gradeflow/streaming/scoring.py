@@ -18,14 +18,22 @@ from gradeflow.plans.common import REQUESTS, fitted_linear
 from gradeflow.plans.requests import GRADED_COLUMNS, grade_requests
 from gradeflow.session import run_dir
 from gradeflow.sources.tables import stream_table
-from gradeflow.streaming.runner import drain, with_checkpoint
+from gradeflow.streaming.runner import drain, use_rocksdb_state, with_checkpoint
 
 
 def start_request_grading(
-    stream: DataFrame, weights: LinearWeights, out: str, checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    weights: LinearWeights,
+    out: str,
+    checkpoint: str,
+    every: str | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Grade each request once, as it arrives, into the table at ``out``;
-    ``every`` as in ``drain``."""
+    ``every`` as in ``drain``. ``rocksdb_state`` keeps the seen-request state
+    in RocksDB, for streams whose key count outgrows executor memory."""
+    if rocksdb_state:
+        use_rocksdb_state(stream.sparkSession)
     graded = grade_requests(stream.dropDuplicates(["request_id"]), weights)
     writer = graded.writeStream.outputMode("append").format("parquet").option("path", out)
     return drain(with_checkpoint(writer, checkpoint), every)

@@ -120,3 +120,23 @@ def test_a_running_stream_picks_up_new_files(spark, small, scratch):
         query.stop()
     got = sorted(read_nan_counts(spark, out, table.columns).collect())
     assert got == sorted(nan_and_null_counts(table.unionByName(late)).collect())
+
+
+def test_request_stream_with_rocksdb_state(spark, small, scratch):
+    requests = read_table(spark, small, "scoring_requests")
+    weights = fitted_linear(spark, small)
+    source = str(scratch / "source")
+    _split_into_files(requests, source, 2, "request_id")
+    out, ck = str(scratch / "graded"), str(scratch / "ck")
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        start_request_grading(stream_files(spark, source, requests.schema, 1), weights, out, ck, rocksdb_state=True)
+        requests.limit(25).coalesce(1).write.mode("append").parquet(source)
+        start_request_grading(stream_files(spark, source, requests.schema, 1), weights, out, ck, rocksdb_state=True)
+    finally:
+        if previous:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("request_id").distinct().count() == requests.select("request_id").distinct().count()
