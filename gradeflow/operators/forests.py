@@ -16,14 +16,17 @@ then weight a group as a whole rather than copy by copy.)
 Repeatability. A forest draws its bootstrap samples per partition, in row
 order, so the same seed on a differently partitioned input grows different
 trees. ``canonical_layout`` removes that dependence: it hash-partitions the
-weighted rows by a key into a fixed number of partitions and sorts each
-partition by the key and the values, so the layout is a function of the rows
-alone. Together with the collapse this costs one shuffle of the training
-columns.
+weighted rows by a key and sorts each partition by the key and the values.
+The number of partitions follows the number of weighted rows (about
+``ROWS_PER_PARTITION`` each, at most the session's shuffle partitions), so
+the layout is a function of the rows alone and small training sets are not
+spread over hundreds of near-empty tasks. Together with the collapse this
+costs one shuffle of the training columns and one counting pass.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -40,6 +43,7 @@ from gradeflow.operators.features import FEATURES_COL, vector_assembler
 TRAINING_LABEL = "label"
 WEIGHT = "copies"
 DEFAULT_SEED = 42
+ROWS_PER_PARTITION = 50_000
 
 # The project's forest settings: a 10-tree classifier at MLlib's defaults
 # (depth 5, 32 bins, Gini, square-root feature subsets) and a small 5-tree
@@ -77,7 +81,9 @@ TREE_SHAPE_SCHEMA = StructType(
 )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism
+    when the setting is not a number."""
     value = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         return int(value)
@@ -91,7 +97,7 @@ def canonical_layout(
     """Rows hash-partitioned by ``key`` into a fixed number of partitions and
     sorted by ``order`` (default ``key``) inside each, independent of how
     they arrived."""
-    n = partitions or _shuffle_partitions(df.sparkSession)
+    n = partitions or shuffle_partitions(df.sparkSession)
     return df.repartition(n, *key).sortWithinPartitions(*(order or key))
 
 
@@ -106,10 +112,18 @@ def weighted_training_rows(
     )
 
 
+def training_partitions(rows: int, cap: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for ``rows`` training rows: about ``rows_per_partition``
+    each, at least 1 and at most ``cap``."""
+    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+
+
 def _training_frame(
     df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] | None, partitions: int | None
 ) -> DataFrame:
     rows = weighted_training_rows(df, features, label, key)
+    if partitions is None:
+        partitions = training_partitions(rows.count(), shuffle_partitions(df.sparkSession))
     values = [*features, TRAINING_LABEL]
     partition_key = list(key) if key else values
     return canonical_layout(rows, partition_key, partitions, order=[*(key or ()), *values])

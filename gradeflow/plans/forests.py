@@ -106,7 +106,8 @@ def embeddings_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     layout without collapsing copies.
     """
     rows = embedding_rows(spark, folder).filter((F.col("label") >= 0) & (F.col("label") <= 99))
-    rows = RF.canonical_layout(rows, ["vec_id"])
+    partitions = RF.training_partitions(rows.count(), RF.shuffle_partitions(spark))
+    rows = RF.canonical_layout(rows, ["vec_id"], partitions)
     forest = RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol="label", seed=RF.DEFAULT_SEED, **RF.CLASSIFIER_PARAMS
     ).fit(rows)
