@@ -17,7 +17,7 @@ Repeatability. A forest draws its bootstrap samples per partition, in row
 order, so the same seed on a differently partitioned input grows different
 trees. ``canonical_layout`` removes that dependence: it hash-partitions the
 weighted rows by a key and sorts each partition by the key and the values.
-The number of partitions follows the number of weighted rows (about
+The number of partitions follows the number of training rows (about
 ``ROWS_PER_PARTITION`` each, at most the session's shuffle partitions), so
 the layout is a function of the rows alone and small training sets are not
 spread over hundreds of near-empty tasks. Together with the collapse this
@@ -43,7 +43,7 @@ from gradeflow.operators.features import FEATURES_COL, vector_assembler
 TRAINING_LABEL = "label"
 WEIGHT = "copies"
 DEFAULT_SEED = 42
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 10_000
 
 # The project's forest settings: a 10-tree classifier at MLlib's defaults
 # (depth 5, 32 bins, Gini, square-root feature subsets) and a small 5-tree
@@ -121,9 +121,11 @@ def training_partitions(rows: int, cap: int, rows_per_partition: int = ROWS_PER_
 def _training_frame(
     df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] | None, partitions: int | None
 ) -> DataFrame:
-    rows = weighted_training_rows(df, features, label, key)
     if partitions is None:
-        partitions = training_partitions(rows.count(), shuffle_partitions(df.sparkSession))
+        # The input's row count, copies included, fixes the layout: it does
+        # not depend on how the rows arrived and needs only a scan.
+        partitions = training_partitions(df.count(), shuffle_partitions(df.sparkSession))
+    rows = weighted_training_rows(df, features, label, key)
     values = [*features, TRAINING_LABEL]
     partition_key = list(key) if key else values
     return canonical_layout(rows, partition_key, partitions, order=[*(key or ()), *values])
