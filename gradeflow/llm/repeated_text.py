@@ -325,10 +325,10 @@ def shorten_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, starts: pd.Series, windows: pd.Series) -> pd.Series:
-        return pd.Series([_cut(*row, length)[0].decode(errors="ignore") for row in zip(texts, starts, windows)])
+        rows = zip(texts, starts, windows)
+        return pd.Series([text if runs is None else _cut(text.encode(), runs, counts, length)[0].decode(errors="ignore") for text, runs, counts in rows])
 
-    found = F.col("__repeats")
-    text = F.when(found.isNull(), F.col("text")).otherwise(shortened(F.col("text").cast("binary"), found["start"], found["windows"]))
+    text = shortened(F.col("text").cast("string"), F.col("__repeats.start"), F.col("__repeats.windows"))
     return _with_repeats(docs, length).withColumn("text", text).select(*docs.columns)
 
 
