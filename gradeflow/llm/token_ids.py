@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 #: Environment variable naming the folder of tokenizer files on every machine.
 TOKENIZER_DIR = "TOKENIZER_DIR"
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 500_000
 _ID = np.dtype("<u4")
 
 
@@ -24,7 +24,8 @@ class TextEncoder:
 
     The tokenizer must drop white space between words, so that a text's ids are
     its words' ids one after another. Each word is then encoded once and
-    remembered; the memory is emptied when it is full.
+    remembered. When the memory is full, a new one takes over the words that
+    still occur, and the old one goes when that is full too.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -32,13 +33,16 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._end = np.array([end_id], _ID).tobytes()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null counts as empty), each ended by the end id."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
+            self._known, self._older = {}, self._known
+        missing = set().union(*split).difference(self._known)
+        self._known.update((word, self._older[word]) for word in missing.intersection(self._older))
+        new = list(missing.difference(self._older))
         for start in range(0, len(new), 10_000):
             words = new[start : start + 10_000]
             encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
