@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,9 @@ class TextEncoder:
     The tokenizer must drop white space between words, so that a text's ids are
     its words' ids one after another. Each word is then encoded once and
     remembered. When the memory is full, a new one takes over the words that
-    still occur, and the old one goes when that is full too.
+    still occur, and the old one goes when that is full too. A tokenizer that
+    lower-cases and parts letters from marks gets plain words without their
+    capitals, full stop or comma, so fewer of them are new.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -34,6 +37,31 @@ class TextEncoder:
         self._end = np.array([end_id], _ID).tobytes()
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._stems: dict[str, bytes] = {}
+        whole, word, *marks = self._encode(["Ab.", "ab", ".", ","])
+        self._marks = {".": marks[0], ",": marks[1], "": b""} if whole == word + marks[0] else {}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        encoded = []
+        for start in range(0, len(words), 10_000):
+            found = self._tokenizer.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False)
+            encoded += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+        return encoded
+
+    def _learn(self, words: list[str]) -> None:
+        parts = []
+        for word in words:
+            mark = word[-1:] if word[-1:] in (".", ",") else ""
+            stem = word[: len(word) - len(mark)]
+            plain = self._marks and stem.isascii() and stem.isalpha()
+            parts.append((word, stem.lower(), mark) if plain else (word, word, None))
+        if len(self._stems) > _REMEMBERED_WORDS:
+            self._stems.clear()
+        new = list({stem for _, stem, mark in parts if mark is not None}.difference(self._stems))
+        self._stems.update(zip(new, self._encode(new)))
+        other = [word for word, _, mark in parts if mark is None]
+        self._known.update(zip(other, self._encode(other)))
+        self._known.update((word, self._stems[stem] + self._marks[mark]) for word, stem, mark in parts if mark is not None)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null counts as empty), each ended by the end id."""
@@ -42,11 +70,7 @@ class TextEncoder:
             self._known, self._older = {}, self._known
         missing = set().union(*split).difference(self._known)
         self._known.update((word, self._older[word]) for word in missing.intersection(self._older))
-        new = list(missing.difference(self._older))
-        for start in range(0, len(new), 10_000):
-            words = new[start : start + 10_000]
-            encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self._known.update((word, np.array(e.ids, _ID).tobytes()) for word, e in zip(words, encoded))
+        self._learn(list(missing.difference(self._older)))
         return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
 
 
