@@ -243,7 +243,10 @@ def score_texts(docs: DataFrame, model: ModelFiles) -> DataFrame:
             word = numbers[place]
             context = np.concatenate([[end], word[:-1]])
             context[starts] = end
-            scores = successors.scores(context, word, alone[place])
+            pairs, pair = np.unique(context << 32 | (word + 1), return_inverse=True)
+            word_after = (pairs & (2**32 - 1)) - 1
+            alone_after = np.log10((level.counts(word_after) + 1) / (model.tokens + model.distinct + 1))
+            scores = successors.scores(pairs >> 32, word_after, alone_after)[pair]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
