@@ -88,7 +88,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             ids = decode_ids(shard["ids"][0].as_py())
             ends = np.array(shard["ends"][0].as_py(), np.int64)
             starts = np.concatenate([[0], ends[:-1]])
-            names = shard["doc_ids"][0].values.slice(shard["doc_ids"].offsets[0].as_py(), len(ends))
+            names = shard["doc_ids"][0].values
             first = shard["first"][0].as_py()
             for low in range(0, len(ends), 500):
                 high = min(low + 500, len(ends))
