@@ -40,7 +40,7 @@ def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` characters; 0 characters give one value everywhere."""
     hashed = np.full(len(codes), length, np.uint64)
     for back in range(length):
-        moved = np.concatenate([np.zeros(back, np.uint64), codes[: len(codes) - back]])
+        moved = np.concatenate([np.zeros(back, np.uint64), codes])[: len(codes)]
         hashed = (hashed ^ moved) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(29)
     return hashed

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.frame_of_reference import decode_ids, encode_ids
-from gradeflow.llm.storage import slices
+from gradeflow.llm.storage import slices, stored
 from gradeflow.llm.token_ids import text_encoder, tokenizer_file
 from gradeflow.session import run_dir, table_path
 
@@ -104,6 +104,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
     sizes = shards.select("part", "shard", F.col("n_tokens").alias("size")).join(parts, "part")
     starts = sizes.select("part", "shard", (F.col("part_start") + before(Window.partitionBy("part").orderBy("shard"))).alias("first"))
+    starts = stored(starts, "shard-starts")
     return (
         shards.join(starts, ["part", "shard"])
         .select("first", "doc_ids", "ends", "ids")
