@@ -6,22 +6,18 @@ partial aggregation inside each task, and only the chosen splits return to
 the driver. The fitted pipeline (assembler plus forest) is the saved unit,
 so a reloaded model binds features by name.
 
-Copies. Identical training rows (a resent record, a repeated line) are
-collapsed into one row whose weight is the number of copies, with partial
-aggregation inside each task. Every copy still counts in the split
-statistics, and a group of copies, however large, is one row: it can never
-make one partition hold a large share of the training set. (Bootstrap draws
-then weight a group as a whole rather than copy by copy.)
+Copies. Identical training rows (a resent record, a repeated line) travel as
+one row with the number of copies, counted with partial aggregation inside
+each task. A large number is split into blocks of ``COPIES_PER_BLOCK``, which
+partition apart, so a huge group never fills one partition. Where trees are
+trained, blocks become rows again and bootstrap draws each copy by itself.
 
 Repeatability. A forest draws its bootstrap samples per partition, in row
 order, so the same seed on a differently partitioned input grows different
-trees. ``canonical_layout`` removes that dependence: it hash-partitions the
-weighted rows by a key and sorts each partition by the key and the values.
-The number of partitions follows the number of training rows (about
-``ROWS_PER_PARTITION`` each, at most the session's shuffle partitions), so
-the layout is a function of the rows alone and small training sets are not
-spread over hundreds of near-empty tasks. Together with the collapse this
-costs one shuffle of the training columns and one counting pass.
+trees. The training frame removes that dependence: rows are hash-partitioned
+by key and sorted, into a number of partitions that follows from the number of
+rows alone. No session setting changes the trees. The price is two shuffles of
+the training columns and one counting pass.
 """
 
 from __future__ import annotations
@@ -43,7 +39,8 @@ from gradeflow.operators.features import FEATURES_COL, vector_assembler
 TRAINING_LABEL = "label"
 WEIGHT = "copies"
 DEFAULT_SEED = 42
-ROWS_PER_PARTITION = 10_000
+#: Copies of one training row that stay together in a partition.
+COPIES_PER_BLOCK = 100
 
 # The project's forest settings: a 10-tree classifier at MLlib's defaults
 # (depth 5, 32 bins, Gini, square-root feature subsets) and a small 5-tree
@@ -81,24 +78,13 @@ TREE_SHAPE_SCHEMA = StructType(
 )
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, or the default parallelism
-    when the setting is not a number."""
-    value = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        return int(value)
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
-
-
 def canonical_layout(
-    df: DataFrame, key: Sequence[str], partitions: int | None = None, order: Sequence[str] | None = None
+    df: DataFrame, key: Sequence[str], partitions: int, order: Sequence[str] | None = None
 ) -> DataFrame:
     """Rows hash-partitioned by ``key`` into a fixed number of partitions and
     sorted by ``order`` (default ``key``) inside each, independent of how
     they arrived."""
-    n = partitions or shuffle_partitions(df.sparkSession)
-    return df.repartition(n, *key).sortWithinPartitions(*(order or key))
+    return df.repartition(partitions, *key).sortWithinPartitions(*(order or key))
 
 
 def weighted_training_rows(
@@ -112,10 +98,10 @@ def weighted_training_rows(
     )
 
 
-def training_partitions(rows: int, cap: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for ``rows`` training rows: about ``rows_per_partition``
-    each, at least 1 and at most ``cap``."""
-    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+def training_partitions(rows: int) -> int:
+    """Partitions for ``rows`` training rows. Their number and their size both
+    grow with the square root of the rows, whatever the session's settings."""
+    return max(1, math.ceil(math.sqrt(rows) / 32))
 
 
 def _training_frame(
@@ -124,11 +110,17 @@ def _training_frame(
     if partitions is None:
         # The input's row count, copies included, fixes the layout: it does
         # not depend on how the rows arrived and needs only a scan.
-        partitions = training_partitions(df.count(), shuffle_partitions(df.sparkSession))
+        partitions = training_partitions(df.count())
     rows = weighted_training_rows(df, features, label, key)
     values = [*features, TRAINING_LABEL]
-    partition_key = list(key) if key else values
-    return canonical_layout(rows, partition_key, partitions, order=[*(key or ()), *values])
+    # Copies travel as counts, a large group in several blocks, and become
+    # rows again where they are trained on: each is drawn by itself.
+    copies = F.col(WEIGHT).cast("long")
+    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / COPIES_PER_BLOCK))))
+    partition_key = [*(key or values), "block"]
+    laid = canonical_layout(blocks, partition_key, partitions, order=[*(key or ()), *values, "block"])
+    size = F.least(F.lit(COPIES_PER_BLOCK).cast("long"), copies - F.col("block") * COPIES_PER_BLOCK)
+    return laid.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*(key or ()), *values)
 
 
 def fit_forest_classifier(
@@ -144,7 +136,7 @@ def fit_forest_classifier(
     run from 0 to the largest training grade."""
     params = {**CLASSIFIER_PARAMS, **overrides}
     forest = RandomForestClassifier(
-        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, weightCol=WEIGHT, seed=seed, **params
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params
     )
     pipeline = Pipeline(stages=[vector_assembler(features), forest])
     return pipeline.fit(_training_frame(df, features, label, key, partitions))
@@ -162,7 +154,7 @@ def fit_forest_regressor(
     """Fit the 5-tree regression forest on the grade as a number."""
     params = {**REGRESSOR_PARAMS, **overrides}
     forest = RandomForestRegressor(
-        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, weightCol=WEIGHT, seed=seed, **params
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params
     )
     pipeline = Pipeline(stages=[vector_assembler(features), forest])
     return pipeline.fit(_training_frame(df, features, label, key, partitions))
@@ -211,3 +203,20 @@ def feature_importances(spark: SparkSession, model, features: Sequence[str] = ME
         ]
     )
     return spark.createDataFrame([(f, float(weights[i]), rank[i]) for i, f in enumerate(features)], schema)
+
+
+def used_thresholds(
+    spark: SparkSession, model: PipelineModel, path: str, features: Sequence[str] = MEASUREMENTS
+) -> DataFrame:
+    """Every threshold the forest splits at, with its number of splits, read
+    from the node table of the forest saved at ``path`` (a new folder)."""
+    forest_of(model).save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").filter("leftChild >= 0")
+    names = F.array(*[F.lit(name) for name in features])
+    return (
+        nodes.groupBy(
+            F.element_at(names, F.col("split.featureIndex") + 1).alias("feature"),
+            F.element_at("split.leftCategoriesOrThreshold", 1).alias("threshold"),
+        )
+        .agg(F.count(F.lit(1)).alias("splits"))
+    )

@@ -172,43 +172,3 @@ def best_variance_split(
         gain.alias("gain"),
     )
     return _ranked(candidates).select("feature", "threshold", "left_rows", "right_rows", "left_mean", "right_mean", "gain")
-
-
-def candidate_thresholds(
-    df: DataFrame, features: Sequence[str] = MEASUREMENTS, max_bins: int = 32, accuracy: int = 10_000
-) -> DataFrame:
-    """Split thresholds a forest with ``max_bins`` bins may consider.
-
-    A feature with at most ``max_bins - 1`` distinct values gets every
-    midpoint between neighbouring values (the window then holds at most
-    ``max_bins`` rows). A feature with more gets equal-frequency cut points,
-    the distinct values of approximate quantiles at k / max_bins, from a
-    mergeable sketch. One row per feature and threshold: feature, ordinal,
-    threshold, method ('midpoint' or 'quantile').
-    """
-    splits = max_bins - 1
-    melted = melt_features(df, features, ())
-    distinct_values = melted.groupBy("ordinal", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    # One small row per feature; the method for each feature is chosen here
-    # so that no join on the feature (a key with a handful of values) can
-    # funnel a feature's rows into one task.
-    counts = distinct_values.groupBy("ordinal").agg(F.count(F.lit(1)).alias("d")).collect()
-    few = [r["ordinal"] for r in counts if r["d"] <= splits]
-    many = [r["ordinal"] for r in counts if r["d"] > splits]
-    midpoints = (
-        distinct_values.filter(F.col("ordinal").isin(few))
-        .select("ordinal", "feature", ((F.col("value") + F.lead("value").over(_by_value())) / 2).alias("threshold"))
-        .filter(F.col("threshold").isNotNull())
-    )
-    probs = F.array(*[F.lit(k / max_bins) for k in range(1, max_bins)])
-    sketches = (
-        melted.filter(F.col("ordinal").isin(many))
-        .groupBy("ordinal", "feature")
-        .agg(F.percentile_approx("value", probs, accuracy).alias("cuts"))
-    )
-    quantiles = sketches.select("ordinal", "feature", F.explode(F.array_distinct("cuts")).alias("threshold"))
-    return (
-        midpoints.withColumn("method", F.lit("midpoint"))
-        .unionByName(quantiles.withColumn("method", F.lit("quantile")))
-        .select("feature", F.col("ordinal").cast("int").alias("ordinal"), "threshold", "method")
-    )

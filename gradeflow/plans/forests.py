@@ -92,7 +92,7 @@ def repeatable_forest_predictions(spark: SparkSession, folder: str) -> DataFrame
     reshuffled into another partitioning and order; both must grade every
     test row alike."""
     train = usable_fold(spark, folder, "train")
-    shuffled = train.repartition(3).orderBy(F.col("sample_id").desc())
+    shuffled = train.repartitionByRange(F.col("sample_id").desc())
     first = RF.fit_forest_classifier(train)
     second = RF.fit_forest_classifier(shuffled)
     return _predict_with_both(first, second, usable_fold(spark, folder, "test"), ("prediction_a", "prediction_b"))
@@ -106,7 +106,7 @@ def embeddings_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     layout without collapsing copies.
     """
     rows = embedding_rows(spark, folder).filter((F.col("label") >= 0) & (F.col("label") <= 99))
-    partitions = RF.training_partitions(rows.count(), RF.shuffle_partitions(spark))
+    partitions = RF.training_partitions(rows.count())
     rows = RF.canonical_layout(rows, ["vec_id"], partitions)
     forest = RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol="label", seed=RF.DEFAULT_SEED, **RF.CLASSIFIER_PARAMS

@@ -130,7 +130,7 @@ def linear_test_metrics_by_color(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and weighted F1 per wine color, with dirty spellings
     ('WHITE', ' white') folded together and null color as its own group."""
     scored = rounded_linear_predictions(spark, folder, keep=(LABEL, "color"))
-    scored = scored.withColumn("color", F.lower(F.trim(F.col("color"))))
+    scored = scored.withColumn("color", F.lower(F.regexp_replace("color", r"^\s+|\s+$", "")))
     return M.classification_metrics(scored, by=("color",))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.functions.columns import LABEL
+from gradeflow.operators import forests as RF
 from gradeflow.operators import splits as S
 from gradeflow.plans.common import usable_fold
+from gradeflow.session import run_dir
 
 
 def train_grades(train: DataFrame) -> list[int]:
@@ -27,5 +29,7 @@ def best_variance_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_bin_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate thresholds per measurement for the 32-bin classifier."""
-    return S.candidate_thresholds(usable_fold(spark, folder, "train"), max_bins=32)
+    """Thresholds the fitted 32-bin classifier splits at: per measurement and
+    threshold, the number of inner nodes in all trees that use it."""
+    model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
+    return RF.used_thresholds(spark, model, f"{run_dir(spark, 'forest-thresholds')}/forest")

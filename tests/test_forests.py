@@ -138,3 +138,33 @@ def test_forest_confusion_matrix_counts_every_test_row(spark, small):
     rows = forest_confusion_matrix(spark, small).collect()
     assert sum(r["rows"] for r in rows) == usable_fold(spark, small, "test").count()
     assert all(float(r["prediction"]).is_integer() for r in rows)
+
+
+def test_trees_do_not_depend_on_shuffle_partitions(spark, medium):
+    train = usable_fold(spark, medium, "train")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    trees = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            trees.append(RF.forest_of(RF.fit_forest_classifier(train)).toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert trees[0] == trees[1]
+
+
+def test_each_copy_of_a_large_group_is_a_training_row(spark):
+    rows = [(1, 1.0, 2.0, 5)] * 500 + [(i, float(i), 0.0, 6) for i in range(2, 1002)]
+    df = spark.createDataFrame(rows, "sample_id long, a double, b double, quality int")
+    frame = RF._training_frame(df, ["a", "b"], "quality", ("sample_id",), 8)
+    assert frame.count() == 1500
+    hot = frame.filter("sample_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in hot) == 500
+    assert len(hot) > 1
+
+
+def test_used_thresholds_add_up_to_the_inner_nodes(spark, medium, tmp_path):
+    model = RF.fit_forest_classifier(usable_fold(spark, medium, "train"))
+    used = RF.used_thresholds(spark, model, str(tmp_path / "forest")).collect()
+    inner = sum((tree.numNodes - 1) // 2 for tree in RF.forest_of(model).trees)
+    assert sum(row["splits"] for row in used) == inner

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gradeflow.operators.splits import best_gini_split, best_variance_split, candidate_thresholds
+from gradeflow.operators.splits import best_gini_split, best_variance_split
 
 
 def _brute(pdf: pd.DataFrame, features, impurity):
@@ -66,15 +66,6 @@ def test_variance_split_matches_brute_force(table, buckets):
     assert row["left_mean"] == pytest.approx(y[pdf[f].to_numpy() <= t].mean())
 
 
-def test_candidate_thresholds_midpoints_for_few_values(table):
-    pdf, df = table
-    rows = candidate_thresholds(df, ["a", "c"], max_bins=32).collect()
-    a = sorted(r["threshold"] for r in rows if r["feature"] == "a")
-    values = np.unique(pdf["a"])
-    assert a == pytest.approx(((values[:-1] + values[1:]) / 2).tolist())
-    assert not [r for r in rows if r["feature"] == "c"]
-
-
 def test_every_candidate_threshold_matches_a_direct_count(table):
     from pyspark.sql import functions as F
 
