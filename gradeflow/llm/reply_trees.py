@@ -83,11 +83,11 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
         .where(F.col("place") <= branches)
         .select("tree", F.col("message").alias("leaf"), "path_score", "message")
     )
-    on_path = chosen
+    on_path = stored(chosen, "reply-paths")
     for step in reversed(steps):
         up = step.select(F.col("tree").alias("t"), F.col("message").alias("m"), "ancestor")
         higher = on_path.join(up, F.col("tree").eqNullSafe(F.col("t")) & (F.col("message") == F.col("m")))
-        on_path = on_path.union(higher.select("tree", "leaf", "path_score", F.col("ancestor").alias("message")))
+        on_path = stored(on_path.union(higher.select("tree", "leaf", "path_score", F.col("ancestor").alias("message"))), "reply-paths")
 
     depths = rooted.select(F.col("tree").alias("t"), F.col("message").alias("m"), "depth")
     texts = rows.select(F.col("tree").alias("t"), F.col("message").alias("m"), "role", "text").join(
