@@ -40,13 +40,15 @@ def _ancestor_steps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         above = reach.select(
             F.col("tree").alias("t"), F.col("message").alias("m"), F.col("ancestor").alias("next"), F.col("depth").alias("d"), F.col("score").alias("s")
         )
-        reach = reach.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col("ancestor") == F.col("m")), "left").select(
+        climbing = reach.where("ancestor is not null")
+        climbed = climbing.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col("ancestor") == F.col("m")), "left").select(
             "tree",
             "message",
             F.col("next").alias("ancestor"),
             (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"),
             (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
         )
+        reach = climbed.union(reach.where("ancestor is null"))
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
