@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Environment variable naming the folder of tokenizer files on every machine.
 TOKENIZER_DIR = "TOKENIZER_DIR"
 _REMEMBERED_WORDS = 500_000
 _ID = np.dtype("<u4")
+#: Latin letters that stay one letter in lower case, then ASCII, which never joins the letter before it.
+_TWO_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĲ-ʯ]*)([\x00-\x7f]*)")
+#: Words whose ids tell whether a tokenizer can take words in these two parts.
+_SAMPLES = [("Ab", "."), ("Été", "'s"), ("naïve", "%%%"), ("x", "-1")]
+#: How byte-level tokenizers write a space.
+_CODED_SPACE = "Ġ"
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,19 +35,22 @@ class TextEncoder:
     its words' ids one after another. Each word is then encoded once and
     remembered. When the memory is full, a new one takes over the words that
     still occur, and the old one goes when that is full too. A tokenizer that
-    lower-cases and parts letters from marks gets plain words without their
-    capitals, full stop or comma, so fewer of them are new.
+    lower-cases, parts letters from what follows them and codes bytes gets a new
+    word in two parts: fewer are new, and letters go straight to the model.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._end = np.array([end_id], _ID).tobytes()
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
-        whole, word, *marks = self._encode(["Ab.", "ab", ".", ","])
-        self._marks = {".": marks[0], ",": marks[1], "": b""} if whole == word + marks[0] else {}
+        self._parts: dict[str, bytes] = {"": b""}
+        self._in_parts = self._encode(["".join(parts) for parts in _SAMPLES]) == self._encode_parts(
+            [run.lower() for run, _ in _SAMPLES], [other for _, other in _SAMPLES]
+        )
 
     def _encode(self, words: list[str]) -> list[bytes]:
         encoded = []
@@ -48,20 +59,35 @@ class TextEncoder:
             encoded += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
         return encoded
 
+    def _encode_letters(self, runs: list[str]) -> list[bytes]:
+        """The ids of runs of small letters, which need no rewriting or splitting."""
+        if not runs:
+            return []
+        coded = self._bytes.pre_tokenize_str(" ".join(runs))[0][0].split(_CODED_SPACE)
+        found = ([token.id for token in self._model.tokenize(run)] for run in coded)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
+
+    def _encode_parts(self, runs: list[str], others: list[str]) -> list[bytes]:
+        """The ids of words given as their leading small letters and what follows."""
+        if len(self._parts) > _REMEMBERED_WORDS:
+            self._parts = {"": b""}
+        new = list(set(runs).difference(self._parts))
+        self._parts.update(zip(new, self._encode_letters(new)))
+        new = list(set(others).difference(self._parts))
+        self._parts.update(zip(new, self._encode(new)))
+        return [self._parts[run] + self._parts[other] for run, other in zip(runs, others)]
+
     def _learn(self, words: list[str]) -> None:
-        parts = []
+        whole, split, runs, others = [], [], [], []
         for word in words:
-            mark = word[-1:] if word[-1:] in (".", ",") else ""
-            stem = word[: len(word) - len(mark)]
-            plain = self._marks and stem.isascii() and stem.isalpha()
-            parts.append((word, stem.lower(), mark) if plain else (word, word, None))
-        if len(self._stems) > _REMEMBERED_WORDS:
-            self._stems.clear()
-        new = list({stem for _, stem, mark in parts if mark is not None}.difference(self._stems))
-        self._stems.update(zip(new, self._encode(new)))
-        other = [word for word, _, mark in parts if mark is None]
-        self._known.update(zip(other, self._encode(other)))
-        self._known.update((word, self._stems[stem] + self._marks[mark]) for word, stem, mark in parts if mark is not None)
+            match = _TWO_PARTS.fullmatch(word) if self._in_parts else None
+            if match:
+                end = match.end(1)
+                split.append(word), runs.append(word[:end].lower()), others.append(word[end:])
+            else:
+                whole.append(word)
+        self._known.update(zip(split, self._encode_parts(runs, others)))
+        self._known.update(zip(whole, self._encode(whole)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null counts as empty), each ended by the end id."""
