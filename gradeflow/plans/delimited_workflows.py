@@ -6,6 +6,8 @@ position. Features follow the project's rule (every column whose name lacks
 the label text, in file order) and are widened to double, so a column
 inferred as integer does not turn held-out decimals into nulls. Rows with a
 missing or NaN feature or an invalid grade are left out of fits and scores.
+The typed training rows are written once to the session's shared folder, so
+that a fit's passes over them do not parse the file again.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from gradeflow.operators import forests as RF
 from gradeflow.operators.features import rename_label
 from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import classification_metrics
+from gradeflow.plans.workflows import validation_report
+from gradeflow.session import run_dir
 from gradeflow.sources.delimited import read_delimited
 from gradeflow.sources.models import load_forest_classifier, save_model
+from gradeflow.sources.sinks import read_written, write_table
 
 
 def read_training_file(spark: SparkSession, path: str) -> DataFrame:
@@ -42,22 +47,54 @@ def read_held_out_file(spark: SparkSession, path: str, training: DataFrame) -> D
 
 
 def _prepared(df: DataFrame, features: list[str]) -> DataFrame:
-    typed = df.select(*[F.col(c).cast("double").alias(c) for c in features], LABEL)
+    typed = df.select(*[F.col(c).try_cast("double").alias(c) for c in features], LABEL)
     return usable_rows(typed, features, LABEL)
 
 
-def train_and_test_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
-    """Fit the forest classifier and the linear model on the training file,
-    save both under ``model_dir`` (which must not exist yet), and report the
-    rounded linear model's rows, accuracy and weighted F1 on the test file."""
+def _training_and_held_out(spark: SparkSession, train_path: str, held_out_path: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Usable rows of both files and the names of their features."""
     training = read_training_file(spark, train_path)
     features = select_feature_names(training.columns)
-    train = _prepared(training, features)
-    test = _prepared(read_held_out_file(spark, test_path, training), features)
+    train = write_table(_prepared(training, features), f"{run_dir(spark, 'training-file')}/rows")
+    held_out = _prepared(read_held_out_file(spark, held_out_path, training), features)
+    return read_written(spark, train), held_out, features
+
+
+def _fit_and_save(train: DataFrame, features: list[str], model_dir: str):
+    """The forest classifier and the linear model, saved under ``model_dir``."""
     forest = RF.fit_forest_classifier(train, features, key=None)
     linear = fit_linear(train, features)
     save_model(forest, f"{model_dir}/forest_classifier")
     save_model(linear, f"{model_dir}/linear")
+    return forest, linear
+
+
+def train_and_validate_delimited(spark: SparkSession, train_path: str, validation_path: str, model_dir: str) -> DataFrame:
+    """Fit both models on the training file, save them under ``model_dir``
+    (which must not exist yet), and report each one's rows, accuracy, weighted
+    F1 and error on the validation file."""
+    train, validation, features = _training_and_held_out(spark, train_path, validation_path)
+    forest, linear = _fit_and_save(train, features, model_dir)
+    return validation_report(forest, linear, validation, features)
+
+
+def grade_with_forest_regressor_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
+    """Fit the regression forest on the training file, save it under
+    ``model_dir`` (where none may be yet), and report the rows, accuracy and
+    weighted F1 of its rounded grades on the test file."""
+    train, test, features = _training_and_held_out(spark, train_path, test_path)
+    model = RF.fit_forest_regressor(train, features, key=None)
+    save_model(model, f"{model_dir}/forest_regressor")
+    scored = RF.regress(model, test, keep=(LABEL,))
+    return classification_metrics(scored.withColumn("prediction", round_half_away(F.col("prediction"))))
+
+
+def train_and_test_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
+    """Fit the forest classifier and the linear model on the training file,
+    save both under ``model_dir`` (which must not exist yet), and report the
+    rounded linear model's rows, accuracy and weighted F1 on the test file."""
+    train, test, features = _training_and_held_out(spark, train_path, test_path)
+    _, linear = _fit_and_save(train, features, model_dir)
     weights = LinearWeights.of(linear, features)
     scored = test.select(LABEL, round_half_away(weights.prediction(guard=False)).alias("prediction"))
     return classification_metrics(scored)

@@ -24,6 +24,10 @@ from gradeflow.sources.models import save_model
 from gradeflow.sources.sinks import read_written, write_table
 from gradeflow.sources.tables import read_table
 
+#: The lab's delivered columns in file order; these two hold whole numbers only.
+_WHOLE_NUMBERS = ("total_sulfur_dioxide", LABEL)
+STATED_SCHEMA = [(name, "bigint" if name in _WHOLE_NUMBERS else "double") for name in (*MEASUREMENTS, LABEL)]
+
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """The table of delivered file lines of a data folder."""
@@ -66,8 +70,8 @@ def delivered_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines and cells per file that fail to parse with the training schema."""
-    return D.parse_report(lines(spark, folder))
+    """Lines and cells per file that fail to parse as the columns' stated kinds."""
+    return D.parse_report(lines(spark, folder), STATED_SCHEMA)
 
 
 def training_file_nan_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +83,13 @@ def training_file_nan_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every delivered file by header name into typed rows, writing
-    clean rows and quarantined lines in one pass (one Parquet folder
-    partitioned by status). Returns the clean rows read back."""
+    """Parse every delivered file by header name, writing a table of typed
+    rows (``clean``) and one of the other data lines with the reason each was
+    put aside (``quarantined``). Returns the clean rows read back."""
     out = run_dir(spark, "ingest")
     tagged = D.ingest_by_header(lines(spark, folder), MEASUREMENTS, LABEL)
-    write_table(tagged, out, partition_by=("status",))
-    return D.clean_rows(read_written(spark, out), MEASUREMENTS, LABEL)
+    write_table(D.quarantined_lines(tagged), f"{out}/quarantined")
+    return read_written(spark, write_table(D.clean_rows(tagged, MEASUREMENTS, LABEL), f"{out}/clean"))
 
 
 def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:

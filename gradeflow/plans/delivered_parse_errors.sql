@@ -1,36 +1,10 @@
--- Parse problems per delivered file, read by position with the training schema.
+-- Parse problems per delivered file, read by position: numbers, the 7th and 12th of them whole.
 WITH l AS (
   SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM csv_lines),
 h AS (SELECT file_name, text AS header FROM l WHERE line_no = 1),
-train_header AS (
-  SELECT any_value(header) AS header FROM h WHERE file_name LIKE '%TrainingDataset%'),
-names AS (
-  SELECT unnest(string_split(header, ';')) AS raw_name,
-         generate_subscripts(string_split(header, ';'), 1) AS pos
-  FROM train_header),
-train_data AS (
-  SELECT l.text FROM l JOIN h USING (file_name)
-  WHERE l.file_name LIKE '%TrainingDataset%' AND l.line_no > 1
-    AND trim(l.text, ' ') <> '' AND l.text <> h.header),
-train_cells AS (
-  SELECT trim(cell, ' ') AS cell, pos FROM (
-    SELECT unnest(string_split(text, ';')) AS cell, generate_subscripts(string_split(text, ';'), 1) AS pos
-    FROM train_data) t
-  WHERE trim(cell, ' ') <> ''),
-kinds AS (
-  SELECT pos, count(*) AS n,
-         count_if(NOT (regexp_matches(cell, '^[+-]?[0-9]+$') AND TRY_CAST(cell AS INTEGER) IS NOT NULL)) AS not_int,
-         count_if(NOT (regexp_matches(cell, '^[+-]?[0-9]+$') AND TRY_CAST(cell AS BIGINT) IS NOT NULL)) AS not_long,
-         count_if(NOT (regexp_matches(cell, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') OR cell = 'NaN')) AS not_number
-  FROM train_cells GROUP BY pos),
 types AS (
-  SELECT names.pos, trim(replace(names.raw_name, '"', ''), ' ') AS column_name,
-         CASE WHEN kinds.n IS NULL THEN 'string'
-              WHEN kinds.not_int = 0 THEN 'int'
-              WHEN kinds.not_long = 0 THEN 'bigint'
-              WHEN kinds.not_number = 0 THEN 'double'
-              ELSE 'string' END AS inferred_type
-  FROM names LEFT JOIN kinds ON kinds.pos = names.pos),
+  SELECT pos, CASE WHEN pos IN (7, 12) THEN 'whole' ELSE 'decimal' END AS kind
+  FROM range(1, 13) t(pos)),
 width AS (SELECT count(*) AS w FROM types),
 c AS (
   SELECT l.file_name, l.line_no, l.text, p.text AS previous_text,
@@ -57,11 +31,9 @@ per_cell AS (
   SELECT d.file_name,
          CAST(count_if(d.cell = '') AS BIGINT) AS empty_cells,
          CAST(count_if(d.cell <> '' AND NOT (
-           CASE t.inferred_type
-             WHEN 'int' THEN regexp_matches(d.cell, '^[+-]?[0-9]+$') AND TRY_CAST(d.cell AS INTEGER) IS NOT NULL
-             WHEN 'bigint' THEN regexp_matches(d.cell, '^[+-]?[0-9]+$') AND TRY_CAST(d.cell AS BIGINT) IS NOT NULL
-             WHEN 'double' THEN regexp_matches(d.cell, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') OR d.cell = 'NaN'
-             ELSE true END)) AS BIGINT) AS bad_cells
+           CASE t.kind
+             WHEN 'whole' THEN regexp_matches(d.cell, '^[+-]?[0-9]+$') AND TRY_CAST(d.cell AS BIGINT) IS NOT NULL
+             ELSE regexp_matches(d.cell, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') OR d.cell = 'NaN' END)) AS BIGINT) AS bad_cells
   FROM data_cells d JOIN types t ON t.pos = d.pos
   GROUP BY d.file_name)
 SELECT p.file_name, p.data_lines, p.blank_lines, p.repeated_headers, p.short_lines, p.long_lines,

@@ -74,10 +74,10 @@ def score_with_saved_forest(spark: SparkSession, model_dir: str, rows: DataFrame
     return RF.classify(model, rows).select("sample_id", "prediction")
 
 
-def loaded_forest_test_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the classifier, then load it as a separate step would
-    and score the usable test fold."""
-    path = train_and_save_forest(spark, folder)
+def loaded_forest_test_scores(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Score the usable test fold with the classifier saved at ``model_dir``;
+    without one, the classifier is first trained and saved."""
+    path = model_dir or train_and_save_forest(spark, folder)
     return score_with_saved_forest(spark, path, usable_fold(spark, folder, "test"))
 
 

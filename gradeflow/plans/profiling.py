@@ -83,20 +83,14 @@ def sample_feature_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the table into usable and quarantined rows in one pass.
-
-    Both go to one Parquet folder partitioned by ``status``; each status
-    folder is a table of its own. Returns the quarantined rows with their
-    reasons, read back from what was written.
-    """
+    """Write usable rows as one table (``usable``) and, as another
+    (``quarantined``), the key, fold and reason of every other row. Returns
+    the quarantined rows read back."""
     out = run_dir(spark, "quarantine")
-    reason = P.quarantine_reason()
-    tagged = samples(spark, folder).withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
-    )
-    write_table(tagged, out, partition_by=("status",))
-    written = read_written(spark, out)
-    return written.filter(F.col("status") == "quarantined").select("sample_id", "fold", "reason")
+    tagged = samples(spark, folder).withColumn("reason", P.quarantine_reason())
+    write_table(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{out}/usable")
+    rejected = tagged.filter(F.col("reason").isNotNull()).select("sample_id", "fold", "reason")
+    return read_written(spark, write_table(rejected, f"{out}/quarantined"))
 
 
 def deduplicated_samples(spark: SparkSession, folder: str) -> DataFrame:

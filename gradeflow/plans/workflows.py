@@ -7,6 +7,8 @@ replacing any model at the same path.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,6 +18,7 @@ from gradeflow.operators import forests as RF
 from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import class_counts_by_model, classification_metrics, metrics_from_counts
 from gradeflow.plans.common import usable_fold
+from gradeflow.plans.forests import train_and_save_forest
 from gradeflow.session import run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
 
@@ -56,22 +59,27 @@ def train_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save both models, then report each one's rounded accuracy,
     weighted F1 and error on the validation fold, read once for both."""
     forest, linear, _ = fit_and_save_models(spark, folder, run_dir(spark, "train-and-validate"))
-    validation = usable_fold(spark, folder, "validation").select(*MEASUREMENTS, LABEL)
-    weights = LinearWeights.of(linear, MEASUREMENTS)
-    scored = _with_prediction(forest, validation, "forest_classifier").select(
+    return validation_report(forest, linear, usable_fold(spark, folder, "validation"))
+
+
+def validation_report(forest, linear, rows: DataFrame, features: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """Rounded accuracy, weighted F1 and error of both models on the same
+    labelled rows, read once."""
+    weights = LinearWeights.of(linear, features)
+    scored = _with_prediction(forest, rows.select(*features, LABEL), "forest_classifier").select(
         LABEL,
         round_half_away(F.col("forest_classifier")).alias("forest_classifier"),
         round_half_away(weights.prediction(guard=False)).alias("linear"),
     )
-    rows = _report(scored, {"forest_classifier": "forest_classifier", "linear": "linear"})
-    return rows.withColumn("test_error", F.lit(1.0) - F.col("accuracy"))
+    report = _report(scored, {"forest_classifier": "forest_classifier", "linear": "linear"})
+    return report.withColumn("test_error", F.lit(1.0) - F.col("accuracy"))
 
 
-def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the classifier as training would, then load it without refitting
-    and report its accuracy and weighted F1 on the labelled test fold."""
-    _, _, paths = fit_and_save_models(spark, folder, run_dir(spark, "saved-model"))
-    model = load_forest_classifier(spark, paths["forest_classifier"])
+def score_saved_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Load the classifier saved at ``model_dir`` and report its accuracy and
+    weighted F1 on the labelled test fold; nothing is fitted. Without a
+    directory, the classifier is first trained and saved."""
+    model = load_forest_classifier(spark, model_dir or train_and_save_forest(spark, folder))
     scored = _rounded(RF.classify(model, usable_fold(spark, folder, "test"), keep=(LABEL,)))
     return classification_metrics(scored)
 

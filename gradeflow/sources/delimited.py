@@ -53,14 +53,18 @@ def read_delimited(
     Without ``schema`` the column types are inferred (one extra pass). With
     it, columns bind by position and a cell that does not parse becomes null;
     ``check_header`` makes a header whose names differ from the schema an
-    error instead.
+    error instead. Names taken from the header lose their double quotes and
+    surrounding spaces, so files quoted in different ways agree.
     """
     reader = spark.read.option("header", True).option("sep", C.SEPARATOR).option("mode", "PERMISSIVE")
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema).option("enforceSchema", not check_header)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    if schema is None:
+        rows = rows.toDF(*[name.replace('"', "").strip(" ") for name in rows.columns])
+    return rows
 
 
 def export_delimited(spark: SparkSession, df: DataFrame, path: str, replace: bool = False) -> DataFrame:
@@ -246,16 +250,16 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_report(lines: DataFrame) -> DataFrame:
-    """Parse problems per delivered file, read by position with the training
-    schema.
+def parse_report(lines: DataFrame, schema: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Parse problems per delivered file, read by position with ``schema``, or
+    with the types inferred from the training files.
 
     One row per file: data_lines, blank_lines, repeated_headers (header lines
     after line 1), short_lines and long_lines (fewer or more cells than the
     schema), empty_cells and bad_cells (over the schema's cells only), and
     repeated_lines (data lines equal to the line before).
     """
-    schema = inferred_schema(lines)
+    schema = schema or inferred_schema(lines)
     width = len(schema)
     classified = classified_lines(lines, include_header=True)
     # The line before is found by an equi-join on (file_name, line_no), which
@@ -305,7 +309,7 @@ def ingest_by_header(
 
     One row per data line: status ('clean' or 'quarantined'), file_name,
     line_no, the typed values (null when quarantined), line and reason (both
-    null when clean). A single frame lets one pass write both outcomes.
+    null when clean).
     ``headers`` works as in ``classified_lines``.
     """
     targets = list(measurements) + [label]

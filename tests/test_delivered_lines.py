@@ -91,6 +91,13 @@ def test_parse_report(lines):
     assert rows["in/ValidationDataset-0.csv"]["repeated_lines"] == 1
 
 
+def test_parse_report_with_stated_kinds(lines):
+    # The training file has only whole numbers in column n; the lab allows decimals there.
+    stated = [("a", "double"), ("b", "double"), ("n", "double"), ("q", "bigint")]
+    rows = {r["file_name"]: r["bad_cells"] for r in D.parse_report(lines, stated).collect()}
+    assert rows["in/TestDataset-0.csv"] == 2
+
+
 def test_ingest_binds_by_name_and_quarantines_the_rest(lines):
     tagged = D.ingest_by_header(lines, MEASURES, "q")
     clean = {(r["file_name"], r["line_no"]): r for r in D.clean_rows(tagged, MEASURES, "q").collect()}
@@ -135,7 +142,7 @@ def test_files_on_storage_read_with_inferred_and_imposed_schema(spark, scratch):
     train.write_text('"""""a b"""";""""c"""";""""y"""""\n1.5;2;5\n')
     inferred = D.read_delimited(spark, str(train))
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["double", "int", "int"]
-    assert inferred.columns[-1] == '""""y"""""'
+    assert inferred.columns == ["a b", "c", "y"]
 
 
 def test_export_round_trips_every_double(spark, scratch):
