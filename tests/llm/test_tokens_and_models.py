@@ -14,7 +14,7 @@ from gradeflow.llm.packing import pack_documents, packing_patterns
 from gradeflow.llm.reply_trees import conversation_turns, format_reply_trees, trained_text
 from gradeflow.llm.sentence_pieces import decode_documents, encode_documents
 from gradeflow.llm.token_files import read_token_files, write_token_files
-from gradeflow.llm.token_ids import tokenizer_file
+from gradeflow.llm.token_ids import TextEncoder, tokenizer_file
 from gradeflow.llm.vector_join import near_duplicate_vectors
 from gradeflow.llm.word_models import learn_word_model, score_texts
 
@@ -27,6 +27,17 @@ def test_ids_survive_coding(ids):
     assert (decode_ids(data, 3, 290) == ids[3:290]).all()
 
 
+def test_words_in_parts_get_the_tokenizers_own_ids():
+    # Made-up words: letters that change in lower case, join marks, or stand beside symbols and control strings.
+    parts = ["a", "B", "É", "e\u0301", "ß", "İ", "ı", "Σ", "Ǆ", "ж", "中", "²", "Ⅷ", "'s", "'T", "%%", "-1", "_", "\t", "<|endoftext|>", "Ġ"]
+    words = [a + b + c for a in parts for b in parts for c in parts]
+    texts = [None, "", " \n ", *words, " ".join(words)]
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    for text, ids in zip(texts, TextEncoder(path, 1).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], text
+
+
 def test_token_files_and_packing_hold_every_id(made_up_docs, spark, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
