@@ -10,6 +10,8 @@ that same batch writes again, so nothing is duplicated or lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
+@contextmanager
+def use_rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """Keep streaming state in RocksDB (on local disk, off the JVM heap) for
-    queries started from now on in this session; a query keeps the store it
-    was first started with, as recorded in its checkpoint."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    queries started inside this context; a query keeps the store it was first
+    started with, as recorded in its checkpoint."""
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def with_checkpoint(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> DataStreamWriter:

@@ -10,6 +10,8 @@ each micro-batch land exactly once across restarts.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,11 +34,10 @@ def start_request_grading(
     """Grade each request once, as it arrives, into the table at ``out``;
     ``every`` as in ``drain``. ``rocksdb_state`` keeps the seen-request state
     in RocksDB, for streams whose key count outgrows executor memory."""
-    if rocksdb_state:
-        use_rocksdb_state(stream.sparkSession)
     graded = grade_requests(stream.dropDuplicates(["request_id"]), weights)
     writer = graded.writeStream.outputMode("append").format("parquet").option("path", out)
-    return drain(with_checkpoint(writer, checkpoint), every)
+    with use_rocksdb_state(stream.sparkSession) if rocksdb_state else nullcontext():
+        return drain(with_checkpoint(writer, checkpoint), every)
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,5 +45,6 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     through it, and return the graded table once every request arrived."""
     weights = fitted_linear(spark, folder)
     base = run_dir(spark, "stream-score-requests")
-    start_request_grading(stream_table(spark, folder, REQUESTS), weights, f"{base}/graded", f"{base}/checkpoint")
+    requests = stream_table(spark, folder, REQUESTS)
+    start_request_grading(requests, weights, f"{base}/graded", f"{base}/checkpoint", rocksdb_state=True)
     return spark.read.parquet(f"{base}/graded").select(*GRADED_COLUMNS)
