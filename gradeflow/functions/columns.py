@@ -83,6 +83,16 @@ def round_half_away(column: str | Column) -> Column:
     return F.round(c.cast("double"), 0) + F.lit(0.0)
 
 
+def utc_day(column: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400).cast("int"))
+
+
+def utc_month(column: str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(column), "month")
+
+
 def is_floating(df: DataFrame, column: str) -> bool:
     """True when the column holds float or double values, the types with NaN."""
     return isinstance(df.schema[column].dataType, (DoubleType, FloatType))

@@ -104,9 +104,16 @@ def training_partitions(rows: int) -> int:
     return max(1, math.ceil(math.sqrt(rows) / 32))
 
 
-def _training_frame(
-    df: DataFrame, features: Sequence[str], label: str, key: Sequence[str] | None, partitions: int | None
+def training_rows(
+    df: DataFrame,
+    features: Sequence[str] = MEASUREMENTS,
+    label: str = LABEL,
+    key: Sequence[str] | None = ("sample_id",),
+    partitions: int | None = None,
 ) -> DataFrame:
+    """Rows in the repeatable layout that forests are grown on. Jobs that fit
+    several forests on the same rows persist this frame and hand it to
+    ``grow_classifier`` and ``grow_regressor``."""
     if partitions is None:
         # The input's row count, copies included, fixes the layout: it does
         # not depend on how the rows arrived and needs only a scan.
@@ -134,12 +141,17 @@ def fit_forest_classifier(
 ) -> PipelineModel:
     """Fit the 10-tree classifier; the grade is the class index, so classes
     run from 0 to the largest training grade."""
-    params = {**CLASSIFIER_PARAMS, **overrides}
+    return grow_classifier(training_rows(df, features, label, key, partitions), features, seed, **overrides)
+
+
+def grow_classifier(
+    rows: DataFrame, features: Sequence[str] = MEASUREMENTS, seed: int = DEFAULT_SEED, **overrides
+) -> PipelineModel:
+    """Fit the classifier on rows that ``training_rows`` laid out."""
     forest = RandomForestClassifier(
-        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **{**CLASSIFIER_PARAMS, **overrides}
     )
-    pipeline = Pipeline(stages=[vector_assembler(features), forest])
-    return pipeline.fit(_training_frame(df, features, label, key, partitions))
+    return Pipeline(stages=[vector_assembler(features), forest]).fit(rows)
 
 
 def fit_forest_regressor(
@@ -152,12 +164,17 @@ def fit_forest_regressor(
     **overrides,
 ) -> PipelineModel:
     """Fit the 5-tree regression forest on the grade as a number."""
-    params = {**REGRESSOR_PARAMS, **overrides}
+    return grow_regressor(training_rows(df, features, label, key, partitions), features, seed, **overrides)
+
+
+def grow_regressor(
+    rows: DataFrame, features: Sequence[str] = MEASUREMENTS, seed: int = DEFAULT_SEED, **overrides
+) -> PipelineModel:
+    """Fit the regression forest on rows that ``training_rows`` laid out."""
     forest = RandomForestRegressor(
-        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **params
+        featuresCol=FEATURES_COL, labelCol=TRAINING_LABEL, seed=seed, **{**REGRESSOR_PARAMS, **overrides}
     )
-    pipeline = Pipeline(stages=[vector_assembler(features), forest])
-    return pipeline.fit(_training_frame(df, features, label, key, partitions))
+    return Pipeline(stages=[vector_assembler(features), forest]).fit(rows)
 
 
 def forest_of(model: PipelineModel | RandomForestClassificationModel | RandomForestRegressionModel):

@@ -1,5 +1,4 @@
-"""Exhaustive search for the best single split of a table, and a forest's
-candidate split thresholds.
+"""Exhaustive search for the best single split of a table.
 
 The search is what a depth-1 tree does, done exactly. Rows are first melted
 to (feature, value, grade) and aggregated to one row per distinct feature
@@ -64,9 +63,10 @@ def _ranked(candidates: DataFrame) -> DataFrame:
     return candidates.orderBy(F.col("gain").desc(), F.col("ordinal").asc(), F.col("threshold").asc()).limit(1)
 
 
-def _with_thresholds(per_value: DataFrame, sums: Sequence[str], buckets: int = 1024) -> DataFrame:
-    """Prefix sums of ``sums`` and totals per feature at every candidate
-    threshold, from one row per distinct (feature, value).
+def prefix_sums(per_value: DataFrame, sums: Sequence[str], buckets: int = 1024) -> DataFrame:
+    """Sums of ``sums`` up to and including each value (``left_``) and over
+    the whole feature (``all_``), with the feature's next value, from one row
+    per distinct (feature, value).
 
     An exact prefix sum needs the values in order. Rather than put all of a
     feature's values into one window, the values are cut into ``buckets``
@@ -109,10 +109,18 @@ def _with_thresholds(per_value: DataFrame, sums: Sequence[str], buckets: int = 1
     return joined.select(
         "ordinal",
         "feature",
-        ((F.col("value") + next_value) / 2).alias("threshold"),
+        "value",
+        next_value.alias("next_value"),
         *[(F.col(f"before_{c}") + F.col(f"in_{c}")).alias(f"left_{c}") for c in sums],
         *[F.col(f"all_{c}") for c in sums],
-    ).filter(F.col("threshold").isNotNull())
+    )
+
+
+def _with_thresholds(per_value: DataFrame, sums: Sequence[str], buckets: int = 1024) -> DataFrame:
+    """Prefix sums at every candidate threshold: the midpoints between
+    neighbouring values."""
+    midpoint = (F.col("value") + F.col("next_value")) / 2
+    return prefix_sums(per_value, sums, buckets).withColumn("threshold", midpoint).filter(F.col("threshold").isNotNull())
 
 
 def best_gini_split(

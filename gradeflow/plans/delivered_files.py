@@ -8,7 +8,7 @@ position, as the original job did, or by header name in the ingest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away, usable_rows
@@ -18,6 +18,7 @@ from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import classification_metrics
 from gradeflow.operators.profiling import nan_and_null_counts
 from gradeflow.plans.common import LINES
+from gradeflow.plans.workflows import validation_report
 from gradeflow.session import run_dir
 from gradeflow.sources import delimited as D
 from gradeflow.sources.models import save_model
@@ -28,6 +29,9 @@ from gradeflow.sources.tables import read_table
 _WHOLE_NUMBERS = ("total_sulfur_dioxide", LABEL)
 STATED_SCHEMA = [(name, "bigint" if name in _WHOLE_NUMBERS else "double") for name in (*MEASUREMENTS, LABEL)]
 
+#: What tells one delivered line from another.
+LINE_KEY = ("file_name", "line_no")
+
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """The table of delivered file lines of a data folder."""
@@ -92,28 +96,73 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, write_table(D.clean_rows(tagged, MEASUREMENTS, LABEL), f"{out}/clean"))
 
 
-def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documented job from delivered files: infer the training schema,
-    read test files with it by position, fit and save both models, and
-    report the rounded linear model's accuracy and weighted F1."""
-    all_lines = lines(spark, folder)
+def _typed_folds(spark: SparkSession, folder: str, held_out: str, out: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Usable training rows, usable rows of the ``held_out`` files bound to
+    the training schema by position, and the names of the features.
+
+    Lines are parsed once: the typed rows are written under ``out`` in the
+    shared folder, so the forest's passes over its input read Parquet instead
+    of text, and a lost executor recomputes from that table.
+    """
     schema = training_schema(spark, folder)
     features = [n for n, _ in schema if n != LABEL]
-    out = run_dir(spark, "train-and-test-files")
-    # Parse once: the typed rows are written to the shared folder, so the
-    # forest's passes over its input read Parquet instead of re-parsing text,
-    # and a lost executor recomputes from that table, not from the raw lines.
-    typed = D.read_lines_by_position(all_lines, schema, roles=("train", "test")).select(
-        "role", "file_name", "line_no", *[F.col(f).cast("double").alias(f) for f in features], LABEL
+    typed = D.read_lines_by_position(lines(spark, folder), schema, roles=("train", held_out)).select(
+        "role", *LINE_KEY, *[F.col(f).cast("double").alias(f) for f in features], LABEL
     )
     write_table(usable_rows(typed, features, LABEL), f"{out}/rows", partition_by=("role",))
-    rows = read_written(spark, f"{out}/rows")
-    train = rows.filter(F.col("role") == "train")
-    test = rows.filter(F.col("role") == "test")
-    forest = RF.fit_forest_classifier(train, features, key=("file_name", "line_no"))
+    # The schema is stated because a table without rows has no files to tell it.
+    rows = spark.read.schema(typed.schema).parquet(f"{out}/rows")
+    return rows.filter(F.col("role") == "train"), rows.filter(F.col("role") == held_out), features
+
+
+def _fit_and_save(train: DataFrame, features: list[str], out: str):
+    """The forest classifier and the linear model, saved under ``out``."""
+    forest = RF.fit_forest_classifier(train, features, key=LINE_KEY)
     linear = fit_linear(train, features)
     save_model(forest, f"{out}/forest_classifier", replace=True)
     save_model(linear, f"{out}/linear", replace=True)
+    return forest, linear
+
+
+def train_and_test_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented job from delivered files: infer the training schema,
+    read test files with it by position, fit and save both models, and
+    report the rounded linear model's accuracy and weighted F1."""
+    out = run_dir(spark, "train-and-test-files")
+    train, test, features = _typed_folds(spark, folder, "test", out)
+    _, linear = _fit_and_save(train, features, out)
     weights = LinearWeights.of(linear, features)
     scored = test.select(LABEL, round_half_away(weights.prediction()).alias("prediction"))
     return classification_metrics(scored)
+
+
+def train_and_validate_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save both models on the delivered training files, and report
+    each one's accuracy and weighted F1 on the validation files in one row.
+    Without validation rows, accuracies are NaN and F1 values 0."""
+    out = run_dir(spark, "train-and-validate-files")
+    train, validation, features = _typed_folds(spark, folder, "validation", out)
+    report = validation_report(*_fit_and_save(train, features, out), validation, features)
+
+    def of(model: str, metric: str, otherwise: float) -> Column:
+        return F.coalesce(F.max(F.when(F.col("model") == model, F.col(metric))), F.lit(otherwise))
+
+    return report.agg(
+        F.coalesce(F.max("rows"), F.lit(0)).cast("long").alias("rows"),
+        of("forest_classifier", "accuracy", float("nan")).alias("forest_accuracy"),
+        of("forest_classifier", "weighted_f1", 0.0).alias("forest_f1"),
+        of("linear", "accuracy", float("nan")).alias("linear_accuracy"),
+        of("linear", "weighted_f1", 0.0).alias("linear_f1"),
+    )
+
+
+def grade_with_forest_regressor_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the regression forest on the delivered training files,
+    round its predictions for the test files to grades, and report their
+    accuracy and weighted F1."""
+    out = run_dir(spark, "forest-regressor-files")
+    train, test, features = _typed_folds(spark, folder, "test", out)
+    model = RF.fit_forest_regressor(train, features, key=LINE_KEY)
+    save_model(model, f"{out}/forest_regressor", replace=True)
+    scored = RF.regress(model, test, keep=(LABEL,))
+    return classification_metrics(scored.withColumn("prediction", round_half_away("prediction")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.functions.columns import LABEL, round_half_away
+from gradeflow.functions.columns import LABEL, round_half_away, utc_month
 from gradeflow.operators import forests as RF
 from gradeflow.operators.metrics import confusion_matrix
 from gradeflow.plans.common import linear_predictions, samples, usable_fold
@@ -95,5 +95,4 @@ def winery_grade_drift(spark: SparkSession, folder: str) -> DataFrame:
     the usable test fold compare with the lab's: producers whose wines the
     model keeps over- or under-grading stand out."""
     scored = linear_predictions(spark, folder, keep=("winery_id", "measured_at", LABEL))
-    month = F.date_trunc("month", F.col("measured_at")).cast("date").alias("month")
-    return grade_drift(scored.select("winery_id", month, LABEL, "prediction"))
+    return grade_drift(scored.select("winery_id", utc_month("measured_at").alias("month"), LABEL, "prediction"))

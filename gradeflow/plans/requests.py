@@ -8,8 +8,9 @@ key with identical values and is graded once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeflow.functions.columns import round_half_away
+from gradeflow.functions.columns import round_half_away, utc_day
 from gradeflow.operators.linear import LinearWeights
 from gradeflow.plans.common import REQUESTS, fitted_linear
 from gradeflow.session import run_dir
@@ -45,3 +46,14 @@ def bulk_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_dir(spark, 'graded-requests')}/graded"
     write_table(grade_requests(requests, weights), out, replace=True)
     return read_written(spark, out).select(*GRADED_COLUMNS)
+
+
+def request_grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests per UTC day of submission, winery and linear grade,
+    to watch what the lab sends back. Requests that cannot be graded count
+    under a null grade."""
+    requests = read_table(spark, folder, REQUESTS).dropDuplicates(["request_id"])
+    graded = grade_requests(requests, fitted_linear(spark, folder))
+    return graded.groupBy(utc_day("submitted_at").alias("submitted_on"), "winery_id", "grade").agg(
+        F.count(F.lit(1)).alias("requests")
+    )

@@ -22,6 +22,9 @@ from gradeflow.plans.forests import train_and_save_forest
 from gradeflow.session import run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
 
+#: Trees, depth limit and bins that tuning tries, smaller forests first.
+FOREST_SETTINGS = [(trees, depth, bins) for trees in (5, 10) for depth in (3, 5) for bins in (10, 32)]
+
 
 def _rounded(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", round_half_away(F.col("prediction")))
@@ -107,8 +110,11 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     F1."""
     train = usable_fold(spark, folder, "train")
     test = usable_fold(spark, folder, "test").select(*MEASUREMENTS, LABEL)
-    classifier = RF.fit_forest_classifier(train)
-    regressor = RF.fit_forest_regressor(train)
+    rows = RF.training_rows(train).persist()
+    try:
+        classifier, regressor = RF.grow_classifier(rows), RF.grow_regressor(rows)
+    finally:
+        rows.unpersist()
     weights = LinearWeights.of(fit_linear(train), MEASUREMENTS)
     chained = _with_prediction(regressor, _with_prediction(classifier, test, "forest_classifier"), "forest_regressor")
     names = ("forest_classifier", "forest_regressor")
@@ -117,7 +123,47 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         *[round_half_away(F.col(n)).alias(n) for n in names],
         round_half_away(weights.prediction(guard=False)).alias("linear"),
     )
-    rows = _report(scored, {"forest_classifier": "forest_classifier", "forest_regressor": "forest_regressor", "linear": "linear"})
+    report = _report(scored, {"forest_classifier": "forest_classifier", "forest_regressor": "forest_regressor", "linear": "linear"})
     # Three rows: a global window is the plain way to rank them.
     rank = F.rank().over(Window.orderBy(F.col("weighted_f1").desc()))
-    return rows.withColumn("rank", rank.cast("int"))
+    return report.withColumn("rank", rank.cast("int"))
+
+
+def tune_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the classifier with each of ``FOREST_SETTINGS`` on the train fold,
+    choose by weighted F1 on the validation fold (ties: the smaller forest),
+    save the chosen model, and grade the test fold with that one alone.
+
+    All forests grow on one persisted layout of the training rows, and one
+    pass over the validation fold scores them all. One row per setting; the
+    test columns are null unless chosen.
+    """
+    rows = RF.training_rows(usable_fold(spark, folder, "train")).persist()
+    try:
+        models = {
+            f"forest_{i}": RF.grow_classifier(rows, numTrees=trees, maxDepth=depth, maxBins=bins)
+            for i, (trees, depth, bins) in enumerate(FOREST_SETTINGS)
+        }
+    finally:
+        rows.unpersist()
+    scored = usable_fold(spark, folder, "validation").select(*MEASUREMENTS, LABEL)
+    for name, model in models.items():
+        scored = _with_prediction(model, scored, name)
+    found = {r["model"]: r for r in _report(scored, {name: name for name in models}).collect()}
+    # Equal counts can add up to F1 values that differ in the last bits.
+    validation = [
+        (found[n]["rows"], found[n]["accuracy"], round(found[n]["weighted_f1"], 12)) if n in found else (0, float("nan"), 0.0)
+        for n in models
+    ]
+    chosen = min(range(len(FOREST_SETTINGS)), key=lambda i: (-validation[i][2], FOREST_SETTINGS[i]))
+    model = models[f"forest_{chosen}"]
+    save_model(model, f"{run_dir(spark, 'tuned-forest')}/model", replace=True)
+    test = classification_metrics(RF.classify(model, usable_fold(spark, folder, "test"), keep=(LABEL,))).first()
+    return spark.createDataFrame(
+        [
+            (*setting, *validation[i], i == chosen, *((test["accuracy"], test["weighted_f1"]) if i == chosen else (None, None)))
+            for i, setting in enumerate(FOREST_SETTINGS)
+        ],
+        "trees int, max_depth int, max_bins int, validation_rows bigint, validation_accuracy double, "
+        "validation_f1 double, chosen boolean, test_accuracy double, test_f1 double",
+    )

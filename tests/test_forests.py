@@ -156,7 +156,7 @@ def test_trees_do_not_depend_on_shuffle_partitions(spark, medium):
 def test_each_copy_of_a_large_group_is_a_training_row(spark):
     rows = [(1, 1.0, 2.0, 5)] * 500 + [(i, float(i), 0.0, 6) for i in range(2, 1002)]
     df = spark.createDataFrame(rows, "sample_id long, a double, b double, quality int")
-    frame = RF._training_frame(df, ["a", "b"], "quality", ("sample_id",), 8)
+    frame = RF.training_rows(df, ["a", "b"], "quality", ("sample_id",), 8)
     assert frame.count() == 1500
     hot = frame.filter("sample_id = 1").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in hot) == 500
