@@ -61,9 +61,9 @@ class EliasFano:
         padded[:, : self._low.shape[1]] = self._low[at]
         return padded.view("<u8").ravel()
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in the sequence, -1 for those that it lacks."""
-        result = np.full(len(values), -1, np.int64)
+    def ranks(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of the sequence's values are less than each given one, and whether it is among them."""
+        rank, held = np.full(len(values), len(self._low), np.int64), np.zeros(len(values), bool)
         high = (values >> self._shift).astype(np.int64)
         asked = np.flatnonzero(high < self._steps)
         high = high[asked]
@@ -79,9 +79,14 @@ class EliasFano:
             last[open_[~below]] = middle[~below]
             open_ = open_[first[open_] < last[open_]]
         inside = np.flatnonzero(first < end)
-        hit = inside[self._low_part(first[inside]) == wanted[inside]]
-        result[asked[hit]] = first[hit]
-        return result
+        held[asked[inside]] = self._low_part(first[inside]) == wanted[inside]
+        rank[asked] = first
+        return rank, held
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value in the sequence, -1 for those that it lacks."""
+        rank, held = self.ranks(values)
+        return np.where(held, rank, -1)
 
 
 def write_arrays(folder: str, arrays: dict[str, np.ndarray]) -> str:

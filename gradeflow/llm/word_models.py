@@ -1,11 +1,12 @@
 """Word language models of whole corpora: text probabilities from an n-gram trie.
 
-The trie has a level of words and a level of their successors, each cut into
-files by ranges of its keys, written by Spark tasks to shared storage and
-memory-mapped by the tasks that score. Words are sorted hashes and known by
-their place. A word's successors are their places, offset by their context so
-that the whole level ascends; both levels are Elias-Fano sequences. Discounted
-probabilities of successors are kept as one of 256 typical values.
+The trie has a level of words, one of word pairs and one of three words in a
+row, each cut into files by ranges of its keys, written by Spark tasks to shared
+storage and memory-mapped by the tasks that score. Words are sorted hashes and
+known by their place. An entry of a further level is its context's place in the
+level before and its last word's place, so that the whole level ascends and a
+context's successors stand together. All levels are Elias-Fano sequences, and
+hold every entry's count as a short code.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from gradeflow.session import run_dir, table_path
 #: The token that ends every text, and stands before its first word.
 END = 0
 DISCOUNT = 0.75
-#: Successors seen less often are left to the smoothing.
-LEAST_PAIRS = 2
 _COMBINED_TOKENS = 1 << 22
+#: A level's files are cut by a sample of about so many tokens.
+_SAMPLED_TOKENS = 1 << 19
+#: The first 64 files of a level are for so many tokens each; of a larger corpus, each is for up to 16 times as many.
+_FILE_TOKENS = 1 << 18
+_WORD = 2**32 - 1
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
@@ -45,22 +49,46 @@ def _ordered(keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ModelFiles:
-    """Where a model lies: per file its path and first key or context, and the corpus' totals."""
+    """Where a model lies: per file its path, first entry and that one's place, and the corpus' totals."""
 
     words: tuple[tuple[str, int, int], ...]
-    successors: tuple[tuple[str, int], ...]
+    pairs: tuple[tuple[str, int, int, int], ...]
+    triples: tuple[tuple[str, int, int, int], ...]
     tokens: int
     distinct: int
 
 
-class WordLevel:
-    """All words with their counts; a word's number is its place among all."""
+def _coded(times: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as codes, as short as their different values allow."""
+    values, codes = np.unique(times, return_inverse=True)
+    return {"codes": codes.astype(np.min_scalar_type(len(values))), "values": values}
+
+
+class _Level:
+    """Entries known by their place among all of their level, with their counts."""
+
+    def __init__(self, paths: list[str], offsets: list[int]):
+        self._offset = np.array(offsets, np.int64)
+        self._parts = [map_arrays(path) for path in paths]
+        self._find = [EliasFano(part["low"], part["high"], part["clear"]) for part in self._parts]
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        """How often each entry occurs, 0 for number -1."""
+        owner = np.searchsorted(self._offset, numbers, side="right") - 1
+        result = np.zeros(len(numbers), np.int64)
+        for part in np.unique(owner[owner >= 0]):
+            rows = np.flatnonzero(owner == part)
+            arrays = self._parts[part]
+            result[rows] = arrays["values"][arrays["codes"][numbers[rows] - self._offset[part]]]
+        return result
+
+
+class WordLevel(_Level):
+    """All words; a word's number is its place."""
 
     def __init__(self, files: tuple[tuple[str, int, int], ...]):
+        super().__init__([path for path, _, _ in files], [offset for _, _, offset in files])
         self._first = np.array([first for _, first, _ in files], np.uint64)
-        self._offset = np.array([offset for _, _, offset in files], np.int64)
-        self._parts = [map_arrays(path) for path, _, _ in files]
-        self._find = [EliasFano(part["low"], part["high"], part["clear"]) for part in self._parts]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of ascending hashes, -1 for unknown words."""
@@ -74,50 +102,60 @@ class WordLevel:
             result[rows] = np.where(places < 0, -1, places + self._offset[part])
         return result
 
-    def counts(self, numbers: np.ndarray) -> np.ndarray:
-        """How often each word occurs, 0 for number -1."""
-        owner = np.searchsorted(self._offset, numbers, side="right") - 1
-        result = np.zeros(len(numbers), np.int64)
-        for part in np.unique(owner[owner >= 0]):
-            rows = np.flatnonzero((owner == part) & (numbers >= 0))
-            arrays = self._parts[part]
-            result[rows] = arrays["values"][arrays["codes"][numbers[rows] - self._offset[part]]]
-        return result
-
 
-def _typical(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's nearest of at most 256 typical ones, and those."""
-    levels = np.unique(np.quantile(values, np.linspace(0, 1, 256)))
-    middles = (levels[1:] + levels[:-1]) / 2
-    return np.searchsorted(middles, values).astype(np.uint8), levels
+def _cuts(context: np.ndarray, word: np.ndarray, edges: list[tuple[int, int]]) -> list[int]:
+    """Where the ascending entries ``context, word`` reach each edge, from 0 to their number."""
+    cuts = [0]
+    for first, least in edges:
+        low, high = np.searchsorted(context, [first, first + 1])
+        cuts.append(int(low + np.searchsorted(word[low:high], least)))
+    return [*cuts, len(context)]
 
 
-class SuccessorLevel:
-    """Log probabilities of words after others."""
+class SuccessorLevel(_Level):
+    """Words after contexts, which are entries of the level before."""
 
-    def __init__(self, files: tuple[tuple[str, int], ...], distinct: int):
-        self._first = np.array([first for _, first in files], np.int64)
-        self._parts = [map_arrays(path) for path, _ in files]
-        self._contexts, self._pairs = (
-            [EliasFano(*(part[f"{name}_{piece}"] for piece in ("low", "high", "clear"))) for part in self._parts] for name in ("context", "pair")
-        )
+    def __init__(self, files: tuple[tuple[str, int, int, int], ...], distinct: int):
+        super().__init__([path for path, _, _, _ in files], [offset for _, _, _, offset in files])
+        self._first = [(context, word) for _, context, word, _ in files]
         self._distinct = np.uint64(max(distinct, 1))
 
-    def scores(self, context: np.ndarray, word: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after its context; ``alone`` is what it has without one."""
-        result = alone.copy()
-        owner = np.searchsorted(self._first, context, side="right") - 1
-        for part in np.unique(owner[owner >= 0]):
-            arrays = self._parts[part]
-            rows = np.flatnonzero(owner == part)
-            place = self._contexts[part].find(context[rows].astype(np.uint64))
-            rows, place = rows[place >= 0], place[place >= 0]
-            result[rows] += arrays["rest_levels"][arrays["rest"][place]]
-            known = word[rows] >= 0
-            rows, place = rows[known], place[known]
-            pair = self._pairs[part].find(place.astype(np.uint64) * self._distinct + word[rows].astype(np.uint64))
-            rows, pair = rows[pair >= 0], pair[pair >= 0]
-            result[rows] = arrays["chance_levels"][arrays["chance"][pair]]
+    def _ranks(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many entries stand before each of the ascending ``context, word``, and which are entries."""
+        rank, held = np.zeros(len(context), np.int64), np.zeros(len(context), bool)
+        cuts = _cuts(context, word, self._first[1:])
+        for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            if low < high and self._find:
+                ahead = context[low:high] - self._first[part][0]
+                keys = np.maximum(ahead, 0).astype(np.uint64) * self._distinct + np.where(ahead < 0, 0, word[low:high]).astype(np.uint64)
+                found, same = self._find[part].ranks(keys)
+                rank[low:high], held[low:high] = found + self._offset[part], same & (ahead >= 0)
+        return rank, held
+
+    def numbers(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Places of the ascending entries ``context, word``; -1 for unknown ones and where either is -1."""
+        result = np.full(len(context), -1, np.int64)
+        known = np.flatnonzero((context >= 0) & (word >= 0))
+        rank, held = self._ranks(context[known], word[known])
+        result[known[held]] = rank[held]
+        return result
+
+    def kinds(self, context: np.ndarray) -> np.ndarray:
+        """How many different words follow each of the ascending contexts."""
+        nothing = np.zeros(len(context), np.int64)
+        return self._ranks(context + 1, nothing)[0] - self._ranks(context, nothing)[0]
+
+    def chances(self, context: np.ndarray, total: np.ndarray, number: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probabilities of entries, -1 for unknown ones, after ascending contexts that occur ``total`` times.
+
+        What discounting takes from the successors seen is dealt out by ``shorter``,
+        the probabilities after one word less. After an unknown context they stay.
+        """
+        result = shorter.copy()
+        rows = np.flatnonzero(context >= 0)
+        contexts, place = np.unique(context[rows], return_inverse=True)
+        rest = DISCOUNT * self.kinds(contexts)[place]
+        result[rows] = (np.maximum(self.counts(number[rows]) - DISCOUNT, 0) + rest * shorter[rows]) / total[rows]
         return result
 
 
@@ -126,32 +164,27 @@ def _word_level(files: tuple[tuple[str, int, int], ...]) -> WordLevel:
     return WordLevel(files)
 
 
-@lru_cache(maxsize=1)
-def _successor_level(files: tuple[tuple[str, int], ...], distinct: int) -> SuccessorLevel:
+@lru_cache(maxsize=2)
+def _successor_level(files: tuple[tuple[str, int, int, int], ...], distinct: int) -> SuccessorLevel:
     return SuccessorLevel(files, distinct)
 
 
-def _counted(docs: DataFrame, keys: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
-    """How often each of the ``keys`` made from the texts' hashes occurs."""
+def _counted(docs: DataFrame, count: Callable[[list[np.ndarray]], tuple[np.ndarray, ...]], keys: list[str]) -> DataFrame:
+    """Entries of the texts: ``count`` gives the ``keys`` found in many texts' hashes, and how often each occurs there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = [], 0
-
-        def combined() -> pa.RecordBatch:
-            found, counts = np.unique(keys(texts), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": found.view(np.int64), "times": counts})
-
         for batch in slices(batches):
             for text in batch["text"].to_pylist():
                 texts.append(word_hashes(text))
                 size += len(texts[-1])
                 if size >= _COMBINED_TOKENS:
-                    yield combined()
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in count(texts)], [*keys, "times"])
                     texts, size = [], 0
         if texts:
-            yield combined()
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in count(texts)], [*keys, "times"])
 
-    return docs.mapInArrow(run, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    return docs.mapInArrow(run, ", ".join(f"{name} long" for name in [*keys, "times"]))
 
 
 def _write_words(counts: DataFrame, folder: str) -> tuple[tuple[tuple[str, int, int], ...], int, int]:
@@ -159,13 +192,12 @@ def _write_words(counts: DataFrame, folder: str) -> tuple[tuple[tuple[str, int,
         parts = list(batches)
         if sum(part.num_rows for part in parts):
             table = pa.Table.from_batches(parts)
-            keys, times = _ordered(table["key"].to_numpy()), table["times"].to_numpy()
-            values, codes = np.unique(times, return_inverse=True)
-            small = codes.astype(np.min_scalar_type(len(values)))
-            path = write_arrays(folder, {**elias_fano(keys), "codes": small, "values": values})
-            yield pa.RecordBatch.from_pylist([{"path": path, "first": int(table["key"][0].as_py()), "words": len(keys), "tokens": int(times.sum())}])
+            keys, times = _ordered(table["word"].to_numpy()), table["times"].to_numpy()
+            path = write_arrays(folder, {**elias_fano(keys), **_coded(times)})
+            yield pa.RecordBatch.from_pylist([{"path": path, "first": int(table["word"][0].as_py()), "words": len(keys), "tokens": int(times.sum())}])
 
-    files = counts.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, "path string, first long, words long, tokens long")
+    summed = counts.groupBy("word").agg(F.sum("times").alias("times"))
+    files = summed.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(run, "path string, first long, words long, tokens long")
     found, offset, tokens = [], 0, 0
     for row in sorted(files.collect(), key=lambda row: row["first"]):
         found.append((row["path"], row["first"] + 2**63, offset))
@@ -173,51 +205,83 @@ def _write_words(counts: DataFrame, folder: str) -> tuple[tuple[tuple[str, int,
     return tuple(found), tokens, offset
 
 
-def _write_successors(pairs: DataFrame, folder: str, words: tuple, tokens: int, distinct: int) -> tuple[tuple[str, int], ...]:
+def _write_successors(
+    texts: DataFrame, count: Callable[[list[np.ndarray]], tuple[np.ndarray, ...]], folder: str, tokens: int, distinct: int
+) -> tuple[tuple[str, int, int, int], ...]:
+    """Write the level of the entries ``context, word`` that ``count`` finds.
+
+    Each task takes a range of entries, so a common context's successors may lie
+    in several files. The ranges come from a sample of the texts: then entries
+    are shuffled once, and texts are not read twice.
+    """
+    number = max(min(tokens // _FILE_TOKENS, 64), tokens // (16 * _FILE_TOKENS), 1)
+    sample = _counted(texts.sample(min(_SAMPLED_TOKENS / max(tokens, 1), 1.0), seed=1), count, ["context", "word"])
+    drawn = sorted(map(tuple, sample.select("context", "word").orderBy(F.xxhash64("context", "word")).limit(50 * number).collect()))
+    edges = sorted({drawn[len(drawn) * i // number] for i in range(1, number)}) if drawn else []
+
+    def dealt(hashes: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        context, word, times = count(hashes)
+        return np.repeat(np.arange(len(edges) + 1), np.diff(_cuts(context, word, edges))), context, word, times
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
         if not sum(part.num_rows for part in parts):
             return
         table = pa.Table.from_batches(parts)
         context, word, times = (table[name].to_numpy() for name in ("context", "word", "times"))
-        level = _word_level(words)
-        contexts, first, place = np.unique(context, return_index=True, return_inverse=True)
-        total = level.counts(contexts)
-        kept = (times - DISCOUNT) / total[place]
-        rest = np.maximum(1 - np.add.reduceat(kept, first), 1e-9)
-        alone = (level.counts(word) + 1) / (tokens + distinct + 1)
-        chance, chance_levels = _typical(np.log10(kept + rest[place] * alone))
-        rest_codes, rest_levels = _typical(np.log10(rest))
-        pair = place.astype(np.uint64) * np.uint64(distinct) + word.astype(np.uint64)
-        arrays = {f"context_{key}": part for key, part in elias_fano(contexts).items()}
-        arrays |= {f"pair_{key}": part for key, part in elias_fano(pair).items()}
-        arrays |= {"chance": chance, "chance_levels": chance_levels, "rest": rest_codes, "rest_levels": rest_levels}
-        yield pa.RecordBatch.from_pylist([{"path": write_arrays(folder, arrays), "first": int(contexts[0])}])
-
-    files = pairs.repartitionByRange("context").sortWithinPartitions("context", "word").mapInArrow(run, "path string, first long")
-    return tuple(sorted(((row["path"], row["first"]) for row in files.collect()), key=lambda file: file[1]))
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(word) != 0)]))
+        context, word, times = context[first], word[first], np.add.reduceat(times, first)
+        keys = (context - context[0]).astype(np.uint64) * np.uint64(distinct) + word.astype(np.uint64)
+        path = write_arrays(folder, {**elias_fano(keys), **_coded(times)})
+        yield pa.RecordBatch.from_pylist([{"path": path, "context": int(context[0]), "word": int(word[0]), "entries": len(keys)}])
+
+    entries = _counted(texts, dealt, ["part", "context", "word"]).withColumn("part", F.col("part").cast("int"))
+    ranges = entries.repartitionById(len(edges) + 1, "part").drop("part").sortWithinPartitions("context", "word")
+    found, offset = [], 0
+    for row in sorted(ranges.mapInArrow(run, "path string, context long, word long, entries long").collect(), key=lambda row: (row["context"], row["word"])):
+        found.append((row["path"], row["context"], row["word"], offset))
+        offset += row["entries"]
+    return tuple(found)
 
 
 def learn_word_model(docs: DataFrame) -> ModelFiles:
-    """Count all words and word pairs of ``docs`` (column ``text``) and write the trie.
+    """Count all words, word pairs and three words in a row of ``docs`` (column ``text``) and write the trie.
 
     The driver only learns where the files are. Words are told apart by 64-bit
     hashes, and there can be up to 2**31 different ones.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     folder = run_dir(docs.sparkSession, "word-model")
-    words, tokens, distinct = _write_words(_counted(texts, np.concatenate), folder)
+
+    def count_words(hashes: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        found, times = np.unique(np.concatenate(hashes), return_counts=True)
+        return found.view(np.int64), times
+
+    words, tokens, distinct = _write_words(_counted(texts, count_words, ["word"]), folder)
     if distinct >= 2**31:
         raise ValueError("more than 2**31 different words")
 
-    def pair_keys(hashes: list[np.ndarray]) -> np.ndarray:
+    def numbered(hashes: list[np.ndarray]) -> np.ndarray:
         found, place = np.unique(np.concatenate([np.array([END], np.uint64), *hashes]), return_inverse=True)
-        numbers = _word_level(words).numbers(found)[place]
-        return numbers[:-1] << 32 | numbers[1:]
+        return _word_level(words).numbers(found)[place]
+
+    def count_pairs(hashes: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        number = numbered(hashes)
+        found, times = np.unique(number[:-1] << 32 | number[1:], return_counts=True)
+        return found >> 32, found & _WORD, times
+
+    pairs = _write_successors(texts, count_pairs, folder, tokens, distinct)
+
+    def count_triples(hashes: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        number = numbered(hashes)
+        found, pair = np.unique(number[:-1] << 32 | number[1:], return_inverse=True)
+        context = _successor_level(pairs, distinct).numbers(found >> 32, found & _WORD)
+        inside = np.flatnonzero(number[1:-1] != number[0])
+        found, times = np.unique(pair[inside] << 32 | number[inside + 2], return_counts=True)
+        return context[found >> 32], found & _WORD, times
 
-    pairs = _counted(texts, pair_keys).where(F.col("times") >= LEAST_PAIRS)
-    split = pairs.select(F.shiftright("key", 32).alias("context"), F.col("key").bitwiseAND(F.lit(2**32 - 1)).alias("word"), "times")
-    return ModelFiles(words, _write_successors(split, folder, words, tokens, distinct), tokens, distinct)
+    triples = _write_successors(texts, count_triples, folder, tokens, distinct)
+    return ModelFiles(words, pairs, triples, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: ModelFiles) -> DataFrame:
@@ -226,12 +290,13 @@ def score_texts(docs: DataFrame, model: ModelFiles) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
     row per input row: ``doc_id, n_tokens, n_known, base_score, score``. The end
     of a text is a token. ``base_score`` takes each word by itself, with one added
-    to all counts; ``score`` takes it after the word before. Null and empty texts
-    hold the end alone; no rows give no rows.
+    to all counts; ``score`` takes it after the two words before, as far as the text
+    has them. Null and empty texts hold the end alone; no rows give no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, successors = _word_level(model.words), _successor_level(model.successors, model.distinct)
+        level = _word_level(model.words)
+        pairs, triples = (_successor_level(files, model.distinct) for files in (model.pairs, model.triples))
         end = level.numbers(np.array([END], np.uint64))[0]
         for batch in slices(batches, 2000):
             texts = [word_hashes(text) for text in batch["text"].to_pylist()]
@@ -243,10 +308,16 @@ def score_texts(docs: DataFrame, model: ModelFiles) -> DataFrame:
             word = numbers[place]
             context = np.concatenate([[end], word[:-1]])
             context[starts] = end
-            pairs, pair = np.unique(context << 32 | (word + 1), return_inverse=True)
-            word_after = (pairs & (2**32 - 1)) - 1
-            alone_after = np.log10((level.counts(word_after) + 1) / (model.tokens + model.distinct + 1))
-            scores = successors.scores(pairs >> 32, word_after, alone_after)[pair]
+            found, pair = np.unique(context << 32 | (word + 1), return_inverse=True)
+            context, last = found >> 32, (found & _WORD) - 1
+            number = pairs.numbers(context, last)
+            after_one = pairs.chances(context, level.counts(context), number, (level.counts(last) + 1) / (model.tokens + model.distinct + 1))
+            before = np.concatenate([[-1], pair[:-1]])
+            before[starts] = -1
+            found, first, triple = np.unique(before << 32 | (word + 1), return_index=True, return_inverse=True)
+            context, last = np.append(number, -1)[found >> 32], (found & _WORD) - 1
+            after_two = triples.chances(context, pairs.counts(context), triples.numbers(context, last), after_one[pair[first]])
+            scores = np.log10(after_two)[triple]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],

@@ -134,3 +134,29 @@ def test_word_scores_match_counts_and_held_out_text_gains_from_context(spark, ma
         if row["doc_id"] == 1:
             assert row["score"] > row["base_score"] + 3
     assert score_texts(made_up_docs, model).count() == made_up_docs.count()
+
+
+def test_word_scores_use_every_pair_and_triple_seen(spark, monkeypatch):
+    monkeypatch.setattr("gradeflow.llm.word_models._FILE_TOKENS", 4)
+    texts = ["one rare order of words", "the cat sat on the mat", "the cat ran on", "the dog sat", ""]
+    asked = [*texts, "rare order of words", "the cat sat still", "nobody said the cat"]
+    seen = [[None, *text.split(), None] for text in texts]
+    grams = [Counter(tuple(words[i : i + n]) for words in seen for i in range(n == 1, len(words) + 1 - n)) for n in (1, 2, 3)]
+    total, distinct = sum(grams[0].values()), len(grams[0])
+
+    def chance(context, word):
+        if not context:
+            return (grams[0][word,] + 1) / (total + distinct + 1)
+        after = {gram: times for gram, times in grams[len(context)].items() if gram[:-1] == context}
+        shorter = chance(context[1:], word)
+        if not after:
+            return shorter
+        return (max(after.get((*context, word), 0) - 0.75, 0) + 0.75 * len(after) * shorter) / sum(after.values())
+
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    model = learn_word_model(docs.where(F.col("doc_id") < len(texts)).repartition(3))
+    assert len(model.pairs) > 1 and len(model.triples) > 1
+    for row in score_texts(docs, model).collect():
+        words = [None, *asked[row["doc_id"]].split(), None]
+        wanted = sum(math.log10(chance(tuple(words[max(i - 2, 0) : i]), words[i])) for i in range(1, len(words)))
+        assert row["score"] == pytest.approx(wanted)
