@@ -27,8 +27,10 @@ ORDER = 5
 DISCOUNT = 0.75
 #: About so many labelled texts of each language are learnt from.
 SAMPLE = 600
-#: A text is rejected when it is this many times further off than any measured one.
-TOLERANCE = 3.0
+#: What texts usually need is measured on beginnings of about so many characters.
+LENGTHS = 2 ** np.arange(3, 13)
+#: A text is rejected when it needs this many times as much above the mean as all but one in a hundred measured ones.
+TOLERANCE = 1.5
 #: Characters that any model expects beside those it has seen.
 _ALPHABET = 5000
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -157,13 +159,30 @@ class LanguageScorer:
 class LanguageModels:
     """The learnt languages in order, their models, and what their own texts need per character.
 
-    ``usual`` holds each language's mean need and its largest deviation from it,
-    scaled by the square root of the text's characters.
+    ``most`` holds for each language the need that texts of each of ``LENGTHS`` may have.
     """
 
     languages: list[str]
     models: list[CharacterModel]
-    usual: np.ndarray
+    most: np.ndarray
+
+
+def _most_needed(model: CharacterModel, texts: list[str]) -> np.ndarray:
+    """How many nats per character a text of each of ``LENGTHS`` may need, measured on ``texts``.
+
+    Short texts vary more than long ones, so each length has its own bound. One
+    that few texts reach has the bound of the length before.
+    """
+    scorer, most = LanguageScorer([model]), np.zeros(len(LENGTHS))
+    for row, length in enumerate(LENGTHS):
+        needs = scorer.costs([text[:length] for text in texts if 2 * len(text) >= length])[:, 0]
+        needs = needs[~np.isnan(needs)]
+        if row and len(needs) < min(len(texts), 20):
+            most[row] = most[row - 1]
+        elif len(needs):
+            mean = needs.mean()
+            most[row] = mean + TOLERANCE * (np.quantile(needs, 0.99) - mean)
+    return most
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
@@ -177,7 +196,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id", "lang").alias("draw"))
     sizes = {row["lang"]: row["texts"] for row in rows.groupBy("lang").agg(F.count("*").alias("texts")).collect()}
     if not sizes:
-        return LanguageModels([], [], np.empty((0, 2)))
+        return LanguageModels([], [], np.empty((0, len(LENGTHS))))
     share = F.coalesce(*(F.when(F.col("lang") == lang, min(sample / texts, 1.0)) for lang, texts in sizes.items()))
     chosen = rows.where((F.col("draw").cast("double") / 2.0**64 + 0.5) <= share)
 
@@ -185,25 +204,22 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels
         texts = texts.sort_values(["draw", "text"])
         own = [_LETTERS.findall(text.lower()) for text in texts["text"]]
         model = CharacterModel.learn(Counter(word for words in own[::2] for word in words))
-        needs = LanguageScorer([model]).costs(list(texts["text"][1::2] if len(texts) > 1 else texts["text"]))
-        needs = needs[~np.isnan(needs[:, 0])]
-        mean = float(np.average(needs[:, 0], weights=needs[:, 1])) if len(needs) else 0.0
-        off = float(((needs[:, 0] - mean) * np.sqrt(needs[:, 1])).max(initial=0.0))
+        most = _most_needed(model, list(texts["text"][1::2] if len(texts) > 1 else texts["text"]))
         tables = [part.tobytes() for pair in (*model.runs, *model.contexts) for part in pair]
-        return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "tables": [tables], "mean": [mean], "off": [off]})
+        return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "tables": [tables], "most": [most]})
 
-    found = chosen.groupBy("lang").applyInPandas(learn, "lang string, tables array<binary>, mean double, off double").toPandas()
+    found = chosen.groupBy("lang").applyInPandas(learn, "lang string, tables array<binary>, most array<double>").toPandas()
     found = found.sort_values("lang")
     models = []
     for tables in found["tables"]:
         pairs = [(np.frombuffer(h, np.uint64), np.frombuffer(v, np.float32)) for h, v in zip(tables[::2], tables[1::2])]
         models.append(CharacterModel(pairs[:ORDER], pairs[ORDER:]))
-    return LanguageModels(list(found["lang"]), models, found[["mean", "off"]].to_numpy())
+    return LanguageModels(list(found["lang"]), models, np.array([*found["most"]]).reshape(-1, len(LENGTHS)))
 
 
 def _judge(costs: np.ndarray, models: LanguageModels) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, score and rejection of texts by their cross-entropies."""
-    languages, usual = models.languages, models.usual
+    languages = models.languages
     empty = np.isnan(costs[:, 0]) if languages else np.ones(len(costs), bool)
     names, scores, rejected = [UNKNOWN] * len(costs), np.zeros(len(costs)), np.ones(len(costs), bool)
     rows = np.flatnonzero(~empty)
@@ -212,7 +228,9 @@ def _judge(costs: np.ndarray, models: LanguageModels) -> tuple[list[str], np.nda
         best = needs.argmin(axis=1)
         least = needs[np.arange(len(rows)), best]
         scores[rows] = 1 / np.exp(-(needs - least[:, None]) * root[:, None]).sum(axis=1)
-        rejected[rows] = (least - usual[best, 0]) * root > TOLERANCE * usual[best, 1] + 1
+        for language, most in enumerate(models.most):
+            own = best == language
+            rejected[rows[own]] = least[own] > np.interp(np.log(root[own] ** 2), np.log(LENGTHS), most) + 1 / root[own]
         for row, language in zip(rows, best):
             names[row] = languages[language]
     return names, scores, rejected

@@ -1,6 +1,7 @@
 """Text operators against direct versions on small made-up rows."""
 
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,6 +97,25 @@ def test_languages_are_told_apart_and_blank_texts_are_unknown(spark, made_up_doc
     assert identify_languages(made_up_docs, models).count() == made_up_docs.count()
 
 
+def test_texts_in_unlearned_languages_are_rejected_and_held_out_ones_stay(spark):
+    # Made-up languages of random words from a few syllables each; in each learnt one, one long text
+    # that measures what texts need (by its id) has the wrong label.
+    syllables = {"xa": "ka lo mi ra ta no ve ki so la".split(), "xb": "er un ste ben ich dor gen wal ab tin".split(), "xc": "oq uzz yth ewk ixp agh omb ulf yrn edz".split()}
+
+    def text(lang, seed, words):
+        draw = np.random.default_rng(seed)
+        return " ".join("".join(draw.choice(syllables[lang], draw.integers(1, 4))) for _ in range(words))
+
+    rows = [(i, text(lang, i, 20 + i % 100), lang) for i in range(400) for lang in ("xa", "xb")]
+    rows += [(1003, text("xc", 1003, 5000), lang) for lang in ("xa", "xb")]
+    models = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tests = [(i, text(lang, 5000 + i, words), lang) for lang in syllables for words in (20, 80, 400) for i in range(20)]
+    found = identify_languages(spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(tests)], "doc_id long, text string"), models)
+    rejected = Counter(tests[row["doc_id"]][2] for row in found.where("rejected").collect())
+    assert rejected["xc"] == 60
+    assert rejected["xa"] + rejected["xb"] <= 4
+
+
 def test_empty_tables_give_no_rows(made_up_docs):
     empty = made_up_docs.limit(0)
     nothing = learn_languages(empty.selectExpr("*", "source as lang"))
