@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.llm.induced_sorting import SuffixSorter
-from gradeflow.llm.storage import slices, stored
+from gradeflow.llm.storage import slices, stored, with_row_key
 from gradeflow.session import table_path
 
 LENGTH = 100
@@ -37,8 +37,6 @@ _PIECE = 1 << 19
 _BUFFER = 1 << 21
 #: A task compares this many fragments with one another before it passes them on.
 _COMBINED = 1 << 20
-#: Stands for a null ``doc_id``, which counts as the smallest.
-_NO_ID = -(2**63)
 _FRAGMENTS = "anchor long, hash long, doc long, start long, windows int"
 
 
@@ -274,12 +272,12 @@ def _cut(text: bytes, starts: Iterable[int], windows: Iterable[int], length: int
 
 def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with the ``starts`` and numbers of ``windows`` of each row's repeated windows, or nulls."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    keyed = docs.select(key.alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    docs = with_row_key(docs, "__row", nulls_first=True)
+    keyed = docs.select(F.col("__row").alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     settled = stored(_settle_fragments(_find_fragments(keyed, length)), "text-fragments")
     repeats = settled.where("anchor is null").drop("anchor").union(_sort_contested(settled.where("anchor is not null"), keyed, length))
-    by_doc = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("__repeats"))
-    return docs.join(by_doc, key == by_doc["doc"], "left").drop(by_doc["doc"])
+    by_doc = repeats.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("start", "windows")).alias("__repeats"))
+    return docs.join(by_doc, "__row", "left").drop("__row")
 
 
 def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -291,9 +289,10 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a cut may fall inside a character), ``n_bytes`` of the input and ``removed``,
     the runs ``start, length`` in bytes.
 
-    Null texts count as empty and a null ``doc_id`` as the smallest. Rows that
-    repeat a ``doc_id`` stand at the same place: they are no repeats of one
-    another, and what is found in one is removed from each. No rows give no rows.
+    Null texts count as empty and a null ``doc_id`` as the smallest. Different
+    texts with the same ``doc_id``, or none, are told apart and stand in a fixed
+    order; rows that agree in both stand at the same place and are no repeats of
+    one another. No rows give no rows.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.llm.components import connected_components
-from gradeflow.llm.storage import slices, stored
+from gradeflow.llm.storage import slices, stored, with_row_key
 from gradeflow.session import table_path
 
 BITS = 64
@@ -132,12 +132,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2) ->
 def keep_one_per_group(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the smallest ``doc_id``.
 
-    All columns stay. Rows without ``doc_id`` stay too: nothing tells them apart.
+    All columns stay. Different texts with the same ``doc_id`` are told apart; so
+    are those without one, which come after all others.
     """
-    groups = near_duplicate_groups(docs, words, distance)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(stored(first, "kept-documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    keyed = with_row_key(docs, "__row", nulls_first=False)
+    groups = near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), words, distance)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return keyed.join(stored(first, "kept-documents"), "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

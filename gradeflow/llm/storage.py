@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeflow.session import run_dir
 
@@ -21,6 +22,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, key: str, nulls_first: bool) -> DataFrame:
+    """``docs`` with a column ``key``, a long in the order of ``doc_id`` that tells different rows apart.
+
+    That is ``doc_id`` itself where every row has its own. Otherwise rows are
+    numbered by ``doc_id`` and text, so only rows that agree in both share a key.
+    """
+    name = F.col("doc_id").cast("long")
+    counts = docs.groupBy(name.alias("name")).agg(F.count("*").alias("rows"))
+    if counts.where("name is null or rows > 1").isEmpty():
+        return docs.withColumn(key, name)
+    digest = F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256)
+    order = F.col("__name").asc_nulls_first() if nulls_first else F.col("__name").asc_nulls_last()
+    different = docs.select(name.alias("__name"), digest.alias("__digest")).distinct().sort(order, "__digest")
+    numbered = stored(different.withColumn(key, F.monotonically_increasing_id()), "row-keys")
+    same = name.eqNullSafe(numbered["__name"]) & (digest == numbered["__digest"])
+    return docs.join(numbered, same).drop("__name", "__digest")
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Arrow batches in pieces of a few rows, so long texts are not all decoded at once."""
     for batch in batches:

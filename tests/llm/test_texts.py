@@ -77,6 +77,18 @@ def test_simhash_groups_match_all_pairs(made_up_docs, spark, monkeypatch):
     assert sorted(row["doc_id"] for row in kept.where("doc_id is not null").collect()) == sorted({own for _, own in wanted if own is not None})
 
 
+def test_texts_without_own_id_keep_what_only_they_hold(spark):
+    # Made-up rows whose ids are missing or repeated though their texts have nothing in common.
+    texts = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcde"]
+    rows = [(None, texts[0] + texts[1]), (None, texts[2] + texts[0]), (5, texts[3]), (5, texts[4]), (5, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [bytes(row["text"]).decode() for row in remove_repeated_text(docs, 40).collect()]
+    assert len(left) == 5
+    for text, times in zip(texts, (1, 1, 1, 1, 2)):
+        assert sum(text in own for own in left) == times
+    assert sorted(row["text"] for row in keep_one_per_group(docs).collect()) == sorted({text for _, text in rows})
+
+
 def test_quality_keeps_good_texts_and_drops_bad_hosts(spark, made_up_docs):
     good = " ".join(f"word{i}" for i in range(50))
     rows = [(i, good, "good", 0) for i in range(20)] + [(100 + i, "bad" if i else good, "bad", 0) for i in range(40)]
