@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain, repeat, takewhile
 
 import numpy as np
 
 CHUNK = 1 << 17
+#: At most about so many suffixes are sorted in memory at once.
+RUN = 1 << 20
 _ENTRY = np.dtype([("at", "<i8"), ("common", "<i2")])
 
 
@@ -40,6 +43,11 @@ class _DiskQueue:
                 np.concatenate(self._tail).tofile(file)
             self.written, self._tail, self._waiting = self.written + self._waiting, [], 0
 
+    def remove(self) -> None:
+        """Give the disk space back once all entries were taken."""
+        if self.written:
+            os.remove(self._path)
+
     def read(self, start: int, count: int) -> np.ndarray:
         return np.fromfile(self._path, _ENTRY, count, offset=start * _ENTRY.itemsize)
 
@@ -81,6 +89,7 @@ class SuffixSorter:
     def __init__(self, text: np.ndarray, folder: str, depth: int):
         self.text, self.folder, self.depth = text, folder, depth
         self.size = len(text) - depth - 7
+        self._dealt = 0
 
     def _queues(self, name: str) -> list[_DiskQueue]:
         return [_DiskQueue(os.path.join(self.folder, f"{name}-{byte}")) for byte in range(256)]
@@ -135,6 +144,41 @@ class SuffixSorter:
         entries["at"], entries["common"] = at, np.minimum(common, self.depth)
         return entries
 
+    def _in_runs(self, queue: _DiskQueue, shared: int) -> Iterator[np.ndarray]:
+        """A queue's suffixes, alike in their first ``shared`` bytes, in order and in runs that fit into memory.
+
+        Too many for one run are dealt to further queues by their next byte. Each
+        run's first entry lacks what it shares with the run before.
+        """
+        waiting, size = [], 0
+        while size <= RUN and (entries := queue.pop()) is not None:
+            waiting.append(entries)
+            size += len(entries)
+        if size <= RUN:
+            queue.remove()
+            if waiting:
+                yield self._sorted(np.concatenate(waiting)["at"].copy())
+            return
+        rest = chain(waiting, takewhile(lambda entries: entries is not None, map(_DiskQueue.pop, repeat(queue))))
+        del waiting
+        if shared == self.depth:
+            for entries in rest:
+                entries["common"] = self.depth
+                yield entries
+            queue.remove()
+            return
+        self._dealt += 1
+        queues = self._queues(f"run-{self._dealt}")
+        for entries in rest:
+            bytes_ = self.text[entries["at"] + shared]
+            for byte in np.unique(bytes_):
+                queues[byte].push(entries[bytes_ == byte])
+        queue.remove()
+        for further in queues:
+            further.flush()
+        for further in queues:
+            yield from self._in_runs(further, shared + 1)
+
     def _common(self, one: int, other: int) -> int:
         """How many bytes two suffixes share."""
         differ = np.flatnonzero(self.text[one : one + self.depth] != self.text[other : other + self.depth])
@@ -186,13 +230,10 @@ class SuffixSorter:
                 placed[byte].push(entries)
                 last = int(entries["at"][-1])
                 self._induce(entries, self._predecessors(entries) >= byte, falling, least)
-            seeds = []
-            while (entries := minima[byte].pop()) is not None:
-                seeds.append(entries["at"])
-            if seeds:
-                entries = self._sorted(np.concatenate(seeds))
+            for entries in self._in_runs(minima[byte], 1):
                 if last is not None:
                     entries["common"][0] = self._common(last, int(entries["at"][0]))
+                last = int(entries["at"][-1])
                 for low in range(0, len(entries), CHUNK):
                     part = entries[low : low + CHUNK]
                     self._induce(part, self._predecessors(part) > byte, falling, least)

@@ -10,7 +10,9 @@ removed. The search is exact and has three steps:
 2. Fragments equal to an earlier one are repeats as a whole. Where fragments
    differ but share an anchor, some of their windows may still be equal.
 3. The text of those contested fragments is gathered by anchor, and a suffix
-   sort on disk (see ``induced_sorting``) finds the windows that are equal.
+   sort on disk (see ``induced_sorting``) finds the windows that are equal. An
+   anchor that very many fragments share is no single task's: there each window
+   goes its own way by its hash, once from every task that has it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,10 @@ _PIECE = 1 << 19
 _BUFFER = 1 << 21
 #: A task compares this many fragments with one another before it passes them on.
 _COMBINED = 1 << 20
+#: An anchor with more contested fragments than this is divided by its windows.
+_CROWDED = 1000
+#: A task compares so many windows of crowded anchors before it passes them on.
+_COMPARED = 200_000
 _FRAGMENTS = "anchor long, hash long, doc long, start long, windows int"
 
 
@@ -231,30 +238,69 @@ def repeated_windows(fragments: Iterator[pa.RecordBatch], length: int) -> tuple[
         return result
 
 
+def _in_runs(doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+    """Windows as runs of neighbours: ``doc``, ``start`` and number of ``windows``."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(start) > 1)])[: len(doc)])
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return {"doc": doc[first], "start": start[first], "windows": (start[last] - start[first] + 1).astype(np.int32)}
+
+
 def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Runs of repeated windows among fragments that share an anchor but differ."""
 
+    def divided(earliest: dict[bytes, tuple[int, int]], later: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+        """Each window's earliest place with its text, then runs of the later places without one."""
+        rows = [(xxhash.xxh64_intdigest(window) - 2**63, *place, 1, window) for window, place in earliest.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        if later:
+            runs = _in_runs(*np.array(later, np.int64).T)
+            count = len(runs["doc"])
+            yield pa.RecordBatch.from_arrays([pa.nulls(count, pa.int64()), *map(pa.array, runs.values()), pa.nulls(count, pa.binary())], names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest, later = {}, []
         for batch in slices(batches):
-            rows = [
-                (part["anchor"], doc, part["start"], text[part["start"] : part["start"] + part["windows"] + length - 1])
-                for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts")))
-                for part in parts
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "doc", "start", "text"])
+            rows = []
+            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
+                for part in parts:
+                    start, windows = part["start"], part["windows"]
+                    if not part["crowded"]:
+                        rows.append((part["anchor"], doc, start, windows, text[start : start + windows + length - 1]))
+                        continue
+                    for at in range(start, start + windows):
+                        window, place = text[at : at + length], (doc, at)
+                        known = earliest.setdefault(window, place)
+                        if place != known:
+                            earliest[window] = min(place, known)
+                            later.append(max(place, known))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            if len(earliest) + len(later) > _COMPARED:
+                yield from divided(earliest, later)
+                earliest, later = {}, []
+        if earliest:
+            yield from divided(earliest, later)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc, start = repeated_windows(batches, length)
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(start) > 1)])[: len(doc)])
-        last = np.append(first[1:], len(doc))[: len(first)] - 1
-        yield pa.RecordBatch.from_pydict({"doc": doc[first], "start": start[first], "windows": (start[last] - start[first] + 1).astype(np.int32)})
-
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    by_doc = contested.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("parts"))
-    texts = docs.join(by_doc, "doc").select("doc", "text", "parts").mapInArrow(cut, "anchor long, doc long, start long, text binary")
-    return texts.repartition("anchor").sortWithinPartitions("doc", "start").mapInArrow(run, "doc long, start long, windows int")
+        settled = []
+
+        def open_() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                settled.append(batch.filter(pc.is_null(batch["anchor"])).select(["doc", "start", "windows"]))
+                yield batch.filter(pc.is_valid(batch["anchor"]))
+
+        yield pa.RecordBatch.from_pydict(_in_runs(*repeated_windows(open_(), length)))
+        yield from settled
+
+    names, kinds = ["anchor", "doc", "start", "windows", "text"], [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    crowded = contested.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") > _CROWDED)
+    marked = contested.join(F.broadcast(crowded), "anchor", "left").withColumn("crowded", F.col("fragments").isNotNull())
+    by_doc = marked.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
+    texts = docs.join(by_doc, "doc").select("doc", "text", "parts").mapInArrow(cut, "anchor long, doc long, start long, windows int, text binary")
+    dealt = texts.repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("doc", "start")
+    return dealt.mapInArrow(run, "doc long, start long, windows int")
 
 
 def _cut(text: bytes, starts: Iterable[int], windows: Iterable[int], length: int) -> tuple[bytes, list[list[int]]]:

@@ -4,9 +4,10 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gradeflow.llm import induced_sorting
+from gradeflow.llm import induced_sorting, repeated_text
 from gradeflow.llm.host_rules import judge_documents, keep_good_documents
 from gradeflow.llm.language_models import identify_languages, learn_languages
 from gradeflow.llm.repeated_text import remove_repeated_text, shorten_documents
@@ -39,6 +40,27 @@ def test_repeated_text_matches_brute_force(made_up_docs, chunk, monkeypatch):
     assert shorter.count() == len(rows)
 
 
+def test_common_passage_is_divided_and_sorted_in_short_runs(spark, monkeypatch):
+    passage = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, f"{'start' * (i % 4)} {i % 7} {passage} {i % 5} {'end' * (i % 3)} of text {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = []
+    sort = induced_sorting.SuffixSorter._sorted
+    monkeypatch.setattr(induced_sorting.SuffixSorter, "_sorted", lambda self, at: sizes.append(len(at)) or sort(self, at))
+    monkeypatch.setattr(induced_sorting, "CHUNK", 5)
+    monkeypatch.setattr(induced_sorting, "RUN", 10)
+    fragments = pa.RecordBatch.from_pydict({"doc": [i for i, _ in rows], "start": [0] * len(rows), "text": [text.encode() for _, text in rows]})
+    found = set(zip(*(part.tolist() for part in repeated_text.repeated_windows(iter([fragments]), 40))))
+    first = {}
+    places = [(i, at, text[at : at + 40]) for i, text in rows for at in range(len(text) - 39)]
+    assert found == {(i, at) for i, at, window in places if first.setdefault(window, (i, at)) != (i, at)}
+    assert max(sizes) <= 10
+    wanted = _without_repeats(rows, 40)
+    monkeypatch.setattr(repeated_text, "_CROWDED", 3)
+    for row in remove_repeated_text(docs, 40).collect():
+        assert bytes(row["text"]) == wanted[row["doc_id"]]
+
+
 def test_suffixes_come_sorted_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sorting, "CHUNK", 5)
     text = b"banana bandana banana\xffabracadabra banana"
