@@ -1,7 +1,8 @@
 """Text quality rules judged per document and per host.
 
 A document fails by itself when it has too few words or repeats itself too
-much. A host whose documents mostly fail is rejected as a whole. The failure
+much. A host is rejected as a whole when its documents mostly fail or are mostly
+symbols or repeated lines. The failure
 rate of a host with few documents says little, so it is drawn towards the
 rate of all hosts: a beta prior fitted to the hosts' own rates.
 """
@@ -22,6 +23,8 @@ from gradeflow.session import table_path
 FEWEST_WORDS = 10
 #: Largest share of a text's words, in percent, that may lie in repeated windows.
 REPEATED_PERCENT = 20
+#: Largest share of a text's lines, in percent, that may repeat others before it counts against its host.
+REPEATED_LINES_PERCENT = 30
 WINDOW = 5
 #: Hosts whose shrunk failure rate is above this are rejected.
 HOST_FAILURE_RATE = 0.5
@@ -43,8 +46,8 @@ def repeated_words(words: list[str]) -> int:
     return covered
 
 
-def measure(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, repeated lines and repeated words of one text."""
+def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
+    """Words, characters in words, symbols, repeated lines, repeated words and lines of one text."""
     text = text or ""
     words = _WORD.findall(text)
     lines = [line for line in text.split("\n") if _WORD.search(line)]
@@ -54,6 +57,7 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
     )
 
 
@@ -62,16 +66,22 @@ def fails(n_words: int, n_repeat_words: int) -> bool:
     return n_words < FEWEST_WORDS or 100 * n_repeat_words > REPEATED_PERCENT * n_words
 
 
+def is_junk(n_words: int, n_symbols: int, n_dup_lines: int, n_lines: int) -> bool:
+    """Whether a text has as many symbols as words, or too many repeated lines."""
+    return n_symbols >= max(n_words, 1) or 100 * n_dup_lines > REPEATED_LINES_PERCENT * n_lines
+
+
 def measured(docs: DataFrame, host: str) -> DataFrame:
-    """Each row's ``doc_id``, ``host``, measures and whether it fails by itself."""
+    """Each row's ``doc_id``, ``host``, measures, whether it fails by itself and whether it is junk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [measure(text) for text in batch["text"].to_pylist()]
             failed = [fails(row[0], row[4]) for row in rows]
+            junk = [is_junk(row[0], row[2], row[3], row[5]) for row in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["host"], *(pa.array(c, pa.int64()) for c in zip(*rows)), pa.array(failed)],
-                ["doc_id", "host", *_MEASURES, "base_failed"],
+                [batch["doc_id"], batch["host"], *(pa.array(c, pa.int64()) for c in list(zip(*rows))[:-1]), pa.array(failed), pa.array(junk)],
+                ["doc_id", "host", *_MEASURES, "base_failed", "junk"],
             )
 
     chosen = docs.select(
@@ -79,7 +89,7 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
         F.col(host).cast("string").alias("host"),
         F.col("text").cast("string").alias("text"),
     )
-    return chosen.mapInArrow(run, ", ".join(["doc_id long, host string", *(f"{m} long" for m in _MEASURES), "base_failed boolean"]))
+    return chosen.mapInArrow(run, ", ".join(["doc_id long, host string", *(f"{m} long" for m in _MEASURES), "base_failed boolean, junk boolean"]))
 
 
 def host_verdicts(measures: DataFrame) -> DataFrame:
@@ -92,9 +102,10 @@ def host_verdicts(measures: DataFrame) -> DataFrame:
     hosts = stored(
         measures.groupBy("host").agg(
             F.count("*").alias("documents"),
-            F.count_if("base_failed").alias("failed"),
+            F.count_if(F.col("base_failed") | F.col("junk")).alias("failed"),
             F.count_if(F.col("n_words") < FEWEST_WORDS).alias("too_short"),
             F.count_if(100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")).alias("repetitive"),
+            F.count_if("junk").alias("junk"),
         ),
         "host-failures",
     )

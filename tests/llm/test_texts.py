@@ -120,6 +120,18 @@ def test_quality_keeps_good_texts_and_drops_bad_hosts(spark, made_up_docs):
     assert judge_documents(made_up_docs).count() == made_up_docs.count()
 
 
+def test_hosts_of_symbols_or_repeated_lines_are_dropped(spark):
+    # Made-up junk that has enough different words to pass by itself.
+    words = [f"word{i}" for i in range(40)]
+    texts = {"good": " ".join(words), "symbols": "#$ ".join(words), "lines": "\n".join([*words, *words[::-1]])}
+    rows = [(100 * n + i, text, host) for n, (host, text) in enumerate(texts.items()) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = judge_documents(docs)
+    assert judged.where("base_failed").count() == 0
+    assert {row["host"] for row in judged.where("kept").collect()} == {"good"}
+    assert {row["source"] for row in keep_good_documents(docs).collect()} == {"good"}
+
+
 def test_languages_are_told_apart_and_blank_texts_are_unknown(spark, made_up_docs):
     # Made-up words of two invented languages.
     one, two = "kalo mira tano veki sola", "schrund pfelk dwurst glimpf zwack"
