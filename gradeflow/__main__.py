@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         t = sub.add_parser(name, help=purpose)
         t.add_argument("train")
         t.add_argument("held_out")
-        t.add_argument("model_dir", help="a new folder for the saved models")
+        t.add_argument("model_dir", help="folder for the saved models; a later run's replace them")
     s = sub.add_parser("score-saved-model", help="score a labelled file with the saved forest classifier")
     s.add_argument("model_dir")
     s.add_argument("test")

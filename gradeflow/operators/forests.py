@@ -41,6 +41,8 @@ WEIGHT = "copies"
 DEFAULT_SEED = 42
 #: Copies of one training row that stay together in a partition.
 COPIES_PER_BLOCK = 100
+#: Training rows in one partition, about 200 MB of eleven measurements and a grade.
+MOST_PARTITION_ROWS = 2_000_000
 
 # The project's forest settings: a 10-tree classifier at MLlib's defaults
 # (depth 5, 32 bins, Gini, square-root feature subsets) and a small 5-tree
@@ -99,9 +101,10 @@ def weighted_training_rows(
 
 
 def training_partitions(rows: int) -> int:
-    """Partitions for ``rows`` training rows. Their number and their size both
-    grow with the square root of the rows, whatever the session's settings."""
-    return max(1, math.ceil(math.sqrt(rows) / 32))
+    """Partitions for ``rows`` training rows, whatever the session's settings.
+    Their number and their size grow with the square root of the rows until a
+    partition holds ``MOST_PARTITION_ROWS``; from there only their number does."""
+    return max(1, math.ceil(math.sqrt(rows) / 32), math.ceil(rows / MOST_PARTITION_ROWS))
 
 
 def training_rows(

@@ -21,10 +21,10 @@ from gradeflow.operators import forests as RF
 from gradeflow.operators.features import rename_label
 from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import classification_metrics
-from gradeflow.plans.workflows import validation_report
+from gradeflow.plans.workflows import save_models, saved_model, validation_report
 from gradeflow.session import run_dir
 from gradeflow.sources.delimited import read_delimited
-from gradeflow.sources.models import load_forest_classifier, save_model
+from gradeflow.sources.models import load_forest_classifier
 from gradeflow.sources.sinks import read_written, write_table
 
 
@@ -60,41 +60,40 @@ def _training_and_held_out(spark: SparkSession, train_path: str, held_out_path:
     return read_written(spark, train), held_out, features
 
 
-def _fit_and_save(train: DataFrame, features: list[str], model_dir: str):
-    """The forest classifier and the linear model, saved under ``model_dir``."""
+def _fit_and_save(spark: SparkSession, train: DataFrame, features: list[str], model_dir: str):
+    """The forest classifier and the linear model, saved in ``model_dir``."""
     forest = RF.fit_forest_classifier(train, features, key=None)
     linear = fit_linear(train, features)
-    save_model(forest, f"{model_dir}/forest_classifier")
-    save_model(linear, f"{model_dir}/linear")
+    save_models(spark, {"forest_classifier": forest, "linear": linear}, model_dir)
     return forest, linear
 
 
 def train_and_validate_delimited(spark: SparkSession, train_path: str, validation_path: str, model_dir: str) -> DataFrame:
-    """Fit both models on the training file, save them under ``model_dir``
-    (which must not exist yet), and report each one's rows, accuracy, weighted
+    """Fit both models on the training file, save them in ``model_dir`` in
+    place of any earlier ones, and report each one's rows, accuracy, weighted
     F1 and error on the validation file."""
     train, validation, features = _training_and_held_out(spark, train_path, validation_path)
-    forest, linear = _fit_and_save(train, features, model_dir)
+    forest, linear = _fit_and_save(spark, train, features, model_dir)
     return validation_report(forest, linear, validation, features)
 
 
 def grade_with_forest_regressor_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
-    """Fit the regression forest on the training file, save it under
-    ``model_dir`` (where none may be yet), and report the rows, accuracy and
+    """Fit the regression forest on the training file, save it in
+    ``model_dir`` in place of any earlier one, and report the rows, accuracy and
     weighted F1 of its rounded grades on the test file."""
     train, test, features = _training_and_held_out(spark, train_path, test_path)
     model = RF.fit_forest_regressor(train, features, key=None)
-    save_model(model, f"{model_dir}/forest_regressor")
+    save_models(spark, {"forest_regressor": model}, model_dir)
     scored = RF.regress(model, test, keep=(LABEL,))
     return classification_metrics(scored.withColumn("prediction", round_half_away(F.col("prediction"))))
 
 
 def train_and_test_delimited(spark: SparkSession, train_path: str, test_path: str, model_dir: str) -> DataFrame:
     """Fit the forest classifier and the linear model on the training file,
-    save both under ``model_dir`` (which must not exist yet), and report the
+    save both in ``model_dir`` in place of any earlier ones, and report the
     rounded linear model's rows, accuracy and weighted F1 on the test file."""
     train, test, features = _training_and_held_out(spark, train_path, test_path)
-    _, linear = _fit_and_save(train, features, model_dir)
+    _, linear = _fit_and_save(spark, train, features, model_dir)
     weights = LinearWeights.of(linear, features)
     scored = test.select(LABEL, round_half_away(weights.prediction(guard=False)).alias("prediction"))
     return classification_metrics(scored)
@@ -103,7 +102,7 @@ def train_and_test_delimited(spark: SparkSession, train_path: str, test_path: st
 def score_saved_forest_delimited(spark: SparkSession, model_dir: str, test_path: str) -> DataFrame:
     """Load the saved forest classifier (no refit) and report its rows,
     accuracy and weighted F1 on a labelled file read with inferred types."""
-    model = load_forest_classifier(spark, f"{model_dir}/forest_classifier")
+    model = load_forest_classifier(spark, saved_model(spark, model_dir, "forest_classifier"))
     held_out = rename_label(read_delimited(spark, test_path))
     features = select_feature_names(held_out.columns)
     scored = RF.classify(model, _prepared(held_out, features), keep=(LABEL,))

@@ -16,10 +16,11 @@ from gradeflow.functions.columns import MEASUREMENTS, all_present
 from gradeflow.operators import forests as RF
 from gradeflow.operators.features import FEATURES_COL
 from gradeflow.plans.common import embedding_rows, usable_fold
-from gradeflow.session import run_dir
+from gradeflow.session import job_dir, run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
 from gradeflow.sources.sinks import read_written, write_table
 from gradeflow.sources.tables import read_table
+from gradeflow.sources.versions import new_version
 
 
 def forest_classifier_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,20 +52,25 @@ def _predict_with_both(first, second, df: DataFrame, names: tuple[str, str]) ->
     return b.select("sample_id", names[0], F.col("prediction").alias(names[1]))
 
 
-def saved_forest_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted classifier, read it back, and put both models'
-    predictions side by side for every usable test row."""
+def saved_forest_round_trip(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Save the fitted classifier in place of any earlier one, read it back,
+    and put both models' predictions side by side for every usable test row."""
     model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
-    path = save_model(model, f"{run_dir(spark, 'forest-model')}/model", replace=True)
-    reloaded = load_forest_classifier(spark, path)
+    reloaded = load_forest_classifier(spark, _save_forest(spark, model, model_dir))
     return _predict_with_both(model, reloaded, usable_fold(spark, folder, "test"), ("prediction_before", "prediction_after"))
 
 
-def train_and_save_forest(spark: SparkSession, folder: str) -> str:
-    """Fit the classifier on usable train rows and save it; returns the
-    model directory."""
+def _save_forest(spark: SparkSession, model, model_dir: str | None) -> str:
+    with new_version(spark, model_dir or job_dir(spark, "forest-model")) as path:
+        return save_model(model, path)
+
+
+def train_and_save_forest(spark: SparkSession, folder: str, model_dir: str | None = None) -> str:
+    """Fit the classifier on usable train rows and save it in ``model_dir`` (by
+    default the job's own folder) in place of any earlier one; returns where
+    this very model lies."""
     model = RF.fit_forest_classifier(usable_fold(spark, folder, "train"))
-    return save_model(model, f"{run_dir(spark, 'forest-model')}/model", replace=True)
+    return _save_forest(spark, model, model_dir)
 
 
 def score_with_saved_forest(spark: SparkSession, model_dir: str, rows: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away
 from gradeflow.operators import metrics as M
 from gradeflow.operators.features import fit_scaler
 from gradeflow.operators.linear import LinearWeights, fit_linear, fit_linear_on_vectors, regression_errors
-from gradeflow.session import run_dir
+from gradeflow.session import job_dir
 from gradeflow.sources.models import load_linear, save_model
+from gradeflow.sources.versions import new_version
 from gradeflow.plans.common import (
     embedding_rows,
     fitted_linear,
@@ -32,11 +33,13 @@ def fit_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
     return fitted_linear(spark, folder).terms(spark)
 
 
-def saved_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the linear model, save it (replacing any model at the path), and
-    report the weights read back from the saved directory."""
-    train = usable_fold(spark, folder, "train")
-    path = save_model(fit_linear(train), f"{run_dir(spark, 'linear-model')}/model", replace=True)
+def saved_linear_weights(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the linear model, save it in place of any earlier one in
+    ``model_dir`` (by default the job's own folder), and report the weights
+    read back from there."""
+    model = fit_linear(usable_fold(spark, folder, "train"))
+    with new_version(spark, model_dir or job_dir(spark, "linear-model")) as path:
+        save_model(model, path)
     return LinearWeights.of(load_linear(spark, path), MEASUREMENTS).terms(spark)
 
 

@@ -21,9 +21,10 @@ from gradeflow.operators.features import (
     scaler_statistics,
 )
 from gradeflow.plans.common import samples, usable_fold, usable_samples
-from gradeflow.session import run_dir
+from gradeflow.session import job_dir, run_dir
 from gradeflow.sources.delimited import export_delimited
 from gradeflow.sources.sinks import read_written, write_table
+from gradeflow.sources.versions import new_version
 
 
 def sample_nan_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +103,10 @@ def deduplicated_samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_written(spark, out).select(*table.columns)
 
 
-def export_training_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Write usable train rows as ';' files with a header, grade last, and
+def export_training_delimited(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write usable train rows as ';' files with a header, grade last, in place
+    of any earlier export in ``out`` (by default the job's own folder), and
     read them back with an explicit schema."""
-    out = run_dir(spark, "training-export")
     train = in_fold(usable_samples(spark, folder), "train").select(*MEASUREMENTS, LABEL)
-    return export_delimited(spark, train, out, replace=True)
+    with new_version(spark, out or job_dir(spark, "training-export")) as path:
+        return export_delimited(spark, train, path)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gradeflow.functions.columns import round_half_away, utc_day
 from gradeflow.operators.linear import LinearWeights
 from gradeflow.plans.common import REQUESTS, fitted_linear
-from gradeflow.session import run_dir
+from gradeflow.session import job_dir
 from gradeflow.sources.sinks import read_written, write_table
 from gradeflow.sources.tables import read_table
+from gradeflow.sources.versions import new_version
 
 GRADED_COLUMNS = ("request_id", "winery_id", "submitted_at", "prediction", "grade")
 
@@ -34,18 +35,19 @@ def grade_requests(requests: DataFrame, weights: LinearWeights) -> DataFrame:
     )
 
 
-def bulk_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_score_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Grade every distinct request with the linear model fitted on usable
-    train rows, write the graded table and return it read back.
+    train rows, write the graded table in place of any earlier one in ``out``
+    (by default the job's own folder) and return it read back.
 
     Retries are dropped with ``dropDuplicates`` (an aggregate merged inside
     each task before the shuffle) before scoring.
     """
     weights = fitted_linear(spark, folder)
     requests = read_table(spark, folder, REQUESTS).dropDuplicates(["request_id"])
-    out = f"{run_dir(spark, 'graded-requests')}/graded"
-    write_table(grade_requests(requests, weights), out, replace=True)
-    return read_written(spark, out).select(*GRADED_COLUMNS)
+    with new_version(spark, out or job_dir(spark, "graded-requests")) as path:
+        write_table(grade_requests(requests, weights), path)
+    return read_written(spark, path).select(*GRADED_COLUMNS)
 
 
 def request_grade_distribution(spark: SparkSession, folder: str) -> DataFrame:

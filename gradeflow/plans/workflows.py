@@ -1,14 +1,15 @@
 """The project's end-to-end jobs: train, save, score and report.
 
 Fitting reads the train fold only; validation and test rows never take part
-in a fit. Models are saved as pipelines under the session's shared folder,
-replacing any model at the same path.
+in a fit. Models are saved as pipelines in the folder a caller names, or in the
+job's own under the session's shared folder, in place of any saved there before.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,8 +20,9 @@ from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import class_counts_by_model, classification_metrics, metrics_from_counts
 from gradeflow.plans.common import usable_fold
 from gradeflow.plans.forests import train_and_save_forest
-from gradeflow.session import run_dir
+from gradeflow.session import job_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
+from gradeflow.sources.versions import current_version, new_version
 
 #: Trees, depth limit and bins that tuning tries, smaller forests first.
 FOREST_SETTINGS = [(trees, depth, bins) for trees in (5, 10) for depth in (3, 5) for bins in (10, 32)]
@@ -44,24 +46,34 @@ def _report(scored: DataFrame, predictions: dict[str, str]) -> DataFrame:
     return metrics_from_counts(counts, by=("model",))
 
 
-def fit_and_save_models(spark: SparkSession, folder: str, out: str):
-    """Fit the forest classifier and the linear model on usable train rows
-    and save both under ``out``, a folder this run created (models there are
-    replaced); returns (forest, linear, paths)."""
+def save_models(spark: SparkSession, models: dict[str, PipelineModel], model_dir: str) -> str:
+    """Save several models together, each in a subfolder of its name, in place
+    of any saved in ``model_dir`` before; returns the folder of these very ones."""
+    with new_version(spark, model_dir) as path:
+        for name, model in models.items():
+            save_model(model, f"{path}/{name}")
+    return path
+
+
+def saved_model(spark: SparkSession, model_dir: str, name: str) -> str:
+    """Path of one of the models that were last saved together in ``model_dir``."""
+    return f"{current_version(spark, model_dir)}/{name}"
+
+
+def fit_and_save_models(spark: SparkSession, folder: str, model_dir: str) -> tuple[PipelineModel, PipelineModel]:
+    """The forest classifier and the linear model, fitted on usable train rows
+    and saved in ``model_dir`` as ``forest_classifier`` and ``linear``."""
     train = usable_fold(spark, folder, "train")
     forest = RF.fit_forest_classifier(train)
     linear = fit_linear(train)
-    paths = {
-        "forest_classifier": save_model(forest, f"{out}/forest_classifier", replace=True),
-        "linear": save_model(linear, f"{out}/linear", replace=True),
-    }
-    return forest, linear, paths
+    save_models(spark, {"forest_classifier": forest, "linear": linear}, model_dir)
+    return forest, linear
 
 
-def train_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_validate(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save both models, then report each one's rounded accuracy,
     weighted F1 and error on the validation fold, read once for both."""
-    forest, linear, _ = fit_and_save_models(spark, folder, run_dir(spark, "train-and-validate"))
+    forest, linear = fit_and_save_models(spark, folder, model_dir or job_dir(spark, "train-and-validate"))
     return validation_report(forest, linear, usable_fold(spark, folder, "validation"))
 
 
@@ -87,20 +99,20 @@ def score_saved_model(spark: SparkSession, folder: str, model_dir: str | None =
     return classification_metrics(scored)
 
 
-def train_and_test(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_test(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """The documented job: fit and save both models, then report the rounded
     linear model's accuracy and weighted F1 on the test fold."""
-    _, linear, _ = fit_and_save_models(spark, folder, run_dir(spark, "train-and-test"))
+    _, linear = fit_and_save_models(spark, folder, model_dir or job_dir(spark, "train-and-test"))
     weights = LinearWeights.of(linear, MEASUREMENTS)
     test = usable_fold(spark, folder, "test")
     return classification_metrics(_rounded(test.select(LABEL, weights.prediction().alias("prediction"))))
 
 
-def grade_with_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
+def grade_with_forest_regressor(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save the regression forest, round its test predictions to
     grades, and report accuracy and weighted F1."""
     model = RF.fit_forest_regressor(usable_fold(spark, folder, "train"))
-    save_model(model, f"{run_dir(spark, 'forest-regressor')}/model", replace=True)
+    save_models(spark, {"forest_regressor": model}, model_dir or job_dir(spark, "forest-regressor"))
     scored = _rounded(RF.regress(model, usable_fold(spark, folder, "test"), keep=(LABEL,)))
     return classification_metrics(scored)
 
@@ -129,7 +141,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn("rank", rank.cast("int"))
 
 
-def tune_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def tune_forest_classifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Fit the classifier with each of ``FOREST_SETTINGS`` on the train fold,
     choose by weighted F1 on the validation fold (ties: the smaller forest),
     save the chosen model, and grade the test fold with that one alone.
@@ -157,7 +169,7 @@ def tune_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     ]
     chosen = min(range(len(FOREST_SETTINGS)), key=lambda i: (-validation[i][2], FOREST_SETTINGS[i]))
     model = models[f"forest_{chosen}"]
-    save_model(model, f"{run_dir(spark, 'tuned-forest')}/model", replace=True)
+    save_models(spark, {"forest_classifier": model}, model_dir or job_dir(spark, "tuned-forest"))
     test = classification_metrics(RF.classify(model, usable_fold(spark, folder, "test"), keep=(LABEL,))).first()
     return spark.createDataFrame(
         [

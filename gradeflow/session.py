@@ -35,9 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder that keeps what runs of one job write, under the shared folder."""
+    return f"{shared_dir(spark)}/{_ROOT_NAME}/{job}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of one job, under the shared folder."""
-    return f"{shared_dir(spark)}/{_ROOT_NAME}/{job}/{uuid.uuid4().hex}"
+    return f"{job_dir(spark, job)}/{uuid.uuid4().hex}"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -2,8 +2,8 @@
 
 A saved model is a ``PipelineModel`` directory: the assembler that binds
 feature columns by name, then the fitted model. Saving refuses an existing
-directory unless asked to replace it; jobs replace only folders they created
-themselves. Loading checks the kind of model, so scoring with a
+directory unless asked to replace it; jobs add a version to a named folder
+instead, and loading from such a folder takes the newest. Loading checks the kind of model, so scoring with a
 regression forest where a classifier is expected fails at load time with a
 clear message instead of producing wrong grades.
 """
@@ -17,6 +17,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
+from gradeflow.sources.versions import current_version
+
 
 class ModelKindError(ValueError):
     """A model directory holds another kind of model than the one asked for."""
@@ -43,7 +45,9 @@ def _stored_class(spark: SparkSession, path: str) -> str | None:
 
 
 def load_model(spark: SparkSession, path: str, kind: type) -> PipelineModel:
-    """Load a saved pipeline whose final stage is a ``kind`` model."""
+    """Load a saved pipeline whose final stage is a ``kind`` model; from a
+    folder of versions, the newest."""
+    path = current_version(spark, path)
     try:
         model = PipelineModel.load(path)
     except Exception as exc:

@@ -168,3 +168,10 @@ def test_used_thresholds_add_up_to_the_inner_nodes(spark, medium, tmp_path):
     used = RF.used_thresholds(spark, model, str(tmp_path / "forest")).collect()
     inner = sum((tree.numNodes - 1) // 2 for tree in RF.forest_of(model).trees)
     assert sum(row["splits"] for row in used) == inner
+
+
+def test_partitions_hold_a_bounded_number_of_rows():
+    sizes = [10, 10**4, 10**7, 10**9, 10**11, 10**12]
+    partitions = [RF.training_partitions(rows) for rows in sizes]
+    assert all(rows / count <= RF.MOST_PARTITION_ROWS for rows, count in zip(sizes, partitions))
+    assert partitions[:3] == [1, 4, 99]

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gradeflow.functions.columns import LABEL, MEASUREMENTS
-from gradeflow.plans import delivered_files, forests, profiling, workflows
-from gradeflow.plans.common import samples
+import pytest
+
+from gradeflow.functions.columns import LABEL, MEASUREMENTS, usable_rows
+from gradeflow.operators.linear import LinearWeights, fit_linear
+from gradeflow.operators.metrics import classification_metrics
+from gradeflow.plans import delivered_files, forests, profiling, requests, workflows
+from gradeflow.plans.common import samples, usable_fold
 from gradeflow.sources.delimited import classified_lines
+from gradeflow.sources.models import ModelKindError, load_linear, save_model
+from gradeflow.sources.versions import current_version, new_version
 
 
 def test_saved_model_scores_a_folder_without_training_rows(spark, small, scratch):
@@ -37,3 +43,50 @@ def test_ingest_writes_two_tables(spark, small, scratch, monkeypatch):
     assert put_aside.columns == ["file_name", "line_no", "line", "reason"]
     data = classified_lines(delivered_files.lines(spark, small)).filter("is_data").count()
     assert clean.count() + put_aside.count() == data
+
+
+def test_the_second_model_saved_in_a_folder_is_loaded(spark, small, scratch):
+    folder = str(scratch / "model")
+    train = usable_fold(spark, small, "train")
+    models = [fit_linear(train), fit_linear(train.filter("color = 'red'"))]
+    weights = []
+    for model in models:
+        with new_version(spark, folder) as path:
+            save_model(model, path)
+        weights.append(LinearWeights.of(load_linear(spark, folder), MEASUREMENTS))
+    assert weights == [LinearWeights.of(model, MEASUREMENTS) for model in models]
+    assert weights[0] != weights[1]
+
+
+def test_a_failed_version_leaves_the_earlier_one(spark, scratch):
+    folder = str(scratch / "table")
+    with new_version(spark, folder) as first:
+        spark.range(3).write.parquet(first)
+    with pytest.raises(RuntimeError), new_version(spark, folder):
+        raise RuntimeError("stopped while writing")
+    assert current_version(spark, folder) == first
+
+
+def test_jobs_run_again_on_the_folders_their_callers_name(spark, small, scratch):
+    models = str(scratch / "models")
+    reports = [workflows.train_and_test(spark, small, models).collect() for _ in range(2)]
+    assert reports[0] == reports[1]
+    saved = workflows.saved_model(spark, models, "forest_classifier")
+    assert workflows.score_saved_model(spark, small, saved).first()["rows"] == reports[0][0]["rows"]
+    graded = [requests.bulk_score_requests(spark, small, str(scratch / "graded")).count() for _ in range(2)]
+    assert graded[0] == graded[1] == spark.read.parquet(current_version(spark, str(scratch / "graded"))).count()
+
+
+def test_saved_classifier_scores_each_delivered_test_file(spark, small, scratch):
+    models = str(scratch / "models")
+    delivered_files.train_and_validate_from_files(spark, small, models)
+    report = {r["file_name"]: r for r in delivered_files.score_saved_model_from_files(spark, small, models).collect()}
+    clean = delivered_files.ingest_delivered_files(spark, small).filter("file_name like '%TestDataset%'")
+    files = delivered_files.lines(spark, small).filter("file_name like '%TestDataset%'").select("file_name").distinct()
+    assert set(report) == {r[0] for r in files.collect()}
+    model = forests.load_forest_classifier(spark, workflows.saved_model(spark, models, "forest_classifier"))
+    for name, row in report.items():
+        scored = forests.RF.classify(model, usable_rows(clean.filter(F.col("file_name") == name)), keep=(LABEL,))
+        assert row[1:] == pytest.approx(tuple(classification_metrics(scored).first()), nan_ok=True)
+    with pytest.raises(ModelKindError):
+        forests.load_forest_classifier(spark, workflows.saved_model(spark, models, "linear"))
