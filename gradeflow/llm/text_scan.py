@@ -38,6 +38,11 @@ _KEEP = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def transduced(data: np.ndarray) -> np.ndarray:
+    """What the transducer puts out for each byte."""
+    return _OUTPUT[data]
+
+
 def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set between neighbouring bounds."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
@@ -48,8 +53,14 @@ def _eight_bytes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return words[starts] & _KEEP[np.minimum(lengths, 8)]
 
 
-def _word_hashes(data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes and length."""
+def overlapping_words(data: np.ndarray) -> np.ndarray:
+    """Integers of eight bytes each; entry i reads the bytes from i on, zero past the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", buffer=padded, strides=(1,))
+
+
+def hash_words(data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes and length; ``words`` are the data's ``overlapping_words``."""
     hashes = _eight_bytes(words, starts, lengths) * _MIX + lengths.astype(np.uint64)
     longer = np.flatnonzero((lengths > 8) & (lengths <= SHORT_WORD))
     done = 8
@@ -84,13 +95,11 @@ def distinct_words(data: np.ndarray, texts: np.ndarray, starts: np.ndarray, leng
     hash table at once: a free slot takes one of the words sent to it, words
     equal to their slot's are settled, and the others move on to the next slot.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    # Overlapping integers: entry i reads the eight bytes from i on.
-    words = np.ndarray(len(data) + 1, "<u8", buffer=padded, strides=(1,))
+    words = overlapping_words(data)
     slots = np.full(1 << max(4, int(2 * len(starts)).bit_length()), -1, np.int64)
     last = np.uint64(len(slots) - 1)
     spread = (texts.astype(np.uint64) + np.uint64(1)) * _MIX
-    places = ((_word_hashes(data, words, starts, lengths) + spread) & last).astype(np.int64)
+    places = ((hash_words(data, words, starts, lengths) + spread) & last).astype(np.int64)
     different = np.zeros(count, np.int64)
     waiting = np.arange(len(starts))
     while len(waiting):
@@ -113,7 +122,7 @@ def distinct_words(data: np.ndarray, texts: np.ndarray, starts: np.ndarray, leng
 
 def scan(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """Measures of the texts that lie between neighbouring ``bounds`` of the UTF-8 bytes ``data``."""
-    output = _OUTPUT[data]
+    output = transduced(data)
     inside = (output & IN_WORD).astype(bool)
     starting, ending = inside.copy(), inside.copy()
     starting[1:] &= ~inside[:-1]

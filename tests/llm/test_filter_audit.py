@@ -34,7 +34,7 @@ def test_scanner_counts_like_plain_python(monkeypatch, block):
 
 
 def test_words_with_equal_hashes_stay_apart(monkeypatch):
-    monkeypatch.setattr(text_scan, "_word_hashes", lambda data, words, starts, lengths: starts.astype("u8") * 0)
+    monkeypatch.setattr(text_scan, "hash_words", lambda data, words, starts, lengths: starts.astype("u8") * 0)
     data, bounds = next(text_scan.text_blocks(pa.array(["a b a c", "a a", "c b"])))
     assert text_scan.scan(data, bounds)["distinct_words"].tolist() == [3, 1, 2]
 

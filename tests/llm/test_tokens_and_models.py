@@ -16,7 +16,7 @@ from gradeflow.llm.sentence_pieces import decode_documents, encode_documents
 from gradeflow.llm.token_files import read_token_files, write_token_files
 from gradeflow.llm.token_ids import TextEncoder, tokenizer_file
 from gradeflow.llm.vector_join import near_duplicate_vectors
-from gradeflow.llm.word_models import learn_word_model, score_texts
+from gradeflow.llm.word_models import _quantised, learn_word_model, score_texts
 
 
 @pytest.mark.parametrize("ids", [[], [7], list(range(1000)), [5] * 300 + [2**32 - 1] + [6] * 300])
@@ -155,8 +155,18 @@ def test_word_scores_use_every_pair_and_triple_seen(spark, monkeypatch):
 
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
     model = learn_word_model(docs.where(F.col("doc_id") < len(texts)).repartition(3))
-    assert len(model.pairs) > 1 and len(model.triples) > 1
+    assert len(model.pairs.files) > 1 and len(model.triples.files) > 1
     for row in score_texts(docs, model).collect():
         words = [None, *asked[row["doc_id"]].split(), None]
         wanted = sum(math.log10(chance(tuple(words[max(i - 2, 0) : i]), words[i])) for i in range(1, len(words)))
         assert row["score"] == pytest.approx(wanted)
+
+
+def test_stored_probabilities_are_close():
+    chances = np.random.default_rng(1).random(100_000) ** 8 + 1e-9
+    chances[:60_000] = 0.25 / np.arange(1, 60_001).clip(max=20)
+    coded = _quantised("chances", chances)
+    error = np.abs(np.log(coded["chances_values"][coded["chances"]] / chances))
+    assert coded["chances"].dtype == np.uint8
+    assert error.max() <= np.log(chances.max() / chances.min()) / 254 + 1e-12
+    assert np.mean(error < 1e-9) > 0.55
