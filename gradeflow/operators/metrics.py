@@ -29,13 +29,15 @@ def class_counts(
     label: str = LABEL,
     prediction: str = "prediction",
     by: Sequence[str] = (),
+    rows: str | None = None,
 ) -> DataFrame:
-    """One row per group and class: support, predicted and correct counts."""
+    """One row per group and class: support, predicted and correct counts.
+    ``rows`` names a column that says how many rows each one stands for."""
     lab = F.col(label).cast("double")
     pred = F.col(prediction).cast("double")
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    one, zero = (F.col(rows) if rows else F.lit(1)).cast("long"), F.lit(0).cast("long")
     sides = F.array(
-        F.struct(lab.alias("class"), one.alias("s"), zero.alias("p"), (lab == pred).cast("long").alias("tp")),
+        F.struct(lab.alias("class"), one.alias("s"), zero.alias("p"), F.when(lab == pred, one).otherwise(zero).alias("tp")),
         F.struct(pred.alias("class"), zero.alias("s"), one.alias("p"), zero.alias("tp")),
     )
     return (

@@ -1,70 +1,38 @@
 """How the linear model would have done, had it been refitted every month.
 
 Refitting for each month would read the growing history once per month.
-Least squares needs only counts, sums and products of the columns, and those
-add up: one pass takes them per month of receipt, and the model of a month
-comes from the totals of the months before it. What reaches the driver is one
-row of 91 numbers per calendar month.
+Least squares needs only counts, means and covariances, and those add up: one
+pass takes them per month of receipt, and the model of a month comes from the
+months before it. What reaches the driver is one row of 91 numbers per calendar
+month.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-from typing import Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away, utc_month
 from gradeflow.operators.metrics import classification_metrics
+from gradeflow.operators.moments import group_moments, total_moments
 from gradeflow.plans.common import samples, usable_fold
 
 #: Months with fewer training rows than this get no model.
 LEAST_TRAINING_ROWS = 100
 
 
-def monthly_moments(train: DataFrame, features: Sequence[str] = MEASUREMENTS, label: str = LABEL) -> DataFrame:
-    """Per month of receipt: rows, the sum of each column (features, then the
-    label), and the sum of each pair's products. The aggregate stays below the
-    100 columns up to which Spark generates code."""
-    names = [*features, label]
-    values = train.select(utc_month("received_at").alias("month"), *[F.col(c).cast("double").alias(c) for c in names])
-    return values.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.sum(c).alias(f"sum_{i}") for i, c in enumerate(names)],
-        *[F.sum(F.col(a) * F.col(b)).alias(f"product_{a}_{b}") for a, b in combinations_with_replacement(names, 2)],
-    )
-
-
-def solve_least_squares(moments: np.ndarray, width: int) -> tuple[float, list[float]]:
-    """Intercept and weights from summed moments over ``width`` columns, the
-    last of them the label. Columns are scaled to unit variance first; one
-    that never varies gets weight 0."""
-    rows, means = moments[0], moments[1 : width + 1] / moments[0]
-    products = np.zeros((width, width))
-    products[np.triu_indices(width)] = moments[width + 1 :] / rows
-    covariance = np.triu(products) + np.triu(products, 1).T - np.outer(means, means)
-    variance = np.diag(covariance)
-    varies = variance > 1e-14 * np.maximum(means * means, 1e-300)
-    scale = np.where(varies, np.sqrt(np.abs(variance)), np.inf)[:-1]
-    weights = np.linalg.lstsq(covariance[:-1, :-1] / np.outer(scale, scale), covariance[:-1, -1] / scale, rcond=None)[0] / scale
-    return float(means[-1] - weights @ means[:-1]), [float(w) for w in weights]
-
-
 def monthly_retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC month of measurement on the usable test fold: the training rows
     received before it began, and the rounded accuracy and weighted F1 of the
     linear model fitted on them. Both metrics are null where fewer than
     ``LEAST_TRAINING_ROWS`` had been received."""
-    received = sorted(monthly_moments(usable_fold(spark, folder, "train")).collect(), key=lambda r: r["month"])
+    train = usable_fold(spark, folder, "train").withColumn("month", utc_month("received_at"))
+    received = group_moments(train, by="month")
     measured = samples(spark, folder).filter(F.col("fold") == "test").select(utc_month("measured_at").alias("month")).distinct()
-    width = len(MEASUREMENTS) + 1
     models = []
     for (month,) in measured.collect():
-        total = np.sum([np.array(r[1:], dtype=float) for r in received if r["month"] < month], axis=0)
-        rows = sum(r["rows"] for r in received if r["month"] < month)
-        models.append((month, rows, *(solve_least_squares(total, width) if rows >= LEAST_TRAINING_ROWS else (None, None))))
+        known = total_moments(own for earlier, own in received.items() if earlier < month)
+        models.append((month, known.rows, *(known.least_squares() if known.rows >= LEAST_TRAINING_ROWS else (None, None))))
     # One row per calendar month, so always small enough to broadcast.
     models = F.broadcast(spark.createDataFrame(models, "month date, train_rows bigint, intercept double, weights array<double>"))
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gradeflow.functions.columns import MEASUREMENTS, all_present
 from gradeflow.operators import forests as RF
 from gradeflow.operators.features import FEATURES_COL
-from gradeflow.plans.common import embedding_rows, usable_fold
+from gradeflow.operators.forest_walk import explain_predictions
+from gradeflow.plans.common import REQUESTS, embedding_rows, usable_fold
 from gradeflow.session import job_dir, run_dir
 from gradeflow.sources.models import load_forest_classifier, save_model
 from gradeflow.sources.sinks import read_written, write_table
@@ -134,3 +135,12 @@ def request_grade_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scored = RF.classify(model, complete, keep=("request_id",)).select("request_id", "prediction", "probability")
     out = write_table(scored, f"{run_dir(spark, 'request-probabilities')}/graded")
     return read_written(spark, out)
+
+
+def forest_grade_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct request the regression forest's prediction, the mean grade it
+    starts from, and how much each measurement raised or lowered it. All three are
+    null if a measurement is missing."""
+    model = RF.fit_forest_regressor(usable_fold(spark, folder, "train"))
+    requests = read_table(spark, folder, REQUESTS).dropDuplicates(["request_id"])
+    return explain_predictions(model, requests, run_dir(spark, "explained-forest"), keep=["request_id"])

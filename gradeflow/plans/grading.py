@@ -15,6 +15,8 @@ from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away
 from gradeflow.operators import metrics as M
 from gradeflow.operators.features import fit_scaler
 from gradeflow.operators.linear import LinearWeights, fit_linear, fit_linear_on_vectors, regression_errors
+from gradeflow.operators.ordinal import fit_ordinal, load_ordinal, save_ordinal
+from gradeflow.operators.robust import fit_robust, value_limits, within_limits
 from gradeflow.session import job_dir
 from gradeflow.sources.models import load_linear, save_model
 from gradeflow.sources.versions import new_version
@@ -159,3 +161,28 @@ def linear_on_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     )
     weights = LinearWeights.of(fit_linear(scaled, scaled_names), scaled_names)
     return weights.terms(spark, names=list(MEASUREMENTS))
+
+
+def robust_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of a linear model that lab errors and placeholder grades do not
+    distort, with the limits that its features are cut off at."""
+    train = usable_fold(spark, folder, "train")
+    limits = value_limits(train)
+    terms = fit_robust(within_limits(train, limits)).terms(spark)
+    bounds = spark.createDataFrame(
+        [(name, low, high) for name, (low, high) in limits.items()], "term string, lower_limit double, upper_limit double"
+    )
+    return terms.join(F.broadcast(bounds), "term", "left")
+
+
+def ordinal_grade_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Fit a model of grades as ordered classes, save it in ``model_dir`` (by
+    default the job's own folder) in place of any earlier one, load it, and give
+    usable test rows a probability for every grade and the most probable one."""
+    with new_version(spark, model_dir or job_dir(spark, "ordinal-model")) as path:
+        save_ordinal(spark, fit_ordinal(usable_fold(spark, folder, "train")), path)
+    probability = load_ordinal(spark, path).probabilities()
+    scored = usable_fold(spark, folder, "test").select("sample_id", LABEL, probability.alias("probability"))
+    # Of equally probable grades the first, the smallest, is taken.
+    best = F.array_position("probability", F.array_max("probability")) - 1
+    return scored.select("sample_id", LABEL, best.cast("int").alias("prediction"), "probability")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS, round_half_away, utc_day, utc_month
 from gradeflow.operators.metrics import classification_metrics, majority_class_baseline
+from gradeflow.operators.moments import group_moments, total_moments
 from gradeflow.plans import backtest, delivered_files, drift, forests, grading, requests, workflows
 from gradeflow.plans.common import linear_weights, usable_fold
 
@@ -32,16 +33,21 @@ def test_each_month_is_graded_by_a_fit_on_earlier_receipts(spark, medium):
         assert r["weighted_f1"] == pytest.approx(direct["weighted_f1"])
 
 
-def test_least_squares_from_sums_equals_a_direct_solve():
+def test_least_squares_from_moments_equals_a_direct_solve(spark):
     rng = np.random.default_rng(5)
     x = np.column_stack([rng.normal(1, 0.003, 400), rng.normal(100, 900, 400), np.full(400, 7.0)])
     y = 3 + 50 * x[:, 0] - 0.01 * x[:, 1] + rng.normal(0, 0.1, 400)
-    table = np.column_stack([x, y])
-    products = (table.T @ table)[np.triu_indices(4)]
-    intercept, weights = backtest.solve_least_squares(np.concatenate([[400], table.sum(axis=0), products]), 4)
+    rows = [(i % 3, *map(float, row), float(label)) for i, (row, label) in enumerate(zip(x, y))]
+    groups = group_moments(spark.createDataFrame(rows, "part int, a double, b double, c double, y double"), "part", ["a", "b", "c"], "y")
+    assert sorted(groups) == [0, 1, 2]
+    whole = total_moments(groups.values(), 4)
+    intercept, weights = whole.least_squares()
     direct = np.linalg.lstsq(np.column_stack([np.ones(400), x[:, :2]]), y, rcond=None)[0]
-    assert weights[2] == 0.0
-    assert np.allclose(intercept + x @ weights, direct[0] + x[:, :2] @ direct[1:], atol=1e-7)
+    assert (whole.rows, weights[2]) == (400, 0.0)
+    assert np.allclose(intercept + x @ weights, direct[0] + x[:, :2] @ direct[1:], atol=1e-9)
+    one, (weight,) = whole.least_squares([1])
+    direct = np.linalg.lstsq(np.column_stack([np.ones(400), x[:, 1]]), y, rcond=None)[0]
+    assert (one, weight) == (pytest.approx(direct[0]), pytest.approx(direct[1]))
 
 
 def test_days_and_months_are_utc_in_any_session(spark):
