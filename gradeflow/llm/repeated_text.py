@@ -7,8 +7,9 @@ removed. The search is exact and has three steps:
    substrings, its anchor. Equal windows have equal anchors. Neighbouring
    windows mostly share theirs, so a document becomes a few fragments per
    hundred bytes, and only fragments' hashes are shuffled.
-2. Fragments equal to an earlier one are repeats as a whole. Where fragments
-   differ but share an anchor, some of their windows may still be equal.
+2. Fragments equal to an earlier one are repeats as a whole. They are dealt to
+   tasks by their whole content. Where fragments differ but share an anchor, some
+   of their windows may still be equal.
 3. The text of those contested fragments is gathered by anchor, and a suffix
    sort on disk (see ``induced_sorting``) finds the windows that are equal. An
    anchor that very many fragments share is no single task's: there each window
@@ -114,6 +115,16 @@ def _batch(table: dict[str, np.ndarray], rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: column[rows] for name, column in table.items()})
 
 
+def _joined_runs(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> dict[str, np.ndarray]:
+    """Runs of windows with those that follow one another made one."""
+    order = np.lexsort((start, doc))
+    doc, start, windows = doc[order], start[order], windows[order].astype(np.int64)
+    follows = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+    first = np.flatnonzero(np.concatenate([[True], ~follows])[: len(doc)])
+    sizes = np.add.reduceat(windows, first) if len(first) else windows
+    return {"doc": doc[first], "start": start[first], "windows": sizes.astype(np.int32)}
+
+
 def _find_fragments(docs: DataFrame, length: int) -> DataFrame:
     """All texts' fragments; ``anchor`` is null for those that repeat one found by the same task."""
 
@@ -133,9 +144,9 @@ def _find_fragments(docs: DataFrame, length: int) -> DataFrame:
     def combine(tables: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         table, later = _later_copies({name: np.concatenate([t[name] for t in tables]) for name in tables[0]})
         yield _batch(table, ~later)
-        again = _batch(table, later)
-        nothing = pa.nulls(again.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, nothing, *again.columns[2:]], again.schema.names)
+        again = _joined_runs(*(table[name][later] for name in ("doc", "start", "windows")))
+        nothing = pa.nulls(len(again["doc"]), pa.int64())
+        yield pa.RecordBatch.from_arrays([nothing, nothing, *map(pa.array, again.values())], list(table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, names, bases, size = [], [], [], 0
@@ -162,7 +173,12 @@ def _find_fragments(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _settle_fragments(fragments: DataFrame) -> DataFrame:
-    """Fragments that repeat an earlier one (``anchor`` null), and contested ones with their anchor."""
+    """Fragments that repeat an earlier one, without ``anchor``, and the first of each kind with it.
+
+    Fragments are dealt by their whole content, so that an anchor which very many
+    different ones share is no single task's. Of equal ones, each task that read
+    some has sent one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(batches)
@@ -172,17 +188,14 @@ def _settle_fragments(fragments: DataFrame) -> DataFrame:
         yield from whole.filter(pc.is_null(whole["anchor"])).select(names).combine_chunks().to_batches()
         whole = whole.filter(pc.is_valid(whole["anchor"]))
         table, later = _later_copies({name: whole[name].to_numpy() for name in whole.column_names})
-        nothing = pa.nulls(int(later.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, *_batch(table, later).columns[2:]], names)
-        table = {name: column[~later] for name, column in table.items()}
-        same = table["anchor"][1:] == table["anchor"][:-1]
-        contested = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         del table["hash"]
-        yield _batch(table, contested[: len(table["anchor"])])
+        nothing = pa.nulls(int(later.sum()), pa.int64())
+        yield pa.RecordBatch.from_arrays([nothing, *_batch(table, later).columns[1:]], names)
+        yield _batch(table, ~later)
 
     names = ["anchor", "doc", "start", "windows"]
-    dealt = fragments.repartition(F.coalesce("anchor", F.xxhash64("doc", "start")))
-    return dealt.mapInArrow(run, "anchor long, doc long, start long, windows int")
+    content = F.when(F.isnotnull("anchor"), F.xxhash64("anchor", "hash")).otherwise(F.xxhash64("doc", "start"))
+    return fragments.repartition(content).mapInArrow(run, "anchor long, doc long, start long, windows int")
 
 
 def repeated_windows(fragments: Iterator[pa.RecordBatch], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -247,8 +260,12 @@ def _in_runs(doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
     return {"doc": doc[first], "start": start[first], "windows": (start[last] - start[first] + 1).astype(np.int32)}
 
 
-def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated windows among fragments that share an anchor but differ."""
+def _sort_contested(fragments: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated windows among different ``fragments`` that share an anchor.
+
+    ``docs`` has ``__row`` and ``text``; all its columns pass through the join, so
+    that Spark can shuffle the texts once for this join and the caller's.
+    """
 
     def divided(earliest: dict[bytes, tuple[int, int]], later: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         """Each window's earliest place with its text, then runs of the later places without one."""
@@ -263,7 +280,8 @@ def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataF
         earliest, later = {}, []
         for batch in slices(batches):
             rows = []
-            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
+            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("__row", "text", "parts"))):
+                text = text.encode() if isinstance(text, str) else text or b""
                 for part in parts:
                     start, windows = part["start"], part["windows"]
                     if not part["crowded"]:
@@ -295,10 +313,10 @@ def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataF
         yield from settled
 
     names, kinds = ["anchor", "doc", "start", "windows", "text"], [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    crowded = contested.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") > _CROWDED)
-    marked = contested.join(F.broadcast(crowded), "anchor", "left").withColumn("crowded", F.col("fragments").isNotNull())
-    by_doc = marked.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
-    texts = docs.join(by_doc, "doc").select("doc", "text", "parts").mapInArrow(cut, "anchor long, doc long, start long, windows int, text binary")
+    contested = fragments.groupBy("anchor").agg(F.count("*").alias("fragments")).where("fragments > 1")
+    marked = fragments.join(contested, "anchor").withColumn("crowded", F.col("fragments") > _CROWDED)
+    by_doc = marked.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
+    texts = docs.join(by_doc, "__row").mapInArrow(cut, "anchor long, doc long, start long, windows int, text binary")
     dealt = texts.repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("doc", "start")
     return dealt.mapInArrow(run, "doc long, start long, windows int")
 
@@ -319,9 +337,11 @@ def _cut(text: bytes, starts: Iterable[int], windows: Iterable[int], length: int
 def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with the ``starts`` and numbers of ``windows`` of each row's repeated windows, or nulls."""
     docs = with_row_key(docs, "__row", nulls_first=True)
+    # Never null, so that no join adds a filter and both shuffle the same texts.
+    docs = docs.withColumn("__row", F.coalesce("__row", F.lit(0).cast("long")))
     keyed = docs.select(F.col("__row").alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     settled = stored(_settle_fragments(_find_fragments(keyed, length)), "text-fragments")
-    repeats = settled.where("anchor is null").drop("anchor").union(_sort_contested(settled.where("anchor is not null"), keyed, length))
+    repeats = settled.where("anchor is null").drop("anchor").union(_sort_contested(settled.where("anchor is not null"), docs, length))
     by_doc = repeats.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("start", "windows")).alias("__repeats"))
     return docs.join(by_doc, "__row", "left").drop("__row")
 
