@@ -7,9 +7,8 @@ removed. The search is exact and has three steps:
    substrings, its anchor. Equal windows have equal anchors. Neighbouring
    windows mostly share theirs, so a document becomes a few fragments per
    hundred bytes, and only fragments' hashes are shuffled.
-2. Fragments equal to an earlier one are repeats as a whole. They are dealt to
-   tasks by their whole content. Where fragments differ but share an anchor, some
-   of their windows may still be equal.
+2. Fragments equal to an earlier one are repeats as a whole. Where fragments
+   differ but share an anchor, some of their windows may still be equal.
 3. The text of those contested fragments is gathered by anchor, and a suffix
    sort on disk (see ``induced_sorting``) finds the windows that are equal. An
    anchor that very many fragments share is no single task's: there each window
@@ -41,6 +40,10 @@ _PIECE = 1 << 19
 _BUFFER = 1 << 21
 #: A task compares this many fragments with one another before it passes them on.
 _COMBINED = 1 << 20
+#: Anchors of at least this share of a sample's fragments, and so many of them, are common.
+_SAMPLED_TEXTS = 0.01
+_COMMON_SHARE = 0.0001
+_FEWEST_SAMPLED = 20
 #: An anchor with more contested fragments than this is divided by its windows.
 _CROWDED = 1000
 #: A task compares so many windows of crowded anchors before it passes them on.
@@ -172,12 +175,23 @@ def _find_fragments(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, _FRAGMENTS)
 
 
-def _settle_fragments(fragments: DataFrame) -> DataFrame:
-    """Fragments that repeat an earlier one, without ``anchor``, and the first of each kind with it.
+def _common_anchors(docs: DataFrame, length: int) -> list[int]:
+    """Anchors of very many different fragments, judged by a sample of the texts.
 
-    Fragments are dealt by their whole content, so that an anchor which very many
-    different ones share is no single task's. Of equal ones, each task that read
-    some has sent one.
+    At most ``1 / _COMMON_SHARE`` can be. Which ones are found decides how
+    fragments are dealt to tasks, never what counts as repeated.
+    """
+    sampled = _find_fragments(docs.sample(_SAMPLED_TEXTS, seed=1), length).where("anchor is not null")
+    counts = stored(sampled.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") >= _FEWEST_SAMPLED), "common-anchors")
+    least = _COMMON_SHARE * (counts.agg(F.sum("fragments")).first()[0] or 0)
+    return sorted(row["anchor"] for row in counts.where(F.col("fragments") >= least).collect())
+
+
+def _settle_fragments(fragments: DataFrame, common: list[int]) -> DataFrame:
+    """Fragments that repeat an earlier one, without ``anchor``, and contested ones with it.
+
+    Fragments meet by their anchor. Those with a ``common`` anchor would be too many for
+    one task: they meet by their whole content, and all that differ are contested.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,13 +203,18 @@ def _settle_fragments(fragments: DataFrame) -> DataFrame:
         whole = whole.filter(pc.is_valid(whole["anchor"]))
         table, later = _later_copies({name: whole[name].to_numpy() for name in whole.column_names})
         del table["hash"]
-        nothing = pa.nulls(int(later.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, *_batch(table, later).columns[1:]], names)
-        yield _batch(table, ~later)
+        again = _joined_runs(*(table[name][later] for name in names[1:]))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(again["doc"]), pa.int64()), *map(pa.array, again.values())], names)
+        table = {name: column[~later] for name, column in table.items()}
+        same = table["anchor"][1:] == table["anchor"][:-1]
+        contested = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        yield _batch(table, contested[: len(table["anchor"])] | np.isin(table["anchor"], common))
 
     names = ["anchor", "doc", "start", "windows"]
-    content = F.when(F.isnotnull("anchor"), F.xxhash64("anchor", "hash")).otherwise(F.xxhash64("doc", "start"))
-    return fragments.repartition(content).mapInArrow(run, "anchor long, doc long, start long, windows int")
+    place = F.coalesce("anchor", F.xxhash64("doc", "start"))
+    if common:
+        place = F.when(F.col("anchor").isin(common), F.xxhash64("anchor", "hash")).otherwise(place)
+    return fragments.repartition(place).mapInArrow(run, "anchor long, doc long, start long, windows int")
 
 
 def repeated_windows(fragments: Iterator[pa.RecordBatch], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -260,8 +279,8 @@ def _in_runs(doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
     return {"doc": doc[first], "start": start[first], "windows": (start[last] - start[first] + 1).astype(np.int32)}
 
 
-def _sort_contested(fragments: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Runs of repeated windows among different ``fragments`` that share an anchor.
+def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated windows among fragments that share an anchor but differ.
 
     ``docs`` has ``__row`` and ``text``; all its columns pass through the join, so
     that Spark can shuffle the texts once for this join and the caller's.
@@ -313,8 +332,8 @@ def _sort_contested(fragments: DataFrame, docs: DataFrame, length: int) -> DataF
         yield from settled
 
     names, kinds = ["anchor", "doc", "start", "windows", "text"], [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    contested = fragments.groupBy("anchor").agg(F.count("*").alias("fragments")).where("fragments > 1")
-    marked = fragments.join(contested, "anchor").withColumn("crowded", F.col("fragments") > _CROWDED)
+    crowded = contested.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") > _CROWDED)
+    marked = contested.join(crowded, "anchor", "left").withColumn("crowded", F.col("fragments").isNotNull())
     by_doc = marked.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
     texts = docs.join(by_doc, "__row").mapInArrow(cut, "anchor long, doc long, start long, windows int, text binary")
     dealt = texts.repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("doc", "start")
@@ -340,7 +359,7 @@ def _with_repeats(docs: DataFrame, length: int) -> DataFrame:
     # Never null, so that no join adds a filter and both shuffle the same texts.
     docs = docs.withColumn("__row", F.coalesce("__row", F.lit(0).cast("long")))
     keyed = docs.select(F.col("__row").alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    settled = stored(_settle_fragments(_find_fragments(keyed, length)), "text-fragments")
+    settled = stored(_settle_fragments(_find_fragments(keyed, length), _common_anchors(keyed, length)), "text-fragments")
     repeats = settled.where("anchor is null").drop("anchor").union(_sort_contested(settled.where("anchor is not null"), docs, length))
     by_doc = repeats.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("start", "windows")).alias("__repeats"))
     return docs.join(by_doc, "__row", "left").drop("__row")

@@ -61,6 +61,25 @@ def test_common_passage_is_divided_and_sorted_in_short_runs(spark, monkeypatch):
         assert bytes(row["text"]) == wanted[row["doc_id"]]
 
 
+def test_a_string_in_most_texts_is_no_single_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "_SAMPLED_TEXTS", 1.0)
+    random = np.random.default_rng(2)
+    letters = lambda count: "".join(random.choice(list("abcdefgh"), count))
+    # Made-up texts: one string stands in all of them, each time in other surroundings.
+    common = letters(60)
+    rows = [(i, letters(80) + common + letters(80)) for i in range(300)] + [(300, letters(5) + common + letters(70))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    keyed = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text"))
+    anchors = repeated_text._common_anchors(keyed, 100)
+    assert anchors
+    settled = repeated_text._settle_fragments(repeated_text._find_fragments(keyed, 100), anchors)
+    shares = settled.where(F.col("anchor").isin(anchors)).groupBy("anchor", F.spark_partition_id()).count().groupBy("anchor").agg((F.max("count") / F.sum("count")).alias("share"))
+    assert all(row["share"] < 0.5 for row in shares.collect())
+    wanted = _without_repeats(rows, 50)
+    for row in remove_repeated_text(docs, 50).collect():
+        assert bytes(row["text"]) == wanted[row["doc_id"]]
+
+
 def test_suffixes_come_sorted_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sorting, "CHUNK", 5)
     text = b"banana bandana banana\xffabracadabra banana"
