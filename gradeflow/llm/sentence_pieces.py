@@ -77,6 +77,8 @@ class OffsetEncoder:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self._sizes = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in model.pieces], np.uint16)
+        symbols = sorted((p.piece.encode() for p in model.pieces if p.type == kinds.USER_DEFINED), key=len, reverse=True)
+        self._symbols = re.compile(b"|".join(map(re.escape, symbols))) if symbols else None
         self._by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in model.pieces)
         self._ids: dict[str, bytes] = {}
         self._lengths: dict[str, bytes] = {}
@@ -87,10 +89,12 @@ class OffsetEncoder:
         if self._map:
             parts, origins, at = [], [], 0
             while at < len(source):
-                length, new = self._map.longest(source, at) or (0, b"")
+                symbol = self._symbols and self._symbols.match(source, at)
+                length, new = (0, b"") if symbol else self._map.longest(source, at) or (0, b"")
                 if not length:
-                    length = 1
-                    while at + length < len(source) and source[at + length] & 0xC0 == 0x80:
+                    # A symbol of the model's own stays as it is, and so does an unknown character.
+                    length = len(symbol[0]) if symbol else 1
+                    while not symbol and at + length < len(source) and source[at + length] & 0xC0 == 0x80:
                         length += 1
                     new = source[at : at + length]
                     origins.extend(range(at, at + length))
@@ -113,6 +117,10 @@ class OffsetEncoder:
         result = changed.tobytes().decode()
         mark = SPACE if self._rules.escape_whitespaces else " "
         result = result.replace(" ", mark)
+        if self._rules.remove_extra_whitespaces:
+            ended = len(result.encode())
+            result = result.rstrip(mark)
+            origin = origin[: len(origin) - (ended - len(result.encode()))]
         if self._rules.add_dummy_prefix and result:
             result, origin = mark + result, np.concatenate([np.full(len(mark.encode()), origin[0]), origin])
         return result, origin
@@ -121,8 +129,8 @@ class OffsetEncoder:
         unknown = self._pieces.unk_id()
         for word, ids in zip(words, self._pieces.encode(words, num_threads=1)):
             if unknown in ids:
-                proto = self._pieces.encode(word, out_type="immutable_proto")
-                lengths = np.array([len(piece.surface.encode()) for piece in proto.pieces], np.uint16)
+                # Unknown characters come back as they are.
+                lengths = np.array([len(piece.encode()) for piece in self._pieces.encode(word, out_type=str)], np.uint16)
             else:
                 lengths = self._sizes[ids]
             self._ids[word], self._lengths[word] = np.array(ids, "<u4").tobytes(), lengths.tobytes()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.llm.components import connected_components
-from gradeflow.llm.storage import slices, stored, with_row_key
+from gradeflow.llm.storage import have_own_ids, slices, stored, with_row_key
 from gradeflow.session import table_path
 
 BITS = 64
@@ -20,6 +20,8 @@ BITS = 64
 SEED = 42
 #: Fingerprints that share a block are compared pair by pair up to this many.
 PAIRED_BLOCK = 64
+#: Fingerprints that this share of all rows have find their group by broadcast; at most its inverse can.
+COMMON_SHARE = 0.0001
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -121,12 +123,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2) ->
     if distance not in (1, 2):
         raise ValueError("distance must be 1 or 2 bits")
     marked = stored(fingerprints(docs, words), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
     groups = connected_components(_links(distinct.where("id is not null"), distance))
     labelled = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+        "fingerprint", F.coalesce("component", "id").alias("component_id"), "rows"
     )
-    return marked.join(labelled, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labelled = stored(labelled, "fingerprint-groups")
+    least = max(COMMON_SHARE * marked.count(), 2)
+    common = F.broadcast(labelled.where(F.col("rows") >= least))
+    rare = marked.join(common, "fingerprint", "left_anti").join(labelled.where(F.col("rows") < least), "fingerprint")
+    return marked.join(common, "fingerprint").union(rare).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
@@ -138,7 +144,9 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, distance: int = 2) -> Da
     keyed = with_row_key(docs, "__row", nulls_first=False)
     groups = near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), words, distance)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
-    return keyed.join(stored(first, "kept-documents"), "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
+    kept = keyed.join(stored(first, "kept-documents"), "__row", "left_semi")
+    # Rows share a key only if they agree in id and text.
+    return (kept if have_own_ids(docs) else kept.dropDuplicates(["__row"])).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def have_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` and none shares it."""
+    counts = docs.groupBy(F.col("doc_id").cast("long").alias("name")).agg(F.count("*").alias("rows"))
+    return counts.where("name is null or rows > 1").isEmpty()
+
+
 def with_row_key(docs: DataFrame, key: str, nulls_first: bool) -> DataFrame:
     """``docs`` with a column ``key``, a long in the order of ``doc_id`` that tells different rows apart.
 
@@ -29,8 +35,7 @@ def with_row_key(docs: DataFrame, key: str, nulls_first: bool) -> DataFrame:
     numbered by ``doc_id`` and text, so only rows that agree in both share a key.
     """
     name = F.col("doc_id").cast("long")
-    counts = docs.groupBy(name.alias("name")).agg(F.count("*").alias("rows"))
-    if counts.where("name is null or rows > 1").isEmpty():
+    if have_own_ids(docs):
         return docs.withColumn(key, name)
     digest = F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256)
     order = F.col("__name").asc_nulls_first() if nulls_first else F.col("__name").asc_nulls_last()

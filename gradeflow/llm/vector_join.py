@@ -12,6 +12,8 @@ larger than the whole distance, so nothing is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from gradeflow.session import table_path
 
 LEADING = 8
 BLOCK_ROWS = 1024
+#: Blocks meet in grid cells along so many of the leading directions.
+MEETING_DIRECTIONS = 3
 #: Two runs of at most this many vectors are compared outright.
 COMPARED_ROWS = 128
 #: Room for rounding when boxes are compared.
@@ -192,23 +196,37 @@ def _spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[root != np.arange(len(nodes))], nodes[root[root != np.arange(len(nodes))]]
 
 
-def _join_blocks(blocks: DataFrame, least: float, epsilon: float) -> DataFrame:
-    """Per block pair and vector its number of links, and links that keep all groups together."""
+def near_block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """Pairs ``block, block_2`` of one label whose boxes come within ``epsilon`` of each other, once each.
+
+    Blocks meet in the cells that their boxes cover in the first directions, one
+    of each pair with ``epsilon`` around it. Of the cells that both cover, the
+    lowest counts.
+    """
     outline = blocks.select("block", "label", "size", "low", "high")
     other = outline.select(*(F.col(c).alias(f"{c}_2") for c in outline.columns))
+    cell = lambda column, place, more: F.floor(F.coalesce(F.get(column, F.lit(place)), F.lit(0.0)) / epsilon + more).cast("int")
+    keys, lowest = [(F.col("label") == F.col("label_2")) & (F.col("size") == F.col("size_2"))], []
+    for i in range(MEETING_DIRECTIONS if epsilon else 0):
+        outline = outline.withColumn(f"from{i}", cell("low", i, 0)).withColumn(f"cell{i}", F.explode(F.sequence(f"from{i}", cell("high", i, 0))))
+        other = other.withColumn(f"from{i}_2", cell("low_2", i, -1 - _SLACK)).withColumn(
+            f"cell{i}_2", F.explode(F.sequence(f"from{i}_2", cell("high_2", i, 1 + _SLACK)))
+        )
+        keys.append(F.col(f"cell{i}") == F.col(f"cell{i}_2"))
+        lowest.append(F.col(f"cell{i}") == F.greatest(f"from{i}", f"from{i}_2"))
     gap = F.zip_with(
         F.zip_with("low", "high_2", lambda x, y: x - y),
         F.zip_with("low_2", "high", lambda x, y: x - y),
         lambda x, y: F.greatest(x, y, F.lit(0.0)),
     )
     distance = F.aggregate(gap, F.lit(0.0), lambda total, x: total + x * x)
-    pairs = outline.join(
-        other,
-        (F.col("label") == F.col("label_2"))
-        & (F.col("size") == F.col("size_2"))
-        & (F.col("block") <= F.col("block_2"))
-        & (distance <= epsilon**2 + _SLACK),
-    ).select("block", "block_2")
+    near = (F.col("block") <= F.col("block_2")) & (distance <= epsilon**2 + _SLACK)
+    return outline.join(other, reduce(and_, [*keys, *lowest, near])).select("block", "block_2")
+
+
+def _join_blocks(blocks: DataFrame, least: float, epsilon: float) -> DataFrame:
+    """Per block pair and vector its number of links, and links that keep all groups together."""
+    pairs = near_block_pairs(blocks, epsilon)
     content = F.struct("ids", "copies", "leading", "units")
     both = pairs.join(blocks.select("block", content.alias("left")), "block").join(
         blocks.select(F.col("block").alias("block_2"), content.alias("right")), "block_2"

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from gradeflow.llm import induced_sorting, repeated_text
 from gradeflow.llm.host_rules import judge_documents, keep_good_documents
@@ -72,9 +74,16 @@ def test_a_string_in_most_texts_is_no_single_tasks(spark, monkeypatch):
     keyed = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text"))
     anchors = repeated_text._common_anchors(keyed, 100)
     assert anchors
-    settled = repeated_text._settle_fragments(repeated_text._find_fragments(keyed, 100), anchors)
-    shares = settled.where(F.col("anchor").isin(anchors)).groupBy("anchor", F.spark_partition_id()).count().groupBy("anchor").agg((F.max("count") / F.sum("count")).alias("share"))
-    assert all(row["share"] < 0.5 for row in shares.collect())
+    # Such few rows would otherwise be put together in one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        settled = repeated_text._settle_fragments(repeated_text._find_fragments(keyed, 100), anchors)
+        dealt = settled.where(F.col("anchor").isin(anchors)).select("anchor", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for anchor in anchors:
+        tasks = Counter(row["task"] for row in dealt if row["anchor"] == anchor)
+        assert max(tasks.values()) < sum(tasks.values()) / 2
     wanted = _without_repeats(rows, 50)
     for row in remove_repeated_text(docs, 50).collect():
         assert bytes(row["text"]) == wanted[row["doc_id"]]
@@ -186,3 +195,25 @@ def test_empty_tables_give_no_rows(made_up_docs):
     nothing = learn_languages(empty.selectExpr("*", "source as lang"))
     for result in (remove_repeated_text(empty), near_duplicate_groups(empty), judge_documents(empty), identify_languages(empty, nothing)):
         assert result.count() == 0
+
+
+def test_fingerprints_and_groups_follow_their_definition(spark, monkeypatch):
+    monkeypatch.setattr("gradeflow.llm.simhash.COMMON_SHARE", 0.05)
+    words = [f"w{i}" for i in range(60)]
+    # Made-up texts: most are copies of one, one of them in capitals; some have few words or none.
+    rows = [(i, " ".join(words)) for i in range(30)] + [(30, "W0 " + "\t".join(words[1:])), (31, "one two"), (32, None), (33, " \n"), (34, "w1 w2 w3 w4")]
+    rows += [(40 + i, " ".join(words[i:] + words[:i])) for i in range(1, 12)]
+
+    def mark(text):
+        tokens = (text or "").lower().split()
+        shingles = [" ".join(tokens[i : i + 3]) for i in range(max(len(tokens) - 2, 1))] if tokens else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    marks = {name: mark(text) for name, text in rows}
+    group = {name: name for name in marks}
+    for _ in marks:
+        for a in marks:
+            group[a] = min(group[b] for b in marks if (marks[a] ^ marks[b]).bit_count() <= 2)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["fingerprint"] % 2**64, row["component_id"]) for row in found) == sorted((n, marks[n], group[n]) for n in marks)

@@ -7,15 +7,16 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from gradeflow.llm.frame_of_reference import decode_ids, encode_ids
 from gradeflow.llm.packing import pack_documents, packing_patterns
 from gradeflow.llm.reply_trees import conversation_turns, format_reply_trees, trained_text
-from gradeflow.llm.sentence_pieces import decode_documents, encode_documents
+from gradeflow.llm.sentence_pieces import OffsetEncoder, decode_documents, encode_documents
 from gradeflow.llm.token_files import read_token_files, write_token_files
 from gradeflow.llm.token_ids import TextEncoder, tokenizer_file
-from gradeflow.llm.vector_join import near_duplicate_vectors
+from gradeflow.llm.vector_join import near_block_pairs, near_duplicate_vectors
 from gradeflow.llm.word_models import _quantised, learn_word_model, score_texts
 
 
@@ -79,6 +80,56 @@ def test_pieces_equal_the_library_and_lead_back_to_the_text(made_up_docs):
         assert np.frombuffer(row["ends"], "<u4")[-1] == len(text.encode())
 
 
+def _changed_model(path, folder, name, byte_fallback, extra_spaces):
+    """The model with a character map and symbols of its own, and with or without pieces for single bytes."""
+    with open(path, "rb") as file:
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    model.normalizer_spec.CopyFrom(
+        sentencepiece_model_pb2.NormalizerSpec.FromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec())
+    )
+    model.normalizer_spec.add_dummy_prefix = True
+    model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = extra_spaces
+    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+    for piece, symbol in zip([p for p in model.pieces if p.type == kinds.NORMAL][-3:], ("<X>", "ＡＢ", "<X>Ⅷ")):
+        piece.piece, piece.type = symbol, kinds.USER_DEFINED
+    if not byte_fallback:
+        model.trainer_spec.byte_fallback = False
+        for piece in model.pieces:
+            if piece.type == kinds.BYTE:
+                piece.type = kinds.UNUSED
+    found = folder / name
+    found.write_bytes(model.SerializeToString())
+    return str(found)
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("extra_spaces", [True, False])
+def test_pieces_of_unusual_models_equal_the_library(tmp_path, byte_fallback, extra_spaces):
+    path = _changed_model(tokenizer_file("piece_bpe_32k.model"), tmp_path, "changed.model", byte_fallback, extra_spaces)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    random = np.random.default_rng(6)
+    parts = ["<X>", "ＡＢ", "Ⅷ", "ＡＣ", "▁", " ", "  ", "ﬁ", "e\u0301", "É", "word", "\U0001f642", "한", "\t", "<", "%"]
+    # Made-up strings of parts that the map changes, symbols that it must not, and marks and blanks.
+    texts = ["", "▁", " ▁ ", *("".join(random.choice(parts, random.integers(1, 9))) for _ in range(1500))]
+    for text, (ids, ends) in zip(texts, OffsetEncoder(path).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text), repr(text)
+        places = np.frombuffer(ends, "<u4")
+        assert (np.diff(places.astype(int)) >= 0).all() and (not len(places) or places[-1] <= len(text.encode()))
+
+
+def test_near_blocks_are_paired_once(spark):
+    random = np.random.default_rng(8)
+    low = random.random((150, 4)) * 3
+    high = low + random.random((150, 4)) * 0.6
+    rows = [(i, str(i % 2), 4, a.tolist(), b.tolist()) for i, (a, b) in enumerate(zip(low, high))]
+    blocks = spark.createDataFrame(rows, "block long, label string, size int, low array<double>, high array<double>")
+    found = [tuple(row) for row in near_block_pairs(blocks, 0.3).collect()]
+    gap = np.maximum(np.maximum(low[:, None] - high[None], low[None] - high[:, None]), 0)
+    near = (gap**2).sum(axis=2) <= 0.3**2 + 1e-6
+    assert sorted(found) == [(i, j) for i in range(150) for j in range(i, 150) if near[i, j] and i % 2 == j % 2]
+
+
 def test_vector_groups_match_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(6, 16))
