@@ -143,8 +143,9 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, distance: int = 2) -> Da
     """
     keyed = with_row_key(docs, "__row", nulls_first=False)
     groups = near_duplicate_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), words, distance)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
-    kept = keyed.join(stored(first, "kept-documents"), "__row", "left_semi")
+    # Mostly few documents go, so their keys are small beside the texts.
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row"))
+    kept = keyed.join(stored(others, "near-duplicates"), "__row", "left_anti")
     # Rows share a key only if they agree in id and text.
     return (kept if have_own_ids(docs) else kept.dropDuplicates(["__row"])).select(*docs.columns)
 
