@@ -36,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without strings of 100 bytes that stand in an earlier one."""
-    return shorten_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    # Without the old length, which nothing reads, all steps share one shuffle of the texts.
+    shorter = shorten_documents(docs.drop("n_chars"))
+    return shorter.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
