@@ -59,18 +59,21 @@ def overlapping_words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", buffer=padded, strides=(1,))
 
 
-def hash_words(data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes and length; ``words`` are the data's ``overlapping_words``."""
-    hashes = _eight_bytes(words, starts, lengths) * _MIX + lengths.astype(np.uint64)
+def hash_words(data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, mix: np.uint64 = _MIX) -> np.ndarray:
+    """A 64-bit hash of each word's bytes and length; ``words`` are the data's ``overlapping_words``.
+
+    Each odd ``mix`` gives another hash function.
+    """
+    hashes = _eight_bytes(words, starts, lengths) * mix + lengths.astype(np.uint64)
     longer = np.flatnonzero((lengths > 8) & (lengths <= SHORT_WORD))
     done = 8
     while len(longer):
         mixed = hashes[longer] ^ (hashes[longer] >> np.uint64(29))
-        hashes[longer] = (mixed + _eight_bytes(words, starts[longer] + done, lengths[longer] - done)) * _MIX
+        hashes[longer] = (mixed + _eight_bytes(words, starts[longer] + done, lengths[longer] - done)) * mix
         done += 8
         longer = longer[lengths[longer] > done]
     for i in np.flatnonzero(lengths > SHORT_WORD):
-        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + lengths[i]])
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + lengths[i]], seed=int(mix))
     return hashes ^ (hashes >> np.uint64(32))
 
 

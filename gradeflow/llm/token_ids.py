@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from gradeflow.llm.text_scan import hash_words, overlapping_words
 
 #: Environment variable naming the folder of tokenizer files on every machine.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -19,8 +23,11 @@ _ID = np.dtype("<u4")
 _TWO_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĲ-ʯ]*)([\x00-\x7f]*)")
 #: Words whose ids tell whether a tokenizer can take words in these two parts.
 _SAMPLES = [("Ab", "."), ("Été", "'s"), ("naïve", "%%%"), ("x", "-1")]
-#: How byte-level tokenizers write a space.
-_CODED_SPACE = "Ġ"
+#: How byte-level tokenizers write each byte: as its Latin-1 character if that is visible, else as the next from 256 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_CODED_BYTES = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+#: Gives the second hash by which a remembered word is checked.
+_CHECK_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def tokenizer_file(name: str) -> str:
@@ -33,8 +40,9 @@ class TextEncoder:
 
     The tokenizer must drop white space between words, so that a text's ids are
     its words' ids one after another. Each word is then encoded once and
-    remembered. When the memory is full, a new one takes over the words that
-    still occur, and the old one goes when that is full too. A tokenizer that
+    remembered by its hash, with a second hash as a check: texts with a word that
+    fails it are encoded whole. When the memory is full, a new one takes over the
+    words that still occur, and the old one goes when that is full too. A tokenizer that
     lower-cases, parts letters from what follows them and codes bytes gets a new
     word in two parts: fewer are new, and letters go straight to the model.
     """
@@ -43,11 +51,11 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._end = np.array([end_id], _ID).tobytes()
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known: dict[int, bytes] = {}
+        self._older: dict[int, bytes] = {}
         self._parts: dict[str, bytes] = {"": b""}
+        self._older_parts: dict[str, bytes] = {}
         self._in_parts = self._encode(["".join(parts) for parts in _SAMPLES]) == self._encode_parts(
             [run.lower() for run, _ in _SAMPLES], [other for _, other in _SAMPLES]
         )
@@ -63,41 +71,77 @@ class TextEncoder:
         """The ids of runs of small letters, which need no rewriting or splitting."""
         if not runs:
             return []
-        coded = self._bytes.pre_tokenize_str(" ".join(runs))[0][0].split(_CODED_SPACE)
+        coded = codecs.charmap_decode(" ".join(runs).encode(), "strict", _CODED_BYTES)[0].split(_CODED_BYTES[ord(" ")])
         found = ([token.id for token in self._model.tokenize(run)] for run in coded)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     def _encode_parts(self, runs: list[str], others: list[str]) -> list[bytes]:
         """The ids of words given as their leading small letters and what follows."""
         if len(self._parts) > _REMEMBERED_WORDS:
-            self._parts = {"": b""}
-        new = list(set(runs).difference(self._parts))
-        self._parts.update(zip(new, self._encode_letters(new)))
-        new = list(set(others).difference(self._parts))
-        self._parts.update(zip(new, self._encode(new)))
+            self._parts, self._older_parts = {"": b""}, self._parts
+        for parts, encode in ((runs, self._encode_letters), (others, self._encode)):
+            missing = set(parts).difference(self._parts)
+            self._parts.update((part, self._older_parts[part]) for part in missing.intersection(self._older_parts))
+            new = list(missing.difference(self._older_parts))
+            self._parts.update(zip(new, encode(new)))
         return [self._parts[run] + self._parts[other] for run, other in zip(runs, others)]
 
-    def _learn(self, words: list[str]) -> None:
-        whole, split, runs, others = [], [], [], []
-        for word in words:
-            match = _TWO_PARTS.fullmatch(word) if self._in_parts else None
-            if match:
-                end = match.end(1)
-                split.append(word), runs.append(word[:end].lower()), others.append(word[end:])
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that are not remembered."""
+        matches = [_TWO_PARTS.fullmatch(word) if self._in_parts else None for word in words]
+        split = [match.groups() for match in matches if match]
+        in_parts = iter(self._encode_parts([run.lower() for run, _ in split], [other for _, other in split]))
+        whole = iter(self._encode([word for word, match in zip(words, matches) if not match]))
+        return [next(in_parts if match else whole) for match in matches]
+
+    def _look_up(self, keys: list[int], checks: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> list[bytes]:
+        """What is remembered of each key; ``words`` gives the words at some places, to encode new ones."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known, self._older = {}, self._known
+        found = list(map(self._known.get, keys))
+        new = []
+        for place in [place for place, held in enumerate(found) if held is None]:
+            held = self._older.get(keys[place])
+            if held is None:
+                new.append(place)
             else:
-                whole.append(word)
-        self._known.update(zip(split, self._encode_parts(runs, others)))
-        self._known.update(zip(whole, self._encode(whole)))
+                found[place] = self._known[keys[place]] = held
+        marks = checks[new].astype("<u8").tobytes()
+        for i, (place, ids) in enumerate(zip(new, self._encode_words(words(np.array(new, np.int64))))):
+            found[place] = self._known[keys[place]] = marks[8 * i : 8 * i + 8] + ids
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null counts as empty), each ended by the end id."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
-        missing = set().union(*split).difference(self._known)
-        self._known.update((word, self._older[word]) for word in missing.intersection(self._older))
-        self._learn(list(missing.difference(self._older)))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
+        raw = [(text or "").encode() for text in texts]
+        joined = b"".join(part for text in raw for part in (text, b"\n"))
+        data = np.frombuffer(joined, np.uint8)
+        inside = np.concatenate([[False], (data != ord(" ")) & (data != ord("\n"))])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        eights = overlapping_words(data)
+        codes, keys = pd.factorize(hash_words(data, eights, starts, ends - starts))
+        checks = hash_words(data, eights, starts, ends - starts, _CHECK_MIX)
+        one = np.empty(len(keys), np.int64)
+        one[codes] = np.arange(len(codes))
+
+        def words(places: np.ndarray) -> list[str]:
+            return [joined[low:high].decode() for low, high in zip(starts[one[places]].tolist(), ends[one[places]].tolist())]
+
+        # A remembered word is its check, as long as two ids, and its ids.
+        found = self._look_up(keys.tolist(), checks[one], words)
+        table = np.frombuffer(b"".join(found), _ID)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // _ID.itemsize
+        first = np.cumsum(sizes) - sizes
+        held = table[first] | table[first + 1].astype(np.uint64) << np.uint64(32)
+        if not np.array_equal(held[codes], checks):
+            return [ids + self._end for ids in self._encode([text or "" for text in texts])]
+        counts = (sizes - 2)[codes]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        ids = table[np.arange(before[-1]) + np.repeat((first + 2)[codes] - before[:-1], counts)].tobytes()
+        borders = np.cumsum([len(text) + 1 for text in raw])
+        cuts = [0, *(before[np.searchsorted(starts, borders)] * _ID.itemsize).tolist()]
+        return [ids[low:high] + self._end for low, high in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

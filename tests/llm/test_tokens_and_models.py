@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+from gradeflow.llm import token_ids
 from gradeflow.llm.frame_of_reference import decode_ids, encode_ids
 from gradeflow.llm.packing import pack_documents, packing_patterns
 from gradeflow.llm.reply_trees import conversation_turns, format_reply_trees, trained_text
 from gradeflow.llm.sentence_pieces import OffsetEncoder, decode_documents, encode_documents
+from gradeflow.llm.text_scan import hash_words
 from gradeflow.llm.token_files import read_token_files, write_token_files
 from gradeflow.llm.token_ids import TextEncoder, tokenizer_file
 from gradeflow.llm.vector_join import near_block_pairs, near_duplicate_vectors
@@ -39,6 +41,23 @@ def test_words_in_parts_get_the_tokenizers_own_ids():
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], text
 
 
+def test_words_with_equal_hashes_get_their_own_ids(monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = ["One text, and another.", None, "", "  Straße\n\nnaïve  ", "x" * 300, "another text"]
+    wanted = TextEncoder(path, 1).encode(texts)
+    for batch in (texts, texts[::-1]):
+        ids = [Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids for text in batch]
+        assert [np.frombuffer(found, "<u4").tolist() for found in TextEncoder(path, 1).encode(batch)] == [[*of, 1] for of in ids]
+
+    def crowded(data, words, starts, lengths, *mix):
+        return hash_words(data, words, starts, lengths, *mix) if mix else np.zeros(len(starts), np.uint64)
+
+    monkeypatch.setattr(token_ids, "hash_words", crowded)
+    encoder = TextEncoder(path, 1)
+    assert encoder.encode(texts) == wanted
+    assert encoder.encode(texts[4:]) == wanted[4:]
+
+
 def test_token_files_and_packing_hold_every_id(made_up_docs, spark, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
