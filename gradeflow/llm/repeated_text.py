@@ -71,7 +71,8 @@ def text_fragments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.
     ``ends`` says where each text ends; no window crosses an end.
     """
     values, powers = _hash_tables()
-    size, gram = len(text), max(length // 3, 1)
+    # Phrases shorter than half a window are common, and mostly without a repeat around them.
+    size, gram = len(text), max(length // 2, 1)
     owner_end = np.repeat(ends, np.diff(ends, prepend=0))
     windows = size - length + 1
     if windows <= 0:

@@ -89,6 +89,15 @@ def test_a_string_in_most_texts_is_no_single_tasks(spark, monkeypatch):
         assert bytes(row["text"]) == wanted[row["doc_id"]]
 
 
+def test_common_phrases_are_no_reason_to_compare_texts(spark):
+    random = np.random.default_rng(5)
+    letters = lambda count: "".join(random.choice(list("abcdefgh"), count))
+    # Made-up texts that share a phrase far shorter than what counts as repeated.
+    phrase = letters(40)
+    docs = spark.createDataFrame([(i, (letters(90) + phrase + letters(90)).encode()) for i in range(200)], "doc long, text binary")
+    assert repeated_text._settle_fragments(repeated_text._find_fragments(docs, 100), []).count() == 0
+
+
 def test_suffixes_come_sorted_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sorting, "CHUNK", 5)
     text = b"banana bandana banana\xffabracadabra banana"
