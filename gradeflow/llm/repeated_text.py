@@ -44,8 +44,10 @@ _COMBINED = 1 << 20
 _SAMPLED_TEXTS = 0.01
 _COMMON_SHARE = 0.0001
 _FEWEST_SAMPLED = 20
-#: An anchor with more contested fragments than this is divided by its windows.
+#: An anchor with more contested fragments than this is divided by its windows, if it
+#: also has this share of them all: a smaller one fits a task, and dividing costs more.
 _CROWDED = 1000
+_CROWDED_SHARE = 0.0005
 #: A task compares so many windows of crowded anchors before it passes them on.
 _COMPARED = 200_000
 _FRAGMENTS = "anchor long, hash long, doc long, start long, windows int"
@@ -280,6 +282,12 @@ def _in_runs(doc: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
     return {"doc": doc[first], "start": start[first], "windows": (start[last] - start[first] + 1).astype(np.int32)}
 
 
+def _crowded_anchors(contested: DataFrame) -> DataFrame:
+    """Anchors with too many contested ``fragments`` for one task."""
+    least = max(_CROWDED, _CROWDED_SHARE * contested.count())
+    return contested.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") > least)
+
+
 def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Runs of repeated windows among fragments that share an anchor but differ.
 
@@ -333,8 +341,7 @@ def _sort_contested(contested: DataFrame, docs: DataFrame, length: int) -> DataF
         yield from settled
 
     names, kinds = ["anchor", "doc", "start", "windows", "text"], [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    crowded = contested.groupBy("anchor").agg(F.count("*").alias("fragments")).where(F.col("fragments") > _CROWDED)
-    marked = contested.join(crowded, "anchor", "left").withColumn("crowded", F.col("fragments").isNotNull())
+    marked = contested.join(_crowded_anchors(contested), "anchor", "left").withColumn("crowded", F.col("fragments").isNotNull())
     by_doc = marked.groupBy(F.col("doc").alias("__row")).agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
     texts = docs.join(by_doc, "__row").mapInArrow(cut, "anchor long, doc long, start long, windows int, text binary")
     dealt = texts.repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("doc", "start")

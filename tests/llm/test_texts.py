@@ -98,6 +98,15 @@ def test_common_phrases_are_no_reason_to_compare_texts(spark):
     assert repeated_text._settle_fragments(repeated_text._find_fragments(docs, 100), []).count() == 0
 
 
+def test_an_anchor_is_divided_only_if_it_would_fill_a_task(spark):
+    # Made-up fragments: one anchor has 1,500 of them, another 9,000 of three million.
+    anchor = F.when(F.col("id") < 1500, -1).when(F.col("id") < 10_500, -2).otherwise(F.col("id"))
+    fragments = spark.range(3_000_000).select(anchor.alias("anchor"))
+    assert [row["anchor"] for row in repeated_text._crowded_anchors(fragments).collect()] == [-2]
+    few = fragments.where("anchor < 20000")
+    assert {row["anchor"] for row in repeated_text._crowded_anchors(few).collect()} == {-1, -2}
+
+
 def test_suffixes_come_sorted_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sorting, "CHUNK", 5)
     text = b"banana bandana banana\xffabracadabra banana"
