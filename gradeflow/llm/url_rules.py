@@ -7,6 +7,8 @@ under which labelled pages are mostly bad.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ CURATED = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bloc
 LEAST_SUPPORT = 0.001
 FEWEST_URLS = 20
 LEAST_CONFIDENCE = 0.8
-#: A URL takes part in mining with its most telling tokens, so that long paths cannot
-#: make exponentially many combinations. Rules are matched against all tokens.
-MINED_TOKENS = 10
+#: All combinations are listed while no URL has more common tokens than this. Longer
+#: paths would make exponentially many, so only those that no shorter one covers are then.
+LISTED_TOKENS = 10
 #: Stands for "bad" among a URL's tokens; no token contains a blank.
 _BAD = "is bad"
 
@@ -53,11 +55,52 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, words)), lambda token: (F.length(token) > 1) & ~F.contains(token, F.lit(" ")))
 
 
+def shortest_combinations(baskets: DataFrame, fewest: float) -> DataFrame:
+    """Frequent confident combinations of ``tokens`` without a smaller one among them.
+
+    Every URL that any frequent confident combination fits is fitted by one of
+    these. Combinations grow by one token at a time. One that is confident grows no
+    further, nor does one that fits the same URLs as a part of it: whatever it
+    could grow to is as confident without the token that makes no difference.
+    """
+    rows = baskets.count()
+    alike = baskets.groupBy(F.array_sort("tokens").alias("tokens")).agg(F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls"))
+    held = stored(alike, "url-combinations").select("*", F.explode("tokens").alias("token")).withColumn("chosen", F.array("token"))
+    parts = baskets.sparkSession.createDataFrame([([], rows)], "part array<string>, part_urls long")
+    found = []
+    while True:
+        counted = held.groupBy("chosen").agg(F.sum("urls").alias("urls"), F.sum("bad_urls").alias("bad_urls")).where(F.col("bad_urls") >= fewest)
+        grown = (
+            counted.select("*", F.explode("chosen").alias("token"))
+            .withColumn("part", F.filter("chosen", lambda token: token != F.col("token")))
+            .join(parts, "part")
+            .groupBy("chosen", "urls", "bad_urls")
+            .agg(F.count("*").alias("parts"), F.min("part_urls").alias("part_urls"))
+            .where(F.col("parts") == F.size("chosen"))
+            .withColumn("confidence", F.col("bad_urls") / F.col("urls"))
+        )
+        grown = stored(grown, "url-combinations")
+        sure = F.col("confidence") >= LEAST_CONFIDENCE
+        found.append(grown.where(sure).select(F.col("chosen").alias("tokens"), "confidence", (F.col("bad_urls") / rows).alias("support")))
+        unsure = grown.where(~sure & (F.col("urls") < F.col("part_urls")))
+        if unsure.isEmpty():
+            return reduce(DataFrame.union, found)
+        parts = unsure.select(F.col("chosen").alias("part"), F.col("urls").alias("part_urls"))
+        held = (
+            held.join(unsure.select("chosen"), "chosen")
+            .withColumn("token", F.explode(F.filter("tokens", lambda token: token > F.element_at("chosen", -1))))
+            .withColumn("chosen", F.array_append("chosen", F.col("token")))
+        )
+        held = stored(held, "url-combinations")
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that mark bad URLs, from rows of ``url`` and boolean ``bad``.
 
     Returns ``tokens``, their least common one as ``anchor``, ``confidence`` and
-    ``support``. Rows without a label or token are ignored.
+    ``support``. Rows without a label or token are ignored. If a URL has more than
+    ``LISTED_TOKENS`` common tokens, combinations that hold a smaller one of the
+    result are left out; the others fit the same URLs.
     """
     urls = stored(
         labelled.where("bad is not null").select(url_tokens(*url_parts(F.col("url"))).alias("tokens"), "bad").where("size(tokens) > 0"),
@@ -72,22 +115,23 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
         .where(F.col("bad_urls") >= fewest),
         "url-tokens",
     )
-    telling = F.struct((-F.col("bad_urls") / F.col("urls")).alias("share"), "urls", "token")
     baskets = (
         urls.withColumn("row", F.monotonically_increasing_id())
         .select("row", "bad", F.explode("tokens").alias("token"))
         .join(common, "token")
         .groupBy("row", "bad")
-        .agg(F.slice(F.array_sort(F.collect_list(telling)), 1, MINED_TOKENS)["token"].alias("tokens"))
-        .select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items"))
+        .agg(F.collect_list("token").alias("tokens"))
     )
-    # Support counts against the rows mined, which are those with a common token.
     baskets = stored(baskets, "url-baskets")
-    support = min(1.0, fewest / max(baskets.count(), 1))
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(baskets).associationRules
-    rules = stored(
-        found.where(F.col("consequent")[0] == _BAD).select(F.col("antecedent").alias("tokens"), "confidence", "support"), "url-rules"
-    )
+    if baskets.where(F.size("tokens") > LISTED_TOKENS).isEmpty():
+        # Support counts against the rows mined, which are those with a common token.
+        support = min(1.0, fewest / max(baskets.count(), 1))
+        items = baskets.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items"))
+        found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(items).associationRules
+        found = found.where(F.col("consequent")[0] == _BAD).select(F.col("antecedent").alias("tokens"), "confidence", "support")
+    else:
+        found = shortest_combinations(baskets, fewest)
+    rules = stored(found, "url-rules")
     anchors = (
         rules.select("tokens", F.explode("tokens").alias("token"))
         .join(common, "token")

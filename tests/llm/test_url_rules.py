@@ -85,7 +85,20 @@ def test_unknown_urls_follow_mined_rules(spark, labelled):
 
 def test_long_repeated_paths_do_not_multiply_combinations(spark):
     rows = [(f"http://spam.test/{'/'.join(f'word{w}' for w in range(60))}/{i}", True) for i in range(100)]
-    assert mine_rules(spark.createDataFrame(rows, LABELLED)).count() == 2**10 - 1
+    # Each common token is a rule of its own, and no longer rule is needed.
+    found = [tuple(row["tokens"]) for row in mine_rules(spark.createDataFrame(rows, LABELLED)).collect()]
+    assert sorted(found) == sorted([(".spam",), (".test",), *((f"/word{w}",) for w in range(60))])
+
+
+def test_long_paths_hide_no_combination(spark):
+    # Made-up pages: each of twelve folders is bad only together with pills.
+    folders = [f"a{i}" for i in range(12)]
+    rows = [(f"http://x.test/{'/'.join([*folders, last])}/{i}", last == "pills") for i in range(40) for last in ("pills", "books")]
+    rows += [(f"http://y.test/shop/{last}/{i}", False) for i in range(40) for last in ("pills", "news")]
+    found = [tuple(row["tokens"]) for row in mine_rules(spark.createDataFrame(rows, LABELLED)).collect()]
+    assert sorted(found) == sorted([(".x", "/pills"), *((f"/{folder}", "/pills") for folder in folders)])
+    urls = ["http://new.test/a3/pills", "http://new.test/a11/pills", "http://new.test/a3/books", "http://new.test/shop/pills"]
+    assert [row[-1] for row in verdicts(spark, urls, rows).values()] == ["block", "block", "allow", "allow"]
 
 
 def test_no_pages_give_no_rows(spark):
