@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import codecs
 import os
-import re
-import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,14 +18,12 @@ from gradeflow.llm.text_scan import hash_words, overlapping_words
 TOKENIZER_DIR = "TOKENIZER_DIR"
 _REMEMBERED_WORDS = 500_000
 _ID = np.dtype("<u4")
-#: Latin letters that stay one letter in lower case, then ASCII, which never joins the letter before it.
-_TWO_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĲ-ʯ]*)([\x00-\x7f]*)")
-#: Words whose ids tell whether a tokenizer can take words in these two parts.
+#: Words, in leading letters and the rest, whose ids tell whether a tokenizer can take words in these two parts.
 _SAMPLES = [("Ab", "."), ("Été", "'s"), ("naïve", "%%%"), ("x", "-1")]
 #: How byte-level tokenizers write each byte: as its Latin-1 character if that is visible, else as the next from 256 on.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _CODED_BYTES = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
-#: Gives the second hash by which a remembered word is checked.
+#: Gives the second hash by which equal words are checked.
 _CHECK_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -35,16 +32,121 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ[TOKENIZER_DIR], name)
 
 
+class _SameHash(Exception):
+    """Two different words share a hash."""
+
+
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all ranges, one range after another."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(firsts - before, sizes)
+
+
+def _distinct(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's number among the distinct ones, then where one of each stands, and its hash and check."""
+    eights = overlapping_words(data)
+    numbers, keys = pd.factorize(hash_words(data, eights, starts, lengths))
+    checks = hash_words(data, eights, starts, lengths, _CHECK_MIX)
+    one = np.empty(len(keys), np.int64)
+    one[numbers] = np.arange(len(numbers))
+    if not np.array_equal(checks[one][numbers], checks):
+        raise _SameHash
+    return numbers, one, keys, checks[one]
+
+
+def _letters_first(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word's leading letters end, and the text with these letters small where that keeps its length.
+
+    Only Latin letters count that stay one letter in lower case. What follows them
+    must be ASCII, which never joins the letter before it; other words have no
+    leading letters. A white space or line break follows each word.
+    """
+    small = data.copy()
+    small[(data >= ord("A")) & (data <= ord("Z"))] += 32
+    letters = (small >= ord("a")) & (small <= ord("z"))
+    # The two-byte code points from À to ʿ.
+    leads = np.flatnonzero((data >= 0xC3) & (data <= 0xCA))
+    points = (data[leads].astype(np.int64) & 0x1F) << 6 | data[leads + 1] & 0x3F
+    latin = (points <= ord("ʯ")) & ~np.isin(points, [ord(c) for c in "×÷İ"])
+    letters[leads] = letters[leads + 1] = latin
+    small[leads[latin & (points <= ord("Þ"))] + 1] += 32
+    others = np.flatnonzero(~letters)
+    middles = others[np.searchsorted(others, starts)]
+    foreign = np.append(np.flatnonzero(data >= 0x80), len(data))
+    return np.where(foreign[np.searchsorted(foreign, middles)] < ends, starts, middles), small
+
+
+class _WordMemory:
+    """The ids of the words met last, found by hash; ``encode`` gives those of new words.
+
+    Everything is held in a few arrays, as most words of a large corpus are rare
+    and an object for each would take many times the memory of its ids.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self._encode = encode
+        # Sorted, with the largest possible key and an empty row at the end, so that every search ends at a row.
+        self._keys = np.array([2**64 - 1], np.uint64)
+        self._rows = np.zeros(1, [("check", np.uint64), ("first", np.int64), ("size", np.int32), ("used", np.int32)])
+        self._ids = np.empty(0, _ID)
+        self._calls = 0
+
+    def _forget(self) -> None:
+        """Drop the half of the words that was not met for longest."""
+        kept = self._rows["used"] > np.median(self._rows["used"])
+        kept[-1] = True
+        self._keys, self._rows = self._keys[kept], self._rows[kept]
+        self._ids = self._ids[_ranges(self._rows["first"], self._rows["size"])]
+        self._rows["first"] = np.cumsum(self._rows["size"]) - self._rows["size"]
+
+    def _learn(self, words: list[str], keys: np.ndarray, checks: np.ndarray, places: np.ndarray) -> None:
+        """Take in new words, whose sorted ``keys`` belong before the rows at ``places``."""
+        found = self._encode(words)
+        rows = np.zeros(len(words), self._rows.dtype)
+        rows["check"], rows["size"] = checks, np.fromiter(map(len, found), np.int32, len(found))
+        rows["first"] = len(self._ids) + np.cumsum(rows["size"]) - rows["size"]
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), _ID, rows["size"].sum())])
+        self._keys, self._rows = np.insert(self._keys, places, keys), np.insert(self._rows, places, rows)
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The memory's ids, and where those of each word start in them and how many they are."""
+        if len(self._keys) > _REMEMBERED_WORDS:
+            self._forget()
+        self._calls += 1
+        firsts, sizes = np.zeros((2, len(starts)), np.int64)
+        filled = np.flatnonzero(ends > starts)
+        starts, lengths = starts[filled], (ends - starts)[filled]
+        numbers, one, keys, checks = _distinct(data, starts, lengths)
+        # Searches in the order of the keys stay close to one another in memory.
+        order = np.argsort(keys)
+        one, keys, checks = one[order], keys[order], checks[order]
+        places = np.searchsorted(self._keys, keys)
+        new = self._keys[places] != keys
+        if new.any():
+            # The byte after a word may belong to another; a line break takes its place.
+            text = data[_ranges(starts[one[new]], lengths[one[new]] + 1)]
+            text[np.cumsum(lengths[one[new]] + 1) - 1] = ord("\n")
+            self._learn(text.tobytes().decode().split("\n")[:-1], keys[new], checks[new], places[new])
+            places += np.cumsum(new) - new
+        rows = self._rows[places]
+        if not np.array_equal(rows["check"], checks):
+            raise _SameHash
+        self._rows["used"][places] = self._calls
+        row_of = np.empty(len(order), np.int64)
+        row_of[order] = np.arange(len(order))
+        firsts[filled], sizes[filled] = rows["first"][row_of[numbers]], rows["size"][row_of[numbers]]
+        return self._ids, firsts, sizes
+
+
 class TextEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers.
 
     The tokenizer must drop white space between words, so that a text's ids are
     its words' ids one after another. Each word is then encoded once and
-    remembered by its hash, with a second hash as a check: texts with a word that
-    fails it are encoded whole. When the memory is full, a new one takes over the
-    words that still occur, and the old one goes when that is full too. A tokenizer that
-    lower-cases, parts letters from what follows them and codes bytes gets a new
-    word in two parts: fewer are new, and letters go straight to the model.
+    remembered by its hash, with a second hash as a check: texts with words that
+    fail it are encoded whole. A tokenizer that lower-cases, parts letters from what
+    follows them and codes bytes gets each word in two parts: fewer are new, and
+    letters go straight to the model.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -52,97 +154,50 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._end = np.array([end_id], _ID).tobytes()
-        self._known: dict[int, bytes] = {}
-        self._older: dict[int, bytes] = {}
-        self._parts: dict[str, bytes] = {"": b""}
-        self._older_parts: dict[str, bytes] = {}
-        self._in_parts = self._encode(["".join(parts) for parts in _SAMPLES]) == self._encode_parts(
-            [run.lower() for run, _ in _SAMPLES], [other for _, other in _SAMPLES]
-        )
-
-    def _encode(self, words: list[str]) -> list[bytes]:
+        runs, others = zip(*_SAMPLES)
+        in_parts = [run + other for run, other in zip(self._encode_letters(runs), self._encode(others))]
+        self._in_parts = self._encode(["".join(parts) for parts in _SAMPLES]) == in_parts
+        self._letters, self._others = _WordMemory(self._encode_letters), _WordMemory(self._encode)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
         encoded = []
         for start in range(0, len(words), 10_000):
             found = self._tokenizer.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False)
-            encoded += [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+            encoded += [e.ids for e in found]
         return encoded
 
-    def _encode_letters(self, runs: list[str]) -> list[bytes]:
-        """The ids of runs of small letters, which need no rewriting or splitting."""
-        if not runs:
-            return []
-        coded = codecs.charmap_decode(" ".join(runs).encode(), "strict", _CODED_BYTES)[0].split(_CODED_BYTES[ord(" ")])
-        found = ([token.id for token in self._model.tokenize(run)] for run in coded)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
-
-    def _encode_parts(self, runs: list[str], others: list[str]) -> list[bytes]:
-        """The ids of words given as their leading small letters and what follows."""
-        if len(self._parts) > _REMEMBERED_WORDS:
-            self._parts, self._older_parts = {"": b""}, self._parts
-        for parts, encode in ((runs, self._encode_letters), (others, self._encode)):
-            missing = set(parts).difference(self._parts)
-            self._parts.update((part, self._older_parts[part]) for part in missing.intersection(self._older_parts))
-            new = list(missing.difference(self._older_parts))
-            self._parts.update(zip(new, encode(new)))
-        return [self._parts[run] + self._parts[other] for run, other in zip(runs, others)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words that are not remembered."""
-        matches = [_TWO_PARTS.fullmatch(word) if self._in_parts else None for word in words]
-        split = [match.groups() for match in matches if match]
-        in_parts = iter(self._encode_parts([run.lower() for run, _ in split], [other for _, other in split]))
-        whole = iter(self._encode([word for word, match in zip(words, matches) if not match]))
-        return [next(in_parts if match else whole) for match in matches]
-
-    def _look_up(self, keys: list[int], checks: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> list[bytes]:
-        """What is remembered of each key; ``words`` gives the words at some places, to encode new ones."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
-        found = list(map(self._known.get, keys))
-        new = []
-        for place in [place for place, held in enumerate(found) if held is None]:
-            held = self._older.get(keys[place])
-            if held is None:
-                new.append(place)
-            else:
-                found[place] = self._known[keys[place]] = held
-        marks = checks[new].astype("<u8").tobytes()
-        for i, (place, ids) in enumerate(zip(new, self._encode_words(words(np.array(new, np.int64))))):
-            found[place] = self._known[keys[place]] = marks[8 * i : 8 * i + 8] + ids
-        return found
+    def _encode_letters(self, runs: list[str]) -> list[list[int]]:
+        """The ids of runs of letters, which need no rewriting but lower case, and no splitting."""
+        coded = codecs.charmap_decode(" ".join(runs).lower().encode(), "strict", _CODED_BYTES)[0].split(_CODED_BYTES[ord(" ")])
+        tokenize = self._model.tokenize
+        return [[token.id for token in tokenize(run)] for run in coded]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text (null counts as empty), each ended by the end id."""
-        raw = [(text or "").encode() for text in texts]
-        joined = b"".join(part for text in raw for part in (text, b"\n"))
-        data = np.frombuffer(joined, np.uint8)
+    def _encode_by_words(self, texts: list[bytes]) -> list[bytes]:
+        data = np.frombuffer(b"".join(part for text in texts for part in (text, b"\n")), np.uint8)
         inside = np.concatenate([[False], (data != ord(" ")) & (data != ord("\n"))])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        eights = overlapping_words(data)
-        codes, keys = pd.factorize(hash_words(data, eights, starts, ends - starts))
-        checks = hash_words(data, eights, starts, ends - starts, _CHECK_MIX)
-        one = np.empty(len(keys), np.int64)
-        one[codes] = np.arange(len(codes))
-
-        def words(places: np.ndarray) -> list[str]:
-            return [joined[low:high].decode() for low, high in zip(starts[one[places]].tolist(), ends[one[places]].tolist())]
-
-        # A remembered word is its check, as long as two ids, and its ids.
-        found = self._look_up(keys.tolist(), checks[one], words)
-        table = np.frombuffer(b"".join(found), _ID)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // _ID.itemsize
-        first = np.cumsum(sizes) - sizes
-        held = table[first] | table[first + 1].astype(np.uint64) << np.uint64(32)
-        if not np.array_equal(held[codes], checks):
-            return [ids + self._end for ids in self._encode([text or "" for text in texts])]
-        counts = (sizes - 2)[codes]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        ids = table[np.arange(before[-1]) + np.repeat((first + 2)[codes] - before[:-1], counts)].tobytes()
-        borders = np.cumsum([len(text) + 1 for text in raw])
+        numbers, one, _, _ = _distinct(data, starts, ends - starts)
+        lows, highs = starts[one], ends[one]
+        middles, small = _letters_first(data, lows, highs) if self._in_parts else (lows, data)
+        letters, *letter_places = self._letters.look_up(small, lows, middles)
+        others, *other_places = self._others.look_up(data, middles, highs)
+        other_places[0] += len(letters)
+        firsts, sizes = (np.column_stack(both)[numbers] for both in zip(letter_places, other_places))
+        ids = np.concatenate([letters, others])[_ranges(firsts.ravel(), sizes.ravel())].tobytes()
+        before = np.concatenate([[0], np.cumsum(sizes.sum(axis=1))])
+        borders = np.cumsum([len(text) + 1 for text in texts])
         cuts = [0, *(before[np.searchsorted(starts, borders)] * _ID.itemsize).tolist()]
         return [ids[low:high] + self._end for low, high in zip(cuts, cuts[1:])]
 
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text (null counts as empty), each ended by the end id."""
+        texts = [text or "" for text in texts]
+        try:
+            return self._encode_by_words([text.encode() for text in texts])
+        except _SameHash:
+            return [np.array(ids, _ID).tobytes() + self._end for ids in self._encode(texts)]
+
 
 @lru_cache(maxsize=1)
 def text_encoder(path: str, end_id: int) -> TextEncoder:

@@ -1,6 +1,7 @@
 """Token, vector, chat and word-model operators against direct versions."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -58,6 +59,27 @@ def test_words_with_equal_hashes_get_their_own_ids(monkeypatch):
     assert encoder.encode(texts[4:]) == wanted[4:]
 
 
+def test_remembered_words_take_little_memory():
+    # Made-up words that each occur once, as most words of a large corpus do.
+    batches = [["".join(chr(97 + letter) for letter in word) for word in np.random.default_rng(seed).integers(0, 26, (20_000, 9))] for seed in (1, 2)]
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), 1)
+    tracemalloc.start()
+    for words in batches:
+        encoder.encode([" ".join(words)])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 100 * 40_000
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = [["Red wine, white wine."], ["white bread; Crème brûlée"], ["red Crème, wine!"], ["", None], ["Red wine, white wine."]]
+    wanted = [TextEncoder(path, 1).encode(batch) for batch in texts]
+    monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 3)
+    encoder = TextEncoder(path, 1)
+    assert [encoder.encode(batch) for batch in texts] == wanted
+
+
 def test_token_files_and_packing_hold_every_id(made_up_docs, spark, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
