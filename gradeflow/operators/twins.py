@@ -2,22 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Differences are rounded to so many decimals before they are compared.
 DECIMALS = 6
+#: The cells are laid out by this share of the known rows, and by so many at most.
+_SAMPLED_SHARE, _MOST_SAMPLED = 0.002, 100_000
+#: A cell is halved until it has so many sampled rows, and within its task so many known ones.
+_CELL_SAMPLED, _LEAF_ROWS = 50, 100
+#: Cells in which most rows lie within so many tolerances are not halved: most asked rows would look into both halves.
+_NARROW = 3.0
+#: So many pairs of rows are compared at once.
+_BLOCK_PAIRS = 1_000_000
 
 
-def _cells(value: Column, tolerance: float) -> Column:
-    """The one or two grid cells that hold every value within the tolerance.
-    Cells are twice as wide as the tolerance, plus what rounding may add."""
-    reach = tolerance + 10.0**-DECIMALS
-    return F.array_distinct(F.array(F.floor((value - reach) / (2 * reach)), F.floor((value + reach) / (2 * reach))))
+def _halved(values: np.ndarray, reach: np.ndarray, columns: Sequence[int], size: int) -> tuple | None:
+    """Cuts that part the rows into cells of at most ``size``: column, cut, and the cuts of both halves.
+
+    Each cut halves the rows by the column that varies most against its ``reach``.
+    """
+    if len(values) <= size:
+        return None
+    low, high = np.quantile(values[:: len(values) // 500 + 1, columns], [0.05, 0.95], axis=0, method="nearest")
+    spread = (high - low) / reach[columns]
+    for place in np.argsort(-spread):
+        column = columns[place]
+        cut = np.quantile(values[:, column], 0.5, method="lower")
+        below = values[:, column] <= cut
+        if spread[place] > _NARROW and not below.all():
+            return column, cut, _halved(values[below], reach, columns, size), _halved(values[~below], reach, columns, size)
+    return None
+
+
+def _dealt(cuts: tuple | None, values: np.ndarray, reach: np.ndarray, rows: np.ndarray, cell: str = "") -> Iterator[tuple[str, np.ndarray]]:
+    """Each cell with those of ``rows`` that lie in it or come within ``reach`` of it."""
+    if cuts is None:
+        yield cell, rows
+    elif len(rows):
+        column, cut, low, high = cuts
+        at = values[rows, column]
+        yield from _dealt(low, values, reach, rows[at - reach[column] <= cut], cell + "0")
+        yield from _dealt(high, values, reach, rows[at + reach[column] > cut], cell + "1")
+
+
+def _near_pairs(ours: np.ndarray, theirs: np.ndarray, reach: np.ndarray, columns: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all rows of ``ours`` and ``theirs`` that agree within ``reach``, narrowed column by column."""
+    cuts = _halved(theirs, reach, columns, _LEAF_ROWS)
+    known = dict(_dealt(cuts, theirs, np.zeros(len(reach)), np.arange(len(theirs))))
+    for cell, asked in _dealt(cuts, ours, reach, np.arange(len(ours))):
+        others = known.get(cell, [])
+        step = max(1, _BLOCK_PAIRS // max(1, len(others)))
+        for start in range(0, len(asked) if len(others) else 0, step):
+            some = asked[start : start + step]
+            near = np.ones((len(some), len(others)), bool)
+            for column in range(min(3, len(reach))):
+                near &= np.abs(ours[some, column][:, None] - theirs[others, column]) <= reach[column]
+            a, b = np.nonzero(near)
+            a, b = some[a], others[b]
+            for column in range(3, len(reach)):
+                close = np.abs(ours[a, column] - theirs[b, column]) <= reach[column]
+                a, b = a[close], b[close]
+            yield a, b
 
 
 def count_twins(
@@ -26,17 +79,40 @@ def count_twins(
     """Per ``asked`` row with a twin among ``known`` its ``key``, the number of
     ``twins`` and the smallest one's key, ``first_twin``.
 
-    Rows meet in the cells of a grid over the ``grid`` columns: a known row lies in
-    one cell, an asked row looks into those its tolerances reach. Rows with equal
+    Rows meet in cells over the ``grid`` columns, which a sample of the known rows
+    lays out so that each holds about as many: a known row lies in one cell, an asked
+    row looks into those its tolerances reach. Each task halves its cells further.
+    The sample decides only who meets where, never the result. Rows with equal
     values meet the others as one, however many there are.
     """
     values = list(tolerances)
+    others = [f"other_{c}" for c in values]
+    columns = [values.index(c) for c in grid]
+    # Rounding may add to what a tolerance reaches.
+    reach = np.array([tolerances[c] + 10.0**-DECIMALS for c in values])
+    sample = known.select(*[F.col(c).cast("double") for c in values]).dropna().sample(_SAMPLED_SHARE, seed=1).limit(_MOST_SAMPLED)
+    cuts = _halved(sample.toPandas().to_numpy(float).reshape(-1, len(values)), reach, columns, _CELL_SAMPLED)
+
+    def in_cells(df: DataFrame, names: list[str], margin: np.ndarray) -> DataFrame:
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for cell, rows in _dealt(cuts, frame[names].to_numpy(float), margin, np.arange(len(frame))):
+                    if len(rows):
+                        yield frame.iloc[rows].assign(cell=cell)
+
+        return df.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", cell string")
+
+    def meet(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        found = list(_near_pairs(ours[values].to_numpy(float), theirs[others].to_numpy(float), reach, columns))
+        a, b = (np.concatenate([np.empty(0, np.int64), *places]) for places in (zip(*found) if found else ((), ())))
+        left, right = ours[values].iloc[a].reset_index(drop=True), theirs.drop(columns="cell").iloc[b].reset_index(drop=True)
+        return pd.concat([left, right], axis=1)
+
     ours = asked.select(*values).distinct()
-    theirs = known.groupBy(*[F.col(c).alias(f"other_{c}") for c in values]).agg(F.count(key).alias("rows"), F.min(key).alias("first"))
-    for c in grid:
-        ours = ours.withColumn(f"cell_{c}", F.explode(_cells(F.col(c), tolerances[c])))
-        theirs = theirs.withColumn(f"cell_{c}", F.floor(F.col(f"other_{c}") / (2 * (tolerances[c] + 10.0**-DECIMALS))))
+    theirs = known.groupBy(*[F.col(c).alias(o) for c, o in zip(values, others)]).agg(F.count(key).alias("rows"), F.min(key).alias("first"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*ours.schema, *theirs.schema])
+    cells = in_cells(ours, values, reach).groupBy("cell").cogroup(in_cells(theirs, others, np.zeros(len(values))).groupBy("cell"))
     near = reduce(and_, [F.round(F.abs(F.col(c) - F.col(f"other_{c}")), DECIMALS) <= t for c, t in tolerances.items()])
-    pairs = ours.join(theirs, [f"cell_{c}" for c in grid]).filter(near)
+    pairs = cells.applyInPandas(meet, schema).filter(near)
     found = pairs.groupBy(*values).agg(F.sum("rows").alias("twins"), F.min("first").alias("first_twin"))
     return asked.join(found, values).select(key, "twins", "first_twin")

@@ -22,8 +22,8 @@ LAB_TOLERANCES = {
     "sulphates": 0.05,
     "alcohol": 0.2,
 }
-#: The measurements that vary most against their tolerance.
-GRID = ("volatile_acidity", "citric_acid", "total_sulfur_dioxide", "ph", "sulphates", "alcohol")
+#: The measurements that tell samples apart; most samples are alike in the others.
+GRID = tuple(c for c in LAB_TOLERANCES if c not in ("chlorides", "density"))
 
 
 def near_equal_samples(spark: SparkSession, folder: str) -> DataFrame:

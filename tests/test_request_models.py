@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS
+from gradeflow.operators import twins
 from gradeflow.operators.asof import latest_before
 from gradeflow.operators.forests import fit_forest_regressor, regress
 from gradeflow.operators.ordinal import fit_ordinal
@@ -172,3 +173,16 @@ def test_twins_within_tolerance_however_many_are_equal(spark):
         if twins:
             wanted[name] = (len(twins), min(twins))
     assert got == wanted
+
+
+def test_few_pairs_are_compared_to_find_all_twins():
+    rng = np.random.default_rng(5)
+    ours, theirs = rng.random((1000, 4)), rng.random((20_000, 4))
+    reach, columns = np.full(4, 0.02), [0, 1, 2, 3]
+    got = sorted(pair for a, b in twins._near_pairs(ours, theirs, reach, columns) for pair in zip(a.tolist(), b.tolist()))
+    near = np.all(np.abs(ours[:, None] - theirs) <= reach, axis=2)
+    assert got == list(zip(*(places.tolist() for places in np.nonzero(near)))) and got
+    cuts = twins._halved(theirs, reach, columns, 100)
+    known = {cell: len(rows) for cell, rows in twins._dealt(cuts, theirs, np.zeros(4), np.arange(len(theirs)))}
+    assert sum(known.values()) == len(theirs) and max(known.values()) <= 100
+    assert sum(len(rows) * known[cell] for cell, rows in twins._dealt(cuts, ours, reach, np.arange(len(ours))) if len(rows)) < 0.05 * near.size
