@@ -95,10 +95,9 @@ def count_twins(
 
     def in_cells(df: DataFrame, names: list[str], margin: np.ndarray) -> DataFrame:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for cell, rows in _dealt(cuts, frame[names].to_numpy(float), margin, np.arange(len(frame))):
-                    if len(rows):
-                        yield frame.iloc[rows].assign(cell=cell)
+            for frame in filter(len, frames):
+                cells, rows = zip(*_dealt(cuts, frame[names].to_numpy(float), margin, np.arange(len(frame))))
+                yield frame.iloc[np.concatenate(rows)].assign(cell=np.repeat(cells, [len(some) for some in rows]))
 
         return df.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", cell string")
 
