near_equal_samples: shuffle samples once, by the cell they meet in

Symptom: Finding twins among 1.6 million samples (64 MB of Parquet) wrote 396 MB of shuffle data and read 628 MB.
Evidence: All folds were shuffled by sample id to drop copies, twice over as the sample for the cells did it again; then samples were grouped by value, and only then shuffled to their cells.
Fix: Copies and equal samples always share a cell, so each fold is shuffled by cell only and they are merged there. A cell too dense to be halved is shared out by sample id, so that common values don't fill one task.
Effect: at 1 GB of input CPU 1040 -> 813 s, shuffle 4.58 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.95 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 321 -> 354 MB; at 6 GB of input CPU 9534 -> 8718 s, shuffle 35.00 -> 17.25 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 5.72 GB, longest task 62 -> 100 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 918 -> 850 s, shuffle 4.59 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.95 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 321 -> 354 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 DECIMALS = 6
 #: The cells are laid out by this share of the known rows, and by so many at most.
 _SAMPLED_SHARE, _MOST_SAMPLED = 0.002, 100_000
-#: A cell is halved until it has so many sampled rows, and within its task so many known ones.
+#: A cell is halved or shared out until it has so many sampled rows, and halved within its task until it has so many known ones.
 _CELL_SAMPLED, _LEAF_ROWS = 50, 100
 #: Cells in which most rows lie within so many tolerances are not halved: most asked rows would look into both halves.
 _NARROW = 3.0
@@ -77,13 +78,17 @@ def count_twins(
     asked: DataFrame, known: DataFrame, tolerances: Mapping[str, float], grid: Sequence[str], key: str = "sample_id"
 ) -> DataFrame:
     """Per ``asked`` row with a twin among ``known`` its ``key``, the number of
-    ``twins`` and the smallest one's key, ``first_twin``.
+    ``twins`` and the smallest one's key, ``first_twin``. Rows with the same key are
+    copies and count once.
 
     Rows meet in cells over the ``grid`` columns, which a sample of the known rows
     lays out so that each holds about as many: a known row lies in one cell, an asked
-    row looks into those its tolerances reach. Each task halves its cells further.
-    The sample decides only who meets where, never the result. Rows with equal
-    values meet the others as one, however many there are.
+    row looks into those its tolerances reach. A cell too dense to be halved is shared
+    out by the known rows' keys. Each task halves its cells further. The sample decides
+    only who meets where, never the result.
+
+    Copies lie in the same cell, and so do rows with equal values. Both sides are
+    therefore shuffled by cell alone, and copies and equal rows are merged there.
     """
     values = list(tolerances)
     others = [f"other_{c}" for c in values]
@@ -91,27 +96,38 @@ def count_twins(
     # Rounding may add to what a tolerance reaches.
     reach = np.array([tolerances[c] + 10.0**-DECIMALS for c in values])
     sample = known.select(*[F.col(c).cast("double") for c in values]).dropna().sample(_SAMPLED_SHARE, seed=1).limit(_MOST_SAMPLED)
-    cuts = _halved(sample.toPandas().to_numpy(float).reshape(-1, len(values)), reach, columns, _CELL_SAMPLED)
+    sampled = sample.toPandas().to_numpy(float).reshape(-1, len(values))
+    cuts = _halved(sampled, reach, columns, _CELL_SAMPLED)
+    held = _dealt(cuts, sampled, np.zeros(len(values)), np.arange(len(sampled)))
+    shares = {cell: math.ceil(len(rows) / _CELL_SAMPLED) for cell, rows in held if len(rows)}
 
-    def in_cells(df: DataFrame, names: list[str], margin: np.ndarray) -> DataFrame:
+    def in_cells(df: DataFrame, names: list[str], margin: np.ndarray, copies: list[str]) -> DataFrame:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in filter(len, frames):
+                frame = frame.drop_duplicates(copies)
                 cells, rows = zip(*_dealt(cuts, frame[names].to_numpy(float), margin, np.arange(len(frame))))
-                yield frame.iloc[np.concatenate(rows)].assign(cell=np.repeat(cells, [len(some) for some in rows]))
+                sizes = [len(some) for some in rows]
+                placed = frame.iloc[np.concatenate(rows)]
+                yield placed.assign(cell=np.repeat(cells, sizes), shares=np.repeat([shares.get(cell, 1) for cell in cells], sizes))
 
-        return df.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", cell string")
+        return df.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) + ", cell string, shares int")
 
     def meet(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        ours = ours.drop_duplicates(values)
+        theirs = theirs.drop_duplicates(key).groupby(others, sort=False).agg(rows=(key, "count"), first=(key, "min")).reset_index()
         found = list(_near_pairs(ours[values].to_numpy(float), theirs[others].to_numpy(float), reach, columns))
         a, b = (np.concatenate([np.empty(0, np.int64), *places]) for places in (zip(*found) if found else ((), ())))
-        left, right = ours[values].iloc[a].reset_index(drop=True), theirs.drop(columns="cell").iloc[b].reset_index(drop=True)
+        left, right = ours[values].iloc[a].reset_index(drop=True), theirs.iloc[b].reset_index(drop=True)
         return pd.concat([left, right], axis=1)
 
-    ours = asked.select(*values).distinct()
-    theirs = known.groupBy(*[F.col(c).alias(o) for c, o in zip(values, others)]).agg(F.count(key).alias("rows"), F.min(key).alias("first"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*ours.schema, *theirs.schema])
-    cells = in_cells(ours, values, reach).groupBy("cell").cogroup(in_cells(theirs, others, np.zeros(len(values))).groupBy("cell"))
+    cell = ["cell", "share"]
+    ours = in_cells(asked.select(*values), values, reach, values)
+    ours = ours.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    theirs = in_cells(known.select(key, *[F.col(c).alias(o) for c, o in zip(values, others)]), others, np.zeros(len(values)), [key])
+    theirs = theirs.withColumn("share", F.pmod(F.hash(key), "shares")).drop("shares")
+    types = dict(asked.dtypes) | {o: dict(known.dtypes)[c] for c, o in zip(values, others)} | {"rows": "bigint", "first": dict(known.dtypes)[key]}
+    schema = ", ".join(f"`{name}` {types[name]}" for name in [*values, *others, "rows", "first"])
     near = reduce(and_, [F.round(F.abs(F.col(c) - F.col(f"other_{c}")), DECIMALS) <= t for c, t in tolerances.items()])
-    pairs = cells.applyInPandas(meet, schema).filter(near)
+    pairs = ours.groupBy(*cell).cogroup(theirs.groupBy(*cell)).applyInPandas(meet, schema).filter(near)
     found = pairs.groupBy(*values).agg(F.sum("rows").alias("twins"), F.min("first").alias("first_twin"))
-    return asked.join(found, values).select(key, "twins", "first_twin")
+    return asked.join(found, values).select(key, "twins", "first_twin").dropDuplicates([key])

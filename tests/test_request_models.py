@@ -17,6 +17,7 @@ from gradeflow.operators.robust import value_limits, within_limits
 from gradeflow.operators.twins import count_twins
 from gradeflow.plans import calibration, forests, grading, requests, unseen_wineries
 from gradeflow.plans.common import fitted_linear, linear_weights, usable_fold
+from gradeflow.plans.twins import near_equal_samples
 from gradeflow.sources.tables import read_table
 
 
@@ -175,6 +176,24 @@ def test_twins_within_tolerance_however_many_are_equal(spark):
     assert got == wanted
 
 
+def test_copies_are_one_twin_also_in_cells_shared_out_by_key(spark, monkeypatch):
+    monkeypatch.setattr(twins, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(twins, "_CELL_SAMPLED", 10)
+    # Made-up values: most rows are equal, so that no cut can part them, and all rows come twice.
+    known = [(100 + i, 1.0, 1.0) for i in range(60)] + [(200 + i, float(i), 50.0) for i in range(40)] + [(300, None, 1.0)]
+    asked = [(1, 1.0, 1.0), (2, 1.0, 1.0), (3, 1.1, 1.5), (4, 7.0, 50.0), (5, 7.5, 50.0), (6, None, 1.0)]
+    frames = [spark.createDataFrame(rows * 2, "sample_id long, a double, b double").repartition(3) for rows in (asked, known)]
+    found = sorted(map(tuple, count_twins(*frames, {"a": 0.2, "b": 1.0}, ["a", "b"]).collect()))
+    assert found == [(1, 60, 100), (2, 60, 100), (3, 60, 100), (4, 1, 207)]
+
+
+def test_samples_are_shuffled_once_to_meet_their_twins(spark, small):
+    found = near_equal_samples(spark, small)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Both sides by cell, the twins' totals, and the distinct samples. The join that names the samples is a broadcast here.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_few_pairs_are_compared_to_find_all_twins():
     rng = np.random.default_rng(5)
     ours, theirs = rng.random((1000, 4)), rng.random((20_000, 4))
