@@ -115,8 +115,8 @@ def training_rows(
     partitions: int | None = None,
 ) -> DataFrame:
     """Rows in the repeatable layout that forests are grown on. Jobs that fit
-    several forests on the same rows persist this frame and hand it to
-    ``grow_classifier`` and ``grow_regressor``."""
+    several models on the same rows persist this frame and hand it to
+    ``grow_classifier``, ``grow_regressor`` or another fit; each copy is a row."""
     if partitions is None:
         # The input's row count, copies included, fixes the layout: it does
         # not depend on how the rows arrived and needs only a scan.
@@ -140,11 +140,15 @@ def fit_forest_classifier(
     seed: int = DEFAULT_SEED,
     key: Sequence[str] | None = ("sample_id",),
     partitions: int | None = None,
+    rows: DataFrame | None = None,
     **overrides,
 ) -> PipelineModel:
     """Fit the 10-tree classifier; the grade is the class index, so classes
-    run from 0 to the largest training grade."""
-    return grow_classifier(training_rows(df, features, label, key, partitions), features, seed, **overrides)
+    run from 0 to the largest training grade. ``rows`` are the ``training_rows``
+    of ``df`` where a job has them already."""
+    if rows is None:
+        rows = training_rows(df, features, label, key, partitions)
+    return grow_classifier(rows, features, seed, **overrides)
 
 
 def grow_classifier(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from gradeflow.functions.columns import LABEL, MEASUREMENTS, usable_rows
+from gradeflow.operators.forests import fit_forest_classifier
 from gradeflow.operators.linear import LinearWeights, fit_linear
 from gradeflow.operators.metrics import classification_metrics
 from gradeflow.plans import delivered_files, forests, profiling, requests, workflows
@@ -24,6 +25,26 @@ def test_saved_model_scores_a_folder_without_training_rows(spark, small, scratch
     assert sorted(loaded.collect()) == sorted(forests.forest_classifier_test_scores(spark, small).select(*loaded.columns).collect())
 
 
+def test_both_saved_models_learn_from_rows_laid_out_once(spark, small, scratch, monkeypatch):
+    train = usable_fold(spark, small, "train")
+    train = train.union(train.limit(20)).union(train.limit(1).withColumn("alcohol", F.lit(None).cast("double")))
+    fitted = []
+
+    def fit(rows, **options):
+        fitted.append(rows)
+        assert rows.is_cached
+        return fit_linear(rows, **options)
+
+    monkeypatch.setattr(workflows, "usable_fold", lambda *_: usable_rows(train))
+    monkeypatch.setattr(workflows, "fit_linear", fit)
+    forest, linear = workflows.fit_and_save_models(spark, small, str(scratch / "models"))
+    assert len(fitted) == 1 and not fitted[0].is_cached
+    # Copies count in both models as they do when each is fitted by itself.
+    alone = LinearWeights.of(fit_linear(usable_rows(train)), MEASUREMENTS)
+    assert LinearWeights.of(linear, MEASUREMENTS).coefficients == pytest.approx(alone.coefficients, rel=1e-5)
+    assert forest.stages[-1].toDebugString.split("\n", 1)[1] == fit_forest_classifier(usable_rows(train)).stages[-1].toDebugString.split("\n", 1)[1]
+
+
 def test_quarantine_writes_two_tables(spark, small, scratch, monkeypatch):
     monkeypatch.setattr(profiling, "run_dir", lambda *_: str(scratch / "samples"))
     rejected = profiling.quarantine_samples(spark, small)
