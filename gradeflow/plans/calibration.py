@@ -19,19 +19,27 @@ def grade_curves(spark: SparkSession, validation: DataFrame, weights: LinearWeig
     that grade rises with the prediction: the never-falling curve with the least
     squared error.
 
-    Rows are first counted per prediction, in one pass for all grades.
+    Rows are first counted per prediction, in one pass for all grades. The scores and
+    these counts are persisted meanwhile, as every curve reads the counts twice.
     """
-    scored = validation.select(weights.prediction(guard=False).alias("score"), LABEL)
-    largest = scored.agg(F.max(LABEL)).first()[0]
-    if largest is None:
-        raise ValueError("no validation rows to calibrate on")
-    shares = [F.avg((F.col(LABEL) >= grade).cast("double")).alias(f"share_{grade}") for grade in range(1, largest + 1)]
-    by_score = scored.groupBy("score").agg(F.count(F.lit(1)).cast("double").alias("rows"), *shares)
-    counted = read_written(spark, write_table(by_score, run_dir(spark, "validation-shares")))
-    return [
-        IsotonicRegression(featuresCol="score", labelCol=f"share_{grade}", weightCol="rows", predictionCol=f"at_least_{grade}").fit(counted)
-        for grade in range(1, largest + 1)
-    ]
+    scored = validation.select(weights.prediction(guard=False).alias("score"), LABEL).persist()
+    try:
+        largest = scored.agg(F.max(LABEL)).first()[0]
+        if largest is None:
+            raise ValueError("no validation rows to calibrate on")
+        shares = [F.avg((F.col(LABEL) >= grade).cast("double")).alias(f"share_{grade}") for grade in range(1, largest + 1)]
+        by_score = scored.groupBy("score").agg(F.count(F.lit(1)).cast("double").alias("rows"), *shares)
+        path = write_table(by_score, run_dir(spark, "validation-shares"))
+    finally:
+        scored.unpersist()
+    counted = read_written(spark, path).persist()
+    try:
+        return [
+            IsotonicRegression(featuresCol="score", labelCol=f"share_{grade}", weightCol="rows", predictionCol=f"at_least_{grade}").fit(counted)
+            for grade in range(1, largest + 1)
+        ]
+    finally:
+        counted.unpersist()
 
 
 def calibrated_grade_probabilities(spark: SparkSession, folder: str) -> DataFrame:

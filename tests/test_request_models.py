@@ -148,6 +148,23 @@ def test_calibrated_probabilities_match_pooled_shares(spark, medium):
         assert sum(row["probability"]) == pytest.approx(1)
 
 
+def test_curves_read_the_validation_rows_once(spark, small):
+    weights = fitted_linear(spark, small)
+    validation = usable_fold(spark, small, "validation").select(*MEASUREMENTS, LABEL)
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    curves = calibration.grade_curves(spark, validation.mapInPandas(watched, validation.schema), weights)
+    assert len(curves) == validation.agg(F.max(LABEL)).first()[0]
+    assert read.value == validation.count() > 0
+    with pytest.raises(ValueError, match="no validation rows"):
+        calibration.grade_curves(spark, validation.limit(0), weights)
+
+
 def test_contributions_lead_from_the_mean_to_the_prediction(spark, small):
     rows = {row["request_id"]: row for row in forests.forest_grade_explanations(spark, small).collect()}
     model = fit_forest_regressor(usable_fold(spark, small, "train"))
