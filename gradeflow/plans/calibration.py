@@ -47,8 +47,10 @@ def calibrated_grade_probabilities(spark: SparkSession, folder: str) -> DataFram
     the validation fold, null if a measurement is missing."""
     weights = fitted_linear(spark, folder)
     curves = grade_curves(spark, usable_fold(spark, folder, "validation"), weights)
-    requests = read_table(spark, folder, REQUESTS).dropDuplicates(["request_id"])
-    scored = requests.select("request_id", weights.prediction().alias("graded")).withColumn("score", F.coalesce("graded", F.lit(0.0)))
+    requests = read_table(spark, folder, REQUESTS)
+    # Retries are copies: dropped after scoring, they shuffle one number instead of all measurements.
+    graded = requests.select("request_id", weights.prediction().alias("graded")).dropDuplicates(["request_id"])
+    scored = graded.withColumn("score", F.coalesce("graded", F.lit(0.0)))
     for curve in curves:
         scored = curve.transform(scored)
     at_least = [F.lit(1.0), *[F.col(curve.getPredictionCol()) for curve in curves], F.lit(0.0)]

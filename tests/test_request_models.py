@@ -165,6 +165,11 @@ def test_curves_read_the_validation_rows_once(spark, small):
         calibration.grade_curves(spark, validation.limit(0), weights)
 
 
+def test_retries_are_dropped_by_their_score_alone(spark, small):
+    plan = calibration.calibrated_grade_probabilities(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(graded" in plan and not any(f"first({name}" in plan for name in MEASUREMENTS)
+
+
 def test_contributions_lead_from_the_mean_to_the_prediction(spark, small):
     rows = {row["request_id"]: row for row in forests.forest_grade_explanations(spark, small).collect()}
     model = fit_forest_regressor(usable_fold(spark, small, "train"))
